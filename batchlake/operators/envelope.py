@@ -65,14 +65,18 @@ def timestamp_literal(instant: dt.datetime) -> Column:
 
 def stamp_lineage(
     df: DataFrame,
-    batch_id: str,
+    batch_id: str | Column,
     ingested_at: dt.datetime,
     environment: str,
     is_synthetic: bool = True,
 ) -> DataFrame:
-    """Add the four lineage columns, the same literal values on every row."""
+    """Add the four lineage columns, the same literal values on every row of a batch.
+
+    ``batch_id`` is a literal id, or a column when several batches are stamped
+    in one pass.
+    """
     return df.withColumns({
-        "_ingestion_batch_id": F.lit(batch_id),
+        "_ingestion_batch_id": F.lit(batch_id) if isinstance(batch_id, str) else batch_id,
         "_ingested_at_utc": timestamp_literal(ingested_at),
         "_source_environment": F.lit(environment),
         "_is_synthetic": F.lit(bool(is_synthetic)),
