@@ -28,6 +28,7 @@ from batchlake.functions.text import (
 )
 from batchlake.operators import audit, envelope, lineage, profile, synth
 from batchlake.operators.sizing import broadcast_if_small
+from batchlake.sources import landing
 from batchlake.sources.tables import read_feeds, read_input
 
 SEED = 42
@@ -727,3 +728,42 @@ def _max_per_source(feed: DataFrame, id_col: str) -> int:
     row = (feed.where(F.col(id_col).isNotNull()).groupBy("source_system")
            .agg(F.count_distinct(id_col).alias("n")).agg(F.max("n")).first())
     return int(row[0] or 0) if row else 0
+
+
+# --- landed files ------------------------------------------------------------------
+
+def landed_line_quarantine(spark: SparkSession, tables_dir: str) -> DataFrame:
+    return landing.quarantine(read_input(spark, tables_dir, "landed_json"))
+
+
+def _type_ok(field: str, accepted: str) -> str:
+    return f"coalesce(json_type(line, '$.{field}'), 'NULL') IN ({accepted})"
+
+
+_DUCK_STRING = "'VARCHAR', 'NULL'"
+_DUCK_NUMBER = "'BIGINT', 'UBIGINT', 'DOUBLE', 'NULL'"
+_DUCK_BOOL = "'BOOLEAN', 'NULL'"
+
+
+def _duck_accepted(field) -> str:
+    kind = field.dataType.simpleString()
+    return {"string": _DUCK_STRING, "double": _DUCK_NUMBER, "boolean": _DUCK_BOOL}[kind]
+
+
+def _bad_type_sql(entity: str) -> str:
+    checks = " AND ".join(_type_ok(f.name, _duck_accepted(f)) for f in schemas.PAYLOADS[entity].fields)
+    return f"(entity = '{entity}' AND NOT ({checks}))"
+
+
+LANDED_LINE_QUARANTINE_SQL = f"""WITH l AS (SELECT *,
+    regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 2) AS entity,
+    regexp_replace(coalesce(line, ''), '^\\s+|\\s+$', '', 'g') = '' AS blank
+  FROM landed_json),
+c AS (SELECT file_path, line_number,
+  CASE WHEN blank THEN 'empty'
+    WHEN NOT json_valid(line) OR json_type(line) <> 'OBJECT' THEN 'not_json'
+    WHEN {_bad_type_sql('buyers')} OR {_bad_type_sql('opportunities')} THEN 'bad_type'
+    WHEN coalesce(json_type(line, '$.source_record_id'), 'NULL') <> 'VARCHAR'
+      OR line ->> 'source_record_id' = '' THEN 'missing_record_id'
+  END AS reason FROM l)
+SELECT * FROM c WHERE reason IS NOT NULL"""
