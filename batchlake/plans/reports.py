@@ -677,7 +677,7 @@ def inject_nulls(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 
 # Draw arithmetic repeated in DuckDB: h = first 8 hex digits of md5(seed|field|key).
-_H = "('0x' || substr(md5('42|{field}|' || source_system || '|' || opportunity_id), 1, 8))::BIGINT"
+_H = "('0x' || substr(md5(concat_ws('|', '42', '{field}', source_system, opportunity_id)), 1, 8))::BIGINT"
 
 SEEDED_CHOICE_SQL = f"""SELECT DISTINCT source_system, opportunity_id,
   ['Central', 'Coastal', 'Northern', 'Southern'][(({_H.format(field='region')} * 4) >> 32) + 1] AS picked
