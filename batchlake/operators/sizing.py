@@ -18,3 +18,16 @@ def broadcast_if_small(df: DataFrame, max_rows: int = MAX_BROADCAST_ROWS) -> Dat
     if df.limit(max_rows + 1).count() <= max_rows:
         return F.broadcast(df)
     return df
+
+
+def spread_for_cpu(df: DataFrame) -> DataFrame:
+    """Spread rows over the session's task slots before CPU-heavy per-row work.
+
+    Large inputs already arrive in many partitions and are returned unchanged;
+    an input read as fewer partitions than there are task slots (a single small
+    file, say) is redistributed round-robin so every core parses a share.
+    """
+    slots = df.sparkSession.sparkContext.defaultParallelism
+    if df.rdd.getNumPartitions() < slots:
+        return df.repartition(slots)
+    return df

@@ -310,8 +310,7 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
     spark = manifest.sparkSession
     env = resolve_environment(environment)
     classified = landing.classify_lines(lines)
-    bad = classified.where(F.col("reason").isNotNull()).select("file_path", "line_number",
-                                                               "reason")
+    bad = landing.bad_lines(classified)
     stored = read_envelopes(spark, store).select(
         F.col(BATCH_COLUMN).alias("batch_id")).distinct()
     good = (

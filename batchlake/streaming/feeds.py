@@ -138,8 +138,7 @@ def landed_envelope_streams(lines: DataFrame, manifest: DataFrame, stored_ids: D
                             environment: str) -> tuple[DataFrame, DataFrame]:
     """(envelopes with source file and line, quarantined lines) from a landed-line stream."""
     classified = landing.classify_lines(lines)
-    bad = classified.where(F.col("reason").isNotNull()).select("file_path", "line_number",
-                                                               "reason")
+    bad = landing.bad_lines(classified)
     stored = broadcast_if_small(stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id"))
                                 .distinct())
     good = (
