@@ -26,7 +26,7 @@ from batchlake.functions.text import (
     strip_text,
     template_column as template,
 )
-from batchlake.operators import audit, envelope, lineage, profile, synth
+from batchlake.operators import audit, envelope, lineage, matching, profile, synth
 from batchlake.operators.sizing import broadcast_if_small
 from batchlake.sources import landing
 from batchlake.sources.tables import read_feeds, read_input
@@ -767,3 +767,11 @@ c AS (SELECT file_path, line_number,
       OR line ->> 'source_record_id' = '' THEN 'missing_record_id'
   END AS reason FROM l)
 SELECT * FROM c WHERE reason IS NOT NULL"""
+
+
+# --- cross-source duplicates --------------------------------------------------------
+
+def cross_source_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opportunity clusters across sources from a matcher trained on the duplicate hints."""
+    clusters, _ = matching.duplicate_clusters(_opps(spark, tables_dir))
+    return clusters
