@@ -27,6 +27,8 @@ def spread_for_cpu(df: DataFrame) -> DataFrame:
     an input read as fewer partitions than there are task slots (a single small
     file, say) is redistributed round-robin so every core parses a share.
     """
+    if df.isStreaming:
+        return df
     slots = df.sparkSession.sparkContext.defaultParallelism
     if df.rdd.getNumPartitions() < slots:
         return df.repartition(slots)
