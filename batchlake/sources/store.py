@@ -98,7 +98,8 @@ def replace_table(df: DataFrame, path: str) -> None:
 def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
     """Publish one batch of envelopes unless the batch id is already in the table.
 
-    Returns True if the batch was written. The rows must all carry ``batch_id``;
+    Returns True if rows of the batch were written (a batch without rows writes
+    nothing and stays absent). The rows must all carry ``batch_id``;
     they are checked against the envelope schema as they are written, and any
     violation fails the job before the partition is published.
     """
@@ -114,7 +115,7 @@ def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
         .partitionBy(BATCH_COLUMN)
         .parquet(store.envelopes)
     )
-    return True
+    return batch_exists(read_envelopes(spark, store), BATCH_COLUMN, batch_id)
 
 
 def append_batches(envelopes: DataFrame, store: Store) -> None:
