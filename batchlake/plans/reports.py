@@ -687,6 +687,27 @@ SEEDED_AMOUNT_SQL = f"""SELECT DISTINCT source_system, opportunity_id,
   (2500000 + (({_H.format(field='amount')} * 247500001) >> 32))::DOUBLE / 100.0 AS amount
 FROM opportunity_feed WHERE opportunity_id IS NOT NULL"""
 
+def _weighted_case(weights, field: str) -> str:
+    total = float(sum(w for _, w in weights))
+    cumulative, parts = 0.0, []
+    for value, weight in weights[:-1]:
+        cumulative += weight / total
+        parts.append(f"WHEN {_H.format(field=field)} < {int(round(cumulative * seeded.TWO_32))} "
+                     f"THEN '{value}'")
+    return "CASE " + " ".join(parts) + f" ELSE '{weights[-1][0]}' END"
+
+
+SEEDED_WEIGHTED_CHOICE_SQL = f"""SELECT DISTINCT source_system, opportunity_id,
+  {_weighted_case(profile.STATUS_WEIGHTS, 'status')} AS status
+FROM opportunity_feed WHERE opportunity_id IS NOT NULL"""
+
+_PUBLISHED = f"(DATE '2026-08-01' + CAST(({_H.format(field='published_offset')} * 121) >> 32 AS INTEGER))"
+SEEDED_DATE_WINDOW_SQL = f"""SELECT DISTINCT source_system, opportunity_id,
+  strftime({_PUBLISHED}, '%Y-%m-%d') AS published_date,
+  strftime({_PUBLISHED} + CAST(7 + (({_H.format(field='closing_offset')} * 39) >> 32) AS INTEGER),
+           '%Y-%m-%d') AS closing_date
+FROM opportunity_feed WHERE opportunity_id IS NOT NULL"""
+
 INJECT_NULLS_SQL = f"""SELECT batch_id, source_system, opportunity_id,
   CASE WHEN {_H.format(field='estimated_value:null')} >= 773094113 THEN estimated_value END AS value_out
 FROM opportunity_feed"""
@@ -706,6 +727,33 @@ def generate_opportunities(spark: SparkSession, tables_dir: str) -> DataFrame:
                                         max(m, 1), SEED)
 
 
+def _duck_list(values) -> str:
+    return "[" + ", ".join("'" + v.replace("'", "''") + "'" for v in values) + "]"
+
+
+def _duck_pick(field: str, key: str, n: int) -> str:
+    h = f"('0x' || substr(md5(concat_ws('|', '42', '{field}', {key})), 1, 8))::BIGINT"
+    return f"(({h} * {n}) >> 32)"
+
+
+_BUYER_KEY = "source_system, 'buyers', CAST(i AS VARCHAR)"
+_BUYER_ID = ("source_system || '-buyer-' || lpad(CAST(i AS VARCHAR), "
+             "CAST(greatest(3, length(CAST(i AS VARCHAR))) AS INTEGER), '0')")
+
+GENERATE_BUYERS_SQL = f"""WITH n AS (SELECT coalesce(max(c), 0) AS n FROM (SELECT source_system,
+    count(DISTINCT buyer_id) AS c FROM buyer_feed WHERE buyer_id IS NOT NULL GROUP BY 1)),
+g AS (SELECT p.*, r.range AS i FROM portal_sources p, range(1, (SELECT n FROM n) + 1) r)
+SELECT {_BUYER_ID} AS source_record_id, {_BUYER_ID} AS buyer_id,
+  {_duck_list(synth.BUYER_NAMES)}[((i - 1) % {len(synth.BUYER_NAMES)}) + 1] || ' ' || source_index
+    AS buyer_name,
+  {_duck_list(synth.BUYER_TYPES)}[{_duck_pick('buyer_type', _BUYER_KEY, len(synth.BUYER_TYPES))} + 1]
+    AS buyer_type,
+  'Example Republic' AS country, 'EX' AS country_code,
+  {_duck_list(synth.REGIONS)}[{_duck_pick('region', _BUYER_KEY, len(synth.REGIONS))} + 1] AS region,
+  source_base_url || '/buyers/' || {_BUYER_ID} AS website, source_system, true AS is_synthetic
+FROM g"""
+
+
 def assign_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each generated opportunity of every portal with its drawn buyer, sized like the feeds."""
     gen = generate_opportunities(spark, tables_dir)
