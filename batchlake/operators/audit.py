@@ -209,3 +209,27 @@ def approx_distinct_records(raw: DataFrame, rsd: float = 0.01) -> DataFrame:
         F.approx_count_distinct("source_record_id", rsd).cast("double").alias("approx_records"),
         F.count(F.lit(1)).alias("rows"),
     )
+
+
+LANDED_PATH = r"^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/"
+
+
+def landed_vs_store(lines: DataFrame, raw: DataFrame) -> DataFrame:
+    """Non-blank landed lines against stored envelope rows per (batch, source, entity)."""
+    path = F.col("file_path")
+    landed = lines.groupBy(
+        F.regexp_extract(path, LANDED_PATH, 3).alias("batch_id"),
+        F.regexp_extract(path, LANDED_PATH, 1).alias("source_system"),
+        F.regexp_extract(path, LANDED_PATH, 2).alias("entity_type"),
+    ).agg(F.count_if(~F.coalesce(F.col("line"), F.lit("")).rlike(r"^\s*$")).alias("landed_lines"))
+    stored = raw.groupBy(F.col("_ingestion_batch_id").alias("batch_id"), "source_system",
+                         "entity_type").agg(F.count(F.lit(1)).alias("stored_rows"))
+    j = landed.join(stored, ["batch_id", "source_system", "entity_type"], "full_outer").select(
+        "batch_id", "source_system", "entity_type",
+        F.coalesce("landed_lines", F.lit(0)).alias("landed_lines"),
+        F.coalesce("stored_rows", F.lit(0)).alias("stored_rows"))
+    status = (F.when(F.col("stored_rows") == 0, "not_published")
+              .when(F.col("landed_lines") == 0, "not_landed")
+              .when(F.col("landed_lines") != F.col("stored_rows"), "count_mismatch")
+              .otherwise("ok"))
+    return j.withColumn("status", status)

@@ -823,3 +823,52 @@ def cross_source_duplicate_clusters(spark: SparkSession, tables_dir: str) -> Dat
     """Opportunity clusters across sources from a matcher trained on the duplicate hints."""
     clusters, _ = matching.duplicate_clusters(_opps(spark, tables_dir))
     return clusters
+
+
+def landed_vs_store(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Per (batch, source, entity): non-blank landed lines against stored envelope rows.
+
+    Shows batches whose files landed but whose envelopes were never published,
+    envelopes without landed files, and count differences.
+    """
+    return audit.landed_vs_store(read_input(spark, tables_dir, "landed_json"),
+                                 _raw(spark, tables_dir))
+
+
+LANDED_VS_STORE_SQL = """WITH l AS (SELECT
+    regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 3) AS batch_id,
+    regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 1) AS source_system,
+    regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 2) AS entity_type,
+    count(*) FILTER (WHERE NOT regexp_full_match(coalesce(line, ''), '\\s*')) AS landed_lines
+  FROM landed_json GROUP BY 1, 2, 3),
+s AS (SELECT _ingestion_batch_id AS batch_id, source_system, entity_type, count(*) AS stored_rows
+  FROM raw_records GROUP BY 1, 2, 3)
+SELECT coalesce(l.batch_id, s.batch_id) AS batch_id,
+  coalesce(l.source_system, s.source_system) AS source_system,
+  coalesce(l.entity_type, s.entity_type) AS entity_type,
+  coalesce(landed_lines, 0) AS landed_lines, coalesce(stored_rows, 0) AS stored_rows,
+  CASE WHEN coalesce(stored_rows, 0) = 0 THEN 'not_published'
+       WHEN coalesce(landed_lines, 0) = 0 THEN 'not_landed'
+       WHEN landed_lines <> stored_rows THEN 'count_mismatch' ELSE 'ok' END AS status
+FROM l FULL OUTER JOIN s ON l.batch_id = s.batch_id AND l.source_system = s.source_system
+  AND l.entity_type = s.entity_type"""
+
+
+def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Quarantined landed lines per source, entity, batch and reason, with first and last landing."""
+    classified = landing.classify_lines(read_input(spark, tables_dir, "landed_json"))
+    bad = landing.rows_where(classified, F.col("reason").isNotNull())
+    return bad.groupBy(
+        F.col("_source").alias("source_system"), F.col("_entity").alias("entity_type"),
+        F.col("_batch").alias("batch_id"), "reason",
+    ).agg(F.count(F.lit(1)).alias("lines"), F.min("landed_at").alias("first_landed_at"),
+          F.max("landed_at").alias("last_landed_at"))
+
+
+QUARANTINE_SUMMARY_SQL = f"""WITH q AS ({LANDED_LINE_QUARANTINE_SQL})
+SELECT regexp_extract(j.file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 1) AS source_system,
+  regexp_extract(j.file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 2) AS entity_type,
+  regexp_extract(j.file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/', 3) AS batch_id,
+  q.reason, count(*) AS lines, min(j.landed_at) AS first_landed_at, max(j.landed_at) AS last_landed_at
+FROM q JOIN landed_json j ON j.file_path = q.file_path AND j.line_number = q.line_number
+GROUP BY 1, 2, 3, 4"""
