@@ -78,3 +78,12 @@ def duplicate_hint(ordinal: Column, every: int = 25, width: int = 4) -> Column:
     """
     n = ordinal.cast("bigint")
     return F.when((n > 0) & (n % every == 0), sequence_id("cross-source", n, width))
+
+
+def in_batch(batch_col: Column, batch_id: str) -> Column:
+    """True for rows whose batch id, stripped of surrounding white space, is ``batch_id``.
+
+    The containment test comes first: it is implied by the equality and, unlike
+    it, reaches the scan, so a feed stored by batch id prunes to that batch.
+    """
+    return batch_col.contains(batch_id) & (strip_text(batch_col) == F.lit(batch_id))

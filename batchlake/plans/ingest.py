@@ -28,7 +28,12 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlake import schemas
-from batchlake.functions.text import is_valid_batch_id, require_safe_batch_id, strip_text
+from batchlake.functions.text import (
+    in_batch,
+    is_valid_batch_id,
+    require_safe_batch_id,
+    strip_text,
+)
 from batchlake.operators import audit
 from batchlake.operators.envelope import (
     enforce_schema,
@@ -130,9 +135,10 @@ def ingest_batch(
     batch = resolve_batch_id(batch_id)
     env = resolve_environment(environment)
 
+    of_batch = {e: f.where(in_batch(F.col("batch_id"), batch)) for e, f in feeds.items()}
     rows = {
-        e: f.where(F.col("batch_id") == F.lit(batch)).persist(StorageLevel.MEMORY_AND_DISK)
-        for e, f in enabled_rows(stripped_feeds(feeds), manifest).items()
+        e: f.persist(StorageLevel.MEMORY_AND_DISK)
+        for e, f in enabled_rows(stripped_feeds(of_batch), manifest).items()
     }
     try:
         counts = union_feeds([f.select("source_record_id") for f in rows.values()]).agg(
@@ -335,8 +341,8 @@ def land_raw_json(feeds: dict[str, DataFrame], manifest: DataFrame, landing_root
     """Land one batch's enabled feeds as JSON Lines and read the lines back."""
     batch = require_safe_batch_id(batch_id)
     spark = manifest.sparkSession
-    rows = {e: f.where(F.col("batch_id") == F.lit(batch))
-            for e, f in enabled_rows(stripped_feeds(feeds), manifest).items()}
+    of_batch = {e: f.where(in_batch(F.col("batch_id"), batch)) for e, f in feeds.items()}
+    rows = enabled_rows(stripped_feeds(of_batch), manifest)
     landing.land_batches(rows, enabled_feed_list(manifest), landing_root)
     back = landing.read_landed(spark, landing_root)
     return back.where(F.col("raw_path").endswith(f"/batch_id={batch}"))

@@ -19,6 +19,7 @@ from batchlake.functions import seeded
 from batchlake.functions.json import canonical_json
 from batchlake.functions.text import (
     duplicate_hint as hint_column,
+    in_batch,
     is_valid_batch_id,
     raw_path_pattern,
     resolve_raw_path,
@@ -267,8 +268,9 @@ def summarize_run(spark: SparkSession, tables_dir: str) -> DataFrame:
 
 def offered_rows(feeds: dict[str, DataFrame], manifest: DataFrame, batch_id: str) -> DataFrame:
     """Rows of both feeds in batch ``batch_id`` (stripped) whose feed is enabled."""
-    rows = profile.feed_rows(feeds, "source_system", "source_record_id")
-    return rows.where(F.col("batch_id") == F.lit(batch_id)).join(
+    of_batch = {e: f.where(in_batch(F.col("batch_id"), batch_id)) for e, f in feeds.items()}
+    rows = profile.feed_rows(of_batch, "source_system", "source_record_id")
+    return rows.join(
         broadcast_if_small(audit.enabled_feeds(manifest)), ["source_system", "entity_type"], "left_semi")
 
 
@@ -513,7 +515,7 @@ def union_feeds(spark: SparkSession, tables_dir: str) -> DataFrame:
     batch_id = latest_feed_batch(feeds) or ""
     parts = []
     for entity, feed in feeds.items():
-        rows = feed.where(strip_text(F.col("batch_id")) == F.lit(batch_id))
+        rows = feed.where(in_batch(F.col("batch_id"), batch_id))
         parts.append(envelope.wrap_envelope(rows, entity))
     return envelope.union_feeds(parts)
 
@@ -546,7 +548,7 @@ def batch_envelopes(feeds: dict[str, DataFrame], batch_id: str, started_at: dt.d
     manifest is given)."""
     parts = []
     for entity, feed in feeds.items():
-        rows = feed.where(strip_text(F.col("batch_id")) == F.lit(batch_id))
+        rows = feed.where(in_batch(F.col("batch_id"), batch_id))
         parts.append(envelope.wrap_envelope(rows, entity))
     env = envelope.union_feeds(parts)
     if manifest is not None:

@@ -119,8 +119,13 @@ def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
 
 
 def append_batches(envelopes: DataFrame, store: Store) -> None:
-    """Publish several new batches at once, one partition each (caller checked they are new)."""
-    checked = enforce_schema(envelopes, schemas.ENVELOPE)
+    """Publish several new batches at once, one partition each (caller checked they are new).
+
+    Rows are rebalanced by batch id before the write, so each batch folder gets few,
+    well-sized files; adaptive execution splits a batch that holds a large share
+    of the rows over several tasks instead of one.
+    """
+    checked = enforce_schema(envelopes, schemas.ENVELOPE).hint("rebalance", BATCH_COLUMN)
     (
         checked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
