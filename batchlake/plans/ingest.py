@@ -315,17 +315,12 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
     """
     spark = manifest.sparkSession
     env = resolve_environment(environment)
-    classified = landing.classify_lines(lines)
-    bad = landing.bad_lines(classified)
     stored = read_envelopes(spark, store).select(
         F.col(BATCH_COLUMN).alias("batch_id")).distinct()
-    good = (
-        landing.good_line_payloads(classified)
-        .where(is_valid_batch_id(F.col("batch_id")))
-        .join(broadcast_if_small(audit.enabled_feeds(manifest)),
-              ["source_system", "entity_type"], "left_semi")
-        .join(stored, "batch_id", "left_anti")
-    )
+    classified = landing.lines_in_scope(
+        landing.classify_lines(lines), broadcast_if_small(audit.enabled_feeds(manifest)), stored)
+    bad = landing.bad_lines(classified)
+    good = landing.good_line_payloads(classified).where(is_valid_batch_id(F.col("batch_id")))
     envelopes = stamp_lineage(
         good.withColumn("schema_version", F.lit(schemas.SCHEMA_VERSION)),
         F.col("batch_id"), started_at, env,

@@ -14,13 +14,19 @@ REQUIRED_CONF = {
 }
 
 
+# Defaults a caller may override: batch jobs need no web page.
+DEFAULT_CONF = {
+    "spark.ui.enabled": "false",
+}
+
+
 def get_session(master: str | None = None, app_name: str = "batchlake",
                 extra: dict[str, str] | None = None) -> SparkSession:
     """Build or reuse a session with the required settings applied."""
     builder = SparkSession.builder.appName(app_name)
     if master:
         builder = builder.master(master)
-    for key, value in {**REQUIRED_CONF, **(extra or {})}.items():
+    for key, value in {**DEFAULT_CONF, **REQUIRED_CONF, **(extra or {})}.items():
         builder = builder.config(key, value)
     spark = builder.getOrCreate()
     for key, value in REQUIRED_CONF.items():

@@ -137,17 +137,12 @@ def envelope_streams(feeds: dict[str, DataFrame], manifest: DataFrame, stored_id
 def landed_envelope_streams(lines: DataFrame, manifest: DataFrame, stored_ids: DataFrame,
                             environment: str) -> tuple[DataFrame, DataFrame]:
     """(envelopes with source file and line, quarantined lines) from a landed-line stream."""
-    classified = landing.classify_lines(lines)
-    bad = landing.bad_lines(classified)
     stored = broadcast_if_small(stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id"))
                                 .distinct())
-    good = (
-        landing.good_line_payloads(classified)
-        .where(is_valid_batch_id(F.col("batch_id")))
-        .join(broadcast_if_small(audit.enabled_feeds(manifest)),
-              ["source_system", "entity_type"], "left_semi")
-        .join(stored, "batch_id", "left_anti")
-    )
+    classified = landing.lines_in_scope(
+        landing.classify_lines(lines), broadcast_if_small(audit.enabled_feeds(manifest)), stored)
+    bad = landing.bad_lines(classified)
+    good = landing.good_line_payloads(classified).where(is_valid_batch_id(F.col("batch_id")))
     stamped = good.withColumns({
         "schema_version": F.lit(schemas.SCHEMA_VERSION),
         "_ingestion_batch_id": F.col("batch_id"),
