@@ -3,6 +3,7 @@
 from __future__ import annotations
 
 import datetime as dt
+import json
 import os
 
 import pytest
@@ -212,3 +213,71 @@ def test_run_with_retries_retries_twice(spark):
     result, attempts = ingest.run_with_retries(job, sleep=sleeps.append)
     assert result is None and len(calls) == 3 and sleeps == [60.0, 60.0]
     assert [a.status for a in attempts] == ["Failed"] * 3
+
+
+def test_replay_with_other_data_keeps_first_load(spark, store):
+    m = manifest(spark)
+    ingest.ingest_batch(feeds(spark, "A"), m, store, "A", None, T0, T1)
+    other = feeds(spark, "A")
+    other = {e: f.withColumn("source_record_id", F.concat(F.col("source_record_id"), F.lit("-x")))
+             for e, f in other.items()}
+    run = ingest.ingest_batch(other, m, store, "A", None, T0, T1).first()
+    assert run.status == schemas.SKIPPED
+    ids = {r[0] for r in st.read_envelopes(spark, store).select("source_record_id").collect()}
+    assert not any(i.endswith("-x") for i in ids)
+
+
+def test_two_blank_ids_run_under_two_uuids(spark, store):
+    # A blank run id becomes a fresh UUID; feed rows belong to a run by their batch
+    # id, so no sent rows carry the new id and each run audits an empty batch.
+    m = manifest(spark)
+    a = ingest.ingest_batch(feeds(spark, ""), m, store, "", None, T0, T1).first()
+    b = ingest.ingest_batch(feeds(spark, ""), m, store, None, None, T0, T1).first()
+    assert a.ingestion_batch_id != b.ingestion_batch_id
+    assert a.status == b.status == schemas.SUCCEEDED
+    assert a.raw_record_count == b.raw_record_count == 0
+    assert st.read_runs(spark, store).count() == 2
+
+
+def test_failure_while_landing_then_retry_loads_once(spark, store, monkeypatch):
+    from batchlake.sources import landing
+    real = landing.land_batches
+    calls = []
+
+    def failing(*args, **kwargs):
+        calls.append(1)
+        if len(calls) == 1:
+            raise OSError("landing stopped part way")
+        return real(*args, **kwargs)
+
+    monkeypatch.setattr(landing, "land_batches", failing)
+    f, m = feeds(spark), manifest(spark)
+    with pytest.raises(OSError):
+        ingest.ingest_batch(f, m, store, "A", None, T0, T1)
+    assert st.read_envelopes(spark, store).count() == 0 and st.read_runs(spark, store).count() == 0
+    run = ingest.ingest_batch(f, m, store, "A", None, T0, T1).first()
+    assert run.status == schemas.SUCCEEDED
+    assert st.read_envelopes(spark, store).count() == 11 and st.read_runs(spark, store).count() == 1
+
+
+def test_empty_feed_reconciles_to_zero(spark, store):
+    from batchlake.operators import audit
+    m = manifest(spark)
+    f = feeds(spark)
+    f["buyers"] = f["buyers"].where(F.col("source_system") != "s2")
+    ingest.ingest_batch(f, m, store, "A", None, T0, T1)
+    got = {(r.source_system, r.entity_type): (r.expected, r.actual, r.ok) for r in
+           audit.reconcile_counts(st.read_envelopes(spark, store), m, "A").collect()}
+    assert got[("s2", "buyers")] == (2, 0, False)
+    assert got[("s1", "buyers")] == (2, 2, True)
+    assert got[("s1", "opportunities")] == (3, 4, False)
+
+
+def test_all_null_payload_column_loads(spark, store):
+    f = feeds(spark)
+    run = ingest.ingest_batch(f, manifest(spark), store, "N", None, T0, T1).first()
+    assert run.status == schemas.SUCCEEDED
+    payload = st.read_envelopes(spark, store).where(F.col("entity_type") == "buyers").first()
+    assert json.loads(payload.raw_payload_json)["website"] is None
+    landed = spark.read.text(os.path.join(store.root, "Files/raw/s1/buyers/batch_id=N")).first()[0]
+    assert "website" not in json.loads(landed)
