@@ -274,7 +274,7 @@ def test_empty_feed_reconciles_to_zero(spark, store):
 
 
 def test_all_null_payload_column_loads(spark, store):
-    f = feeds(spark)
+    f = feeds(spark, "N")
     run = ingest.ingest_batch(f, manifest(spark), store, "N", None, T0, T1).first()
     assert run.status == schemas.SUCCEEDED
     payload = st.read_envelopes(spark, store).where(F.col("entity_type") == "buyers").first()
