@@ -31,9 +31,13 @@ from batchlake.sources import landing
 EPOCH = "_epoch"
 
 
-def read_table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1,
+def read_table_stream(spark: SparkSession, path: str, schema, files_per_trigger: int = 1000,
                       ) -> DataFrame:
-    """A file stream of Parquet files with a declared schema, oldest files first."""
+    """A file stream of Parquet files with a declared schema, oldest files first.
+
+    ``files_per_trigger`` bounds the size of one micro-batch when a backlog of
+    files is waiting.
+    """
     return (spark.readStream.schema(schemas.nullable(schema))
             .option("maxFilesPerTrigger", files_per_trigger).parquet(path))
 
