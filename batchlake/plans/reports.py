@@ -24,7 +24,6 @@ from batchlake.functions.text import (
     raw_path_pattern,
     resolve_raw_path,
     sequence_id as sequence_column,
-    strip_text,
     template_column as template,
 )
 from batchlake.operators import audit, envelope, lineage, matching, profile, synth
