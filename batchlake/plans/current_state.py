@@ -24,6 +24,7 @@ from batchlake.operators import lineage
 from batchlake.operators.envelope import DELIVERY_COLUMNS, payload_columns, union_feeds
 from batchlake.operators.sizing import broadcast_if_small
 from batchlake.plans.ingest import stripped_feeds
+from batchlake.sources.workspace import durable
 
 KEY = list(lineage.RECORD_KEY)
 BUCKETS = 64
@@ -90,7 +91,7 @@ def merge_batches(feeds: dict[str, DataFrame], stored_ids: DataFrame, state_path
     applied = _read(spark, log_path, APPLIED)
     pending = pending_batches(feeds, stored_ids,
                               None if applied is None else applied.select("batch_id"))
-    pending = pending.checkpoint(eager=True)
+    pending = durable(pending)
     parts = []
     for entity, feed in stripped_feeds(feeds).items():
         parts.append(feed.where(F.col("source_record_id").isNotNull()).select(
@@ -105,13 +106,14 @@ def merge_batches(feeds: dict[str, DataFrame], stored_ids: DataFrame, state_path
         .select(*KEY, F.col("w.raw_payload_json").alias("raw_payload_json"),
                 F.col("w.batch_id").alias("_ingestion_batch_id"))
         .withColumn("_bucket", _bucket())
-    ).checkpoint(eager=True)
+    )
+    changes = durable(changes)
     touched = changes.select("_bucket").distinct()
     current = _read(spark, state_path, STATE)
     if current is not None:
         kept = (current.join(touched, "_bucket", "left_semi")
                 .join(changes.select(*KEY), KEY, "left_anti"))
-        merged = kept.unionByName(changes).checkpoint(eager=True)
+        merged = durable(kept.unionByName(changes))
     else:
         merged = changes
     _write_buckets(merged, state_path)

@@ -42,6 +42,7 @@ from batchlake.operators.envelope import (
 )
 from batchlake.operators.sizing import broadcast_if_small
 from batchlake.sources import landing
+from batchlake.sources.workspace import durable
 from batchlake.sources.store import (
     BATCH_COLUMN,
     Store,
@@ -229,7 +230,7 @@ def ingest_pending_batches(
     spark = manifest.sparkSession
     started = clock()
     env = resolve_environment(environment)
-    plan = plan_batches(feeds, manifest, read_envelopes(spark, store)).checkpoint(eager=True)
+    plan = durable(plan_batches(feeds, manifest, read_envelopes(spark, store)))
     manifest_rows = manifest.count()
     enabled = enabled_feed_list(manifest)
     replace_table(manifest, store.manifest)
@@ -263,7 +264,8 @@ def ingest_pending_batches(
             "status",
             F.lit(True).alias("is_synthetic"),
         )
-    ).checkpoint(eager=True)
+    )
+    runs = durable(runs)
     append_runs(runs, store)
     outcomes = plan.orderBy("first_received_at", "ingestion_batch_id").select(
         "ingestion_batch_id", "status", "offered_count", "loaded_count")
@@ -297,7 +299,8 @@ def recover_unaudited_batches(store: Store, manifest_rows: int, started_at: dt.d
         F.col("raw_record_count").cast("bigint"),
         F.lit(schemas.SKIPPED).alias("status"),
         F.lit(True).alias("is_synthetic"),
-    ).checkpoint(eager=True)
+    )
+    rows = durable(rows)
     append_runs(rows, store)
     return rows
 
@@ -322,8 +325,8 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
     envelopes = stamp_lineage(
         good.withColumn("schema_version", F.lit(schemas.SCHEMA_VERSION)),
         F.col("batch_id"), started_at, env,
-    ).select(*schemas.ENVELOPE.fieldNames(), "_source_file", "_source_line") \
-        .checkpoint(eager=True)
+    ).select(*schemas.ENVELOPE.fieldNames(), "_source_file", "_source_line")
+    envelopes = durable(envelopes)
     append_batches(envelopes.select(*schemas.ENVELOPE.fieldNames()), store)
     bad.write.mode("append").parquet(store.root.rstrip("/") + "/bronze_quarantine")
     return envelopes, bad

@@ -19,6 +19,7 @@ from pyspark.sql.types import StructType
 from batchlake import schemas
 from batchlake.functions.text import require_safe_batch_id
 from batchlake.operators.envelope import enforce_schema
+from batchlake.sources.workspace import durable
 
 BATCH_COLUMN = "_ingestion_batch_id"
 
@@ -91,7 +92,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     deletes the old files before the new rows are computed.
     """
     if _reads_path(df, path):
-        df = df.checkpoint(eager=True)
+        df = durable(df)
     df.write.mode("overwrite").option("overwriteSchema", "true").parquet(path)
 
 

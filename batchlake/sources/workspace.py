@@ -12,7 +12,7 @@ import os
 import tempfile
 import uuid
 
-from pyspark.sql import SparkSession
+from pyspark.sql import DataFrame, SparkSession
 
 
 def checkpoint_root(spark: SparkSession) -> str:
@@ -50,3 +50,13 @@ def _join(root: str, name: str) -> str:
 
 def _local(path: str) -> str:
     return path[len("file:"):] if path.startswith("file:") else path
+
+
+def durable(df: DataFrame) -> DataFrame:
+    """``df`` computed once and written to the checkpoint folder, with its lineage cut.
+
+    Used where later steps must see exactly these rows even after the tables
+    they came from change, or where an iterative plan would otherwise grow.
+    """
+    checkpoint_root(df.sparkSession)
+    return df.checkpoint(eager=True)
