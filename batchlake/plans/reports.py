@@ -293,6 +293,20 @@ def feed_null_profile(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.feed_null_profile(read_feeds(spark, tables_dir))
 
 
+def _null_profile_sql(entity: str, table: str) -> str:
+    parts = [
+        f"SELECT '{entity}' AS entity_type, source_system, '{f}' AS field, count(*) AS rows, "
+        f"count(*) FILTER (WHERE {f} IS NULL) AS null_rows FROM {table} GROUP BY source_system"
+        for f in schemas.PAYLOADS[entity].fieldNames()
+    ]
+    return "\nUNION ALL ".join(parts)
+
+
+FEED_NULL_PROFILE_SQL = f"""SELECT *, null_rows / rows AS null_share FROM (
+{_null_profile_sql("buyers", "buyer_feed")}
+UNION ALL {_null_profile_sql("opportunities", "opportunity_feed")})"""
+
+
 def status_mix(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.status_mix(_opps(spark, tables_dir))
 
@@ -357,6 +371,18 @@ def record_id_conflicts(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.record_id_conflicts(read_feeds(spark, tables_dir))
 
 
+def _conflicts_sql(entity: str, table: str) -> str:
+    fields = ", ".join(schemas.PAYLOADS[entity].fieldNames())
+    return (f"SELECT '{entity}' AS entity_type, regexp_replace(batch_id, '^\\s+|\\s+$', '', 'g') AS batch_id, "
+            f"source_system, source_record_id, count(*) AS rows, count(DISTINCT ({fields})) AS payloads "
+            f"FROM {table} WHERE source_record_id IS NOT NULL GROUP BY 1, 2, 3, 4 "
+            f"HAVING count(DISTINCT ({fields})) >= 2")
+
+
+RECORD_ID_CONFLICTS_SQL = (_conflicts_sql("buyers", "buyer_feed") + "\nUNION ALL "
+                           + _conflicts_sql("opportunities", "opportunity_feed"))
+
+
 def batch_id_validation(spark: SparkSession, tables_dir: str) -> DataFrame:
     return profile.batch_id_validation(read_feeds(spark, tables_dir))
 
@@ -502,6 +528,22 @@ PARSE_BUYER_PAYLOADS_SQL = """SELECT _ingestion_batch_id, schema_version,
 ) + "\nFROM raw_records WHERE entity_type = 'buyers'"
 
 
+def _typed_json_field(field) -> str:
+    kind = field.dataType.simpleString()
+    if kind == "string":
+        value = f"raw_payload_json ->> '{field.name}'"
+    elif kind == "double":
+        value = f"TRY_CAST(raw_payload_json ->> '{field.name}' AS DOUBLE)"
+    else:
+        value = f"TRY_CAST(raw_payload_json -> '{field.name}' AS BOOLEAN)"
+    return f"  CASE WHEN json_type(raw_payload_json) = 'OBJECT' THEN {value} END AS {field.name}"
+
+
+PARSE_OPPORTUNITY_PAYLOADS_SQL = ("SELECT _ingestion_batch_id, schema_version,\n"
+                                  + ",\n".join(_typed_json_field(f) for f in schemas.OPPORTUNITY_PAYLOAD.fields)
+                                  + "\nFROM raw_records WHERE entity_type = 'opportunities'")
+
+
 # --- envelopes ------------------------------------------------------------------
 
 def wrap_envelope(spark: SparkSession, tables_dir: str) -> DataFrame:
