@@ -89,3 +89,20 @@ def test_enforce_schema_rejects_wrong_type(spark):
 def test_union_keeps_duplicates(spark):
     a = spark.createDataFrame([(1,), (1,)], "x int")
     assert envelope.union_feeds([a, a]).count() == 4
+
+
+def test_canonical_json_rows_parse_back_to_the_table(spark, sf001):
+    opps = spark.read.parquet(f"{sf001}/opportunity_feed.parquet")
+    rows = opps.collect()
+    texts = [r.row_json for r in reports.canonical_json_rows(spark, sf001).collect()]
+    assert len(texts) == len(rows)
+
+    def as_dict(r):
+        d = r.asDict()
+        d["received_at"] = r.received_at.strftime("%Y-%m-%d %H:%M:%S.%f")
+        return json.dumps(d, sort_keys=True)
+
+    want = sorted(as_dict(r) for r in rows)
+    got = sorted(json.dumps(json.loads(t), sort_keys=True) for t in texts)
+    assert got == want
+    assert all(list(json.loads(t)) == sorted(json.loads(t)) for t in texts)
