@@ -12,7 +12,6 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlake import schemas
-from batchlake.operators.envelope import timestamp_literal
 from batchlake.functions.time import utc_date
 from batchlake.operators.sizing import broadcast_if_small
 
@@ -124,19 +123,23 @@ def summarize_run(
     completed_at: dt.datetime,
     skipped: bool,
 ) -> DataFrame:
-    """The audit row of one run: manifest size, records offered and the status."""
-    m = manifest.agg(F.count(F.lit(1)).cast("int").alias("manifest_row_count"))
-    o = offered.agg(F.count(F.lit(1)).cast("bigint").alias("raw_record_count"))
-    return m.crossJoin(o).select(
-        F.lit(batch_id).alias("ingestion_batch_id"),
-        F.lit(environment).alias("source_environment"),
-        timestamp_literal(started_at).alias("started_at_utc"),
-        timestamp_literal(completed_at).alias("completed_at_utc"),
-        "manifest_row_count",
-        "raw_record_count",
-        F.lit(schemas.SKIPPED if skipped else schemas.SUCCEEDED).alias("status"),
-        F.lit(True).alias("is_synthetic"),
+    """The audit row of one run: manifest size, records offered and the status.
+
+    The two counts are global aggregates (partial counts per partition, summed),
+    so only two numbers reach the driver to build the one-row result.
+    """
+    spark = manifest.sparkSession
+    row = (
+        batch_id,
+        environment,
+        started_at,
+        completed_at,
+        int(manifest.count()),
+        int(offered.count()),
+        schemas.SKIPPED if skipped else schemas.SUCCEEDED,
+        True,
     )
+    return spark.createDataFrame([row], schemas.RUNS)
 
 
 def audit_vs_store(raw: DataFrame, runs: DataFrame) -> DataFrame:
