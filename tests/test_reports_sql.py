@@ -12,7 +12,8 @@ from tests.helpers import bag, duck
 
 def _is_report(name: str) -> bool:
     fn = getattr(reports, name, None)
-    return callable(fn) and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"]
+    return (callable(fn) and getattr(fn, "__module__", None) == reports.__name__
+            and list(inspect.signature(fn).parameters)[:2] == ["spark", "tables_dir"])
 
 
 PAIRS = sorted(
@@ -57,3 +58,14 @@ def test_run_history_order(spark, sf001):
     keys = [(-r["completed_at_utc"].timestamp(), r["ingestion_batch_id"],
              r["started_at_utc"].timestamp()) for r in rows]
     assert keys == sorted(keys)
+
+
+REPORTS = sorted(name for name in dir(reports) if not name.startswith("_") and _is_report(name))
+
+
+@pytest.mark.parametrize("name", REPORTS)
+def test_plans_stay_in_the_jvm(spark, sf001, name):
+    plan = getattr(reports, name)(spark, sf001)._jdf.queryExecution().executedPlan().toString()
+    for python_node in ("BatchEvalPython", "ArrowEvalPython", "PythonUDF", "MapInPandas",
+                        "FlatMapGroupsInPandas"):
+        assert python_node not in plan
