@@ -200,9 +200,9 @@ def generate_opportunities(sources: DataFrame, n: int, buyers_per_source: int, s
     return opportunity_rows(linked, seed, anchor)
 
 
-def generate_synthetic_batch(sources: DataFrame, manifest: DataFrame, seed: int,
-                             scale: int = 1) -> DataFrame:
-    """Records of every enabled manifest feed, ``scale * records_per_run`` per feed, as envelopes.
+def synthetic_payloads(sources: DataFrame, manifest: DataFrame, seed: int,
+                       scale: int = 1) -> dict[str, DataFrame]:
+    """Payload rows of every enabled manifest feed, ``scale * records_per_run`` per feed.
 
     A source whose buyer feed is disabled still sizes its buyer pool from that
     manifest row, so its opportunities reference buyers numbered the same way.
@@ -227,13 +227,36 @@ def generate_synthetic_batch(sources: DataFrame, manifest: DataFrame, seed: int,
     children = numbered(cfg, "_opps").where(F.col("_parents") > 0)
     linked = assign_parent(children, _parents(cfg, "_parents", seed), "source_system",
                            "_parents", seed, schemas.OPPORTUNITIES, ("buyer_id", "buyer_name"))
-    opps = opportunity_rows(linked, seed)
+    return {schemas.BUYERS: buyers, schemas.OPPORTUNITIES: opportunity_rows(linked, seed)}
 
-    def env(df: DataFrame, entity: str) -> DataFrame:
-        return df.select(F.lit(entity).alias("entity_type"), "source_system", "source_record_id",
-                         payload_json(schemas.PAYLOADS[entity]).alias("raw_payload_json"))
 
-    return env(buyers, schemas.BUYERS).unionByName(env(opps, schemas.OPPORTUNITIES))
+def generate_synthetic_batch(sources: DataFrame, manifest: DataFrame, seed: int,
+                             scale: int = 1) -> DataFrame:
+    """Records of every enabled manifest feed as (entity, source, record id, payload JSON)."""
+    parts = [
+        df.select(F.lit(entity).alias("entity_type"), "source_system", "source_record_id",
+                  payload_json(schemas.PAYLOADS[entity]).alias("raw_payload_json"))
+        for entity, df in synthetic_payloads(sources, manifest, seed, scale).items()
+    ]
+    return parts[0].unionByName(parts[1])
+
+
+def scale_for(manifest: DataFrame, target_rows: int) -> int:
+    """The whole scale factor that makes one synthetic batch about ``target_rows`` rows."""
+    enabled = manifest.where(F.col("enabled_flag") == 1).dropDuplicates(
+        ["source_system", "entity_type"])
+    per_batch = enabled.agg(F.sum("records_per_run")).first()[0] or 1
+    return max(1, int(target_rows) // int(per_batch))
+
+
+def synthetic_feeds(sources: DataFrame, manifest: DataFrame, seed: int, batch_id: str,
+                    received_at: dt.datetime, scale: int = 1) -> dict[str, DataFrame]:
+    """A synthetic batch shaped like the incoming feeds: batch id, payload, arrival time."""
+    return {
+        entity: df.select(F.lit(batch_id).alias("batch_id"), *schemas.PAYLOADS[entity].fieldNames(),
+                          timestamp_literal(received_at).alias("received_at"))
+        for entity, df in synthetic_payloads(sources, manifest, seed, scale).items()
+    }
 
 
 def build_manifest(sources: DataFrame, entities=DEFAULT_ENTITIES,

@@ -807,10 +807,7 @@ def assign_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
 def generate_synthetic_batch(spark: SparkSession, tables_dir: str) -> DataFrame:
     """One synthetic batch for the manifest, scaled so it is as large as the opportunity feed."""
     manifest = _manifest(spark, tables_dir)
-    per_batch = audit.enabled_feeds(manifest).join(
-        manifest, ["source_system", "entity_type"]).agg(F.sum("records_per_run")).first()[0] or 1
-    total = _opps(spark, tables_dir).count()
-    scale = max(1, int(total) // int(per_batch))
+    scale = synth.scale_for(manifest, _opps(spark, tables_dir).count())
     return synth.generate_synthetic_batch(read_input(spark, tables_dir, "portal_sources"),
                                           manifest, SEED, scale)
 
