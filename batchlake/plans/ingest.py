@@ -152,7 +152,7 @@ def ingest_batch(
         enabled = enabled_feed_list(manifest)
         skipped = batch_exists(read_envelopes(spark, store), BATCH_COLUMN, batch)
 
-        replace_table(manifest, store.manifest)
+        replace_table(manifest, store.manifest, store.fmt)
         if not skipped:
             landing.land_batches(rows, enabled, store.landing_root)
             envelopes = stamp_lineage(
@@ -233,7 +233,7 @@ def ingest_pending_batches(
     plan = durable(plan_batches(feeds, manifest, read_envelopes(spark, store)))
     manifest_rows = manifest.count()
     enabled = enabled_feed_list(manifest)
-    replace_table(manifest, store.manifest)
+    replace_table(manifest, store.manifest, store.fmt)
 
     accepted = plan.where(F.col("status") == schemas.SUCCEEDED).select(
         F.col("ingestion_batch_id").alias("batch_id"))
@@ -328,7 +328,7 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
     ).select(*schemas.ENVELOPE.fieldNames(), "_source_file", "_source_line")
     envelopes = durable(envelopes)
     append_batches(envelopes.select(*schemas.ENVELOPE.fieldNames()), store)
-    bad.write.mode("append").parquet(store.root.rstrip("/") + "/bronze_quarantine")
+    bad.write.format(store.fmt).mode("append").save(store.root.rstrip("/") + "/bronze_quarantine")
     return envelopes, bad
 
 

@@ -26,9 +26,15 @@ BATCH_COLUMN = "_ingestion_batch_id"
 
 @dataclass(frozen=True)
 class Store:
-    """Locations of the store's tables under one root folder."""
+    """Locations and table format of the store's tables under one root folder.
+
+    ``fmt`` is the Spark data source of the three tables: Parquet by default, or
+    ``delta`` where the Delta Lake package is on the classpath (its atomic
+    appends then make the one-row batch check exact even on object stores).
+    """
 
     root: str
+    fmt: str = "parquet"
 
     @property
     def envelopes(self) -> str:
@@ -51,28 +57,34 @@ class Store:
         return self.root.rstrip("/") + "/" + name
 
 
-def read_table(spark: SparkSession, path: str, schema: StructType) -> DataFrame:
+def read_table(spark: SparkSession, path: str, schema: StructType,
+               fmt: str = "parquet") -> DataFrame:
     """Scan a store table with its declared schema; a missing table reads as empty."""
     declared = schemas.nullable(schema)
     try:
-        df = spark.read.schema(declared).parquet(path)
+        if fmt == "parquet":
+            df = spark.read.schema(declared).parquet(path)
+        else:
+            df = spark.read.format(fmt).load(path)
     except AnalysisException as err:
-        if "PATH_NOT_FOUND" not in str(err) and "Path does not exist" not in str(err):
+        text = str(err)
+        if not any(m in text for m in ("PATH_NOT_FOUND", "Path does not exist",
+                                       "is not a Delta table", "DELTA_MISSING")):
             raise
         return spark.createDataFrame([], declared)
-    return df.select(*declared.fieldNames())
+    return df.select(*[F.col(f.name).cast(f.dataType).alias(f.name) for f in declared.fields])
 
 
 def read_envelopes(spark: SparkSession, store: Store) -> DataFrame:
-    return read_table(spark, store.envelopes, schemas.ENVELOPE)
+    return read_table(spark, store.envelopes, schemas.ENVELOPE, store.fmt)
 
 
 def read_runs(spark: SparkSession, store: Store) -> DataFrame:
-    return read_table(spark, store.runs, schemas.RUNS)
+    return read_table(spark, store.runs, schemas.RUNS, store.fmt)
 
 
 def read_manifest(spark: SparkSession, store: Store) -> DataFrame:
-    return read_table(spark, store.manifest, schemas.MANIFEST)
+    return read_table(spark, store.manifest, schemas.MANIFEST, store.fmt)
 
 
 def batch_exists(table: DataFrame, column: str, batch_id: str) -> bool:
@@ -84,7 +96,7 @@ def batch_exists(table: DataFrame, column: str, batch_id: str) -> bool:
     return not table.where(F.col(column) == F.lit(batch_id)).isEmpty()
 
 
-def replace_table(df: DataFrame, path: str) -> None:
+def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's rows and schema with ``df``.
 
     When ``df`` reads the table it replaces, its rows are first made durable with
@@ -93,7 +105,7 @@ def replace_table(df: DataFrame, path: str) -> None:
     """
     if _reads_path(df, path):
         df = durable(df)
-    df.write.mode("overwrite").option("overwriteSchema", "true").parquet(path)
+    df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
 
 
 def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
@@ -114,7 +126,8 @@ def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
         checked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
-        .parquet(store.envelopes)
+        .format(store.fmt)
+        .save(store.envelopes)
     )
     return batch_exists(read_envelopes(spark, store), BATCH_COLUMN, batch_id)
 
@@ -131,7 +144,8 @@ def append_batches(envelopes: DataFrame, store: Store) -> None:
         checked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
         .partitionBy(BATCH_COLUMN)
-        .parquet(store.envelopes)
+        .format(store.fmt)
+        .save(store.envelopes)
     )
 
 
@@ -140,13 +154,13 @@ def append_run_once(run: DataFrame, store: Store, batch_id: str) -> bool:
     spark = run.sparkSession
     if batch_exists(read_runs(spark, store), "ingestion_batch_id", batch_id):
         return False
-    enforce_schema(run, schemas.RUNS).write.mode("append").parquet(store.runs)
+    enforce_schema(run, schemas.RUNS).write.format(store.fmt).mode("append").save(store.runs)
     return True
 
 
 def append_runs(runs: DataFrame, store: Store) -> None:
     """Append run rows of batches that have none yet (the caller checked)."""
-    enforce_schema(runs, schemas.RUNS).write.mode("append").parquet(store.runs)
+    enforce_schema(runs, schemas.RUNS).write.format(store.fmt).mode("append").save(store.runs)
 
 
 def rows_for_batch(spark: SparkSession, store: Store, batch_id: str) -> int:

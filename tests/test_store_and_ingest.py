@@ -281,3 +281,12 @@ def test_all_null_payload_column_loads(spark, store):
     assert json.loads(payload.raw_payload_json)["website"] is None
     landed = spark.read.text(os.path.join(store.root, "Files/raw/s1/buyers/batch_id=N")).first()[0]
     assert "website" not in json.loads(landed)
+
+
+def test_unavailable_format_fails_before_publishing(spark, workdir):
+    # A format whose package is not installed fails the write; nothing is published.
+    store = st.Store(os.path.join(workdir, "other"), fmt="no_such_format")
+    env = stamp_lineage(wrap_envelope(feeds(spark)["buyers"], "buyers"), "A", T0, "e")
+    with pytest.raises(Exception):
+        st.append_batches(env, store)
+    assert not os.path.exists(store.envelopes)
