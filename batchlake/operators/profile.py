@@ -226,3 +226,31 @@ def approx_value_quantiles(opportunities: DataFrame, accuracy: int = 10_000) ->
     return values.groupBy("source_system").agg(
         F.count(F.lit(1)).alias("n"), q.alias("q")
     ).select("source_system", "n", F.col("q")[0].alias("p50"), F.col("q")[1].alias("p90"))
+
+
+VALUE_LIMIT = 10_000_000.0
+
+
+def value_outliers(opportunities: DataFrame, limit: float = VALUE_LIMIT) -> DataFrame:
+    """Opportunity rows whose estimated value is not positive or above ``limit``."""
+    v = F.col("estimated_value")
+    problem = F.when(v <= 0, "not_positive").when(v > limit, "above_limit")
+    return opportunities.select(
+        "batch_id", "source_system", "opportunity_id", "estimated_value", "currency_code",
+        problem.alias("problem")).where(F.col("problem").isNotNull())
+
+
+def status_variants(opportunities: DataFrame, weights=STATUS_WEIGHTS) -> DataFrame:
+    """Raw status spellings per source with the configured status each one means.
+
+    A spelling means a configured status when it equals it after trimming
+    surrounding spaces and ignoring case; other spellings map to null.
+    """
+    canon = F.lit(None).cast("string")
+    for value, _ in reversed(weights):
+        canon = F.when(F.lower(F.trim(F.col("status_raw"))) == value.lower(), F.lit(value)) \
+            .otherwise(canon)
+    return opportunities.groupBy("source_system", "status_raw").agg(
+        F.count(F.lit(1)).alias("rows")).select(
+        "source_system", "status_raw", canon.alias("status"),
+        (F.col("status_raw") == canon).alias("exact"), "rows")

@@ -912,3 +912,29 @@ SELECT regexp_extract(j.file_path, '^Files/raw/([^/]+)/([^/]+)/batch_id=([^/]+)/
   q.reason, count(*) AS lines, min(j.landed_at) AS first_landed_at, max(j.landed_at) AS last_landed_at
 FROM q JOIN landed_json j ON j.file_path = q.file_path AND j.line_number = q.line_number
 GROUP BY 1, 2, 3, 4"""
+
+
+def value_outliers(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Opportunity rows whose estimated value is zero, negative or above ten million."""
+    return profile.value_outliers(_opps(spark, tables_dir))
+
+
+VALUE_OUTLIERS_SQL = """SELECT batch_id, source_system, opportunity_id, estimated_value, currency_code,
+  CASE WHEN estimated_value <= 0 THEN 'not_positive' ELSE 'above_limit' END AS problem
+FROM opportunity_feed WHERE estimated_value <= 0 OR estimated_value > 10000000"""
+
+
+def status_variants(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Raw status spellings per source and the configured status each one means."""
+    return profile.status_variants(_opps(spark, tables_dir))
+
+
+STATUS_VARIANTS_SQL = """SELECT source_system, status_raw,
+  CASE lower(trim(status_raw)) WHEN 'open' THEN 'Open' WHEN 'closed' THEN 'Closed'
+    WHEN 'awarded' THEN 'Awarded' WHEN 'cancelled' THEN 'Cancelled'
+    WHEN 'under evaluation' THEN 'Under evaluation' END AS status,
+  status_raw = CASE lower(trim(status_raw)) WHEN 'open' THEN 'Open' WHEN 'closed' THEN 'Closed'
+    WHEN 'awarded' THEN 'Awarded' WHEN 'cancelled' THEN 'Cancelled'
+    WHEN 'under evaluation' THEN 'Under evaluation' END AS exact,
+  count(*) AS rows
+FROM opportunity_feed GROUP BY 1, 2"""
