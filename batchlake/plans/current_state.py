@@ -27,6 +27,8 @@ from batchlake.plans.ingest import stripped_feeds
 from batchlake.sources.workspace import durable
 
 KEY = list(lineage.RECORD_KEY)
+# Hash buckets of the state table; pick about one per gigabyte of state, and use
+# the same number for every merge into one table.
 BUCKETS = 64
 
 STATE = StructType([
@@ -44,8 +46,8 @@ APPLIED = StructType([
 ])
 
 
-def _bucket():
-    return F.pmod(F.xxhash64(*KEY), F.lit(BUCKETS)).cast("string")
+def _bucket(buckets: int = BUCKETS):
+    return F.pmod(F.xxhash64(*KEY), F.lit(int(buckets))).cast("string")
 
 
 def _read(spark: SparkSession, path: str, schema: StructType) -> DataFrame | None:
@@ -62,10 +64,10 @@ def _write_buckets(rows: DataFrame, path: str) -> None:
      .option("partitionOverwriteMode", "dynamic").partitionBy("_bucket").parquet(path))
 
 
-def bootstrap_state(raw: DataFrame, state_path: str) -> None:
+def bootstrap_state(raw: DataFrame, state_path: str, buckets: int = BUCKETS) -> None:
     """Create the current-state table from the envelope table's latest versions."""
     latest = lineage.current_records(raw).select(
-        *KEY, "raw_payload_json", "_ingestion_batch_id").withColumn("_bucket", _bucket())
+        *KEY, "raw_payload_json", "_ingestion_batch_id").withColumn("_bucket", _bucket(buckets))
     _write_buckets(latest, state_path)
 
 
@@ -85,7 +87,7 @@ def pending_batches(feeds: dict[str, DataFrame], stored_ids: DataFrame,
 
 
 def merge_batches(feeds: dict[str, DataFrame], stored_ids: DataFrame, state_path: str,
-                  log_path: str, applied_at: dt.datetime) -> DataFrame:
+                  log_path: str, applied_at: dt.datetime, buckets: int = BUCKETS) -> DataFrame:
     """Apply pending feed batches to the state table; return the batches applied."""
     spark = stored_ids.sparkSession
     applied = _read(spark, log_path, APPLIED)
@@ -105,7 +107,7 @@ def merge_batches(feeds: dict[str, DataFrame], stored_ids: DataFrame, state_path
         .agg(F.max(F.struct("batch_order", "raw_payload_json", "batch_id")).alias("w"))
         .select(*KEY, F.col("w.raw_payload_json").alias("raw_payload_json"),
                 F.col("w.batch_id").alias("_ingestion_batch_id"))
-        .withColumn("_bucket", _bucket())
+        .withColumn("_bucket", _bucket(buckets))
     )
     changes = durable(changes)
     touched = changes.select("_bucket").distinct()
