@@ -1,4 +1,4 @@
-"""Every report that has reference SQL beside it returns the same rows as the SQL in DuckDB."""
+"""Every report with DuckDB SQL beside it returns the same rows as that SQL."""
 
 from __future__ import annotations
 
