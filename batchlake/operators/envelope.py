@@ -16,6 +16,7 @@ from pyspark.sql.types import StructType
 
 from batchlake import schemas
 from batchlake.functions.json import canonical_json, parse_payload
+from batchlake.operators.sizing import spread_for_cpu
 
 # Columns of a feed that describe its delivery rather than the record itself.
 DELIVERY_COLUMNS = ("batch_id", "received_at")
@@ -128,7 +129,7 @@ def roundtrip_mismatches(feed: DataFrame, entity: str) -> DataFrame:
     """
     payload_schema = schemas.PAYLOADS[entity]
     fields = payload_schema.fieldNames()
-    wrapped = feed.select(
+    wrapped = spread_for_cpu(feed).select(
         "batch_id", "source_system", "source_record_id",
         F.struct(*[F.col(f) for f in fields]).alias("original"),
         parse_payload(canonical_json(fields), payload_schema).alias("parsed"),
