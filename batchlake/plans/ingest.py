@@ -99,7 +99,7 @@ def enabled_rows(feeds: dict[str, DataFrame], manifest: DataFrame) -> dict[str,
     enabled = broadcast_if_small(audit.enabled_feeds(manifest))
     return {
         e: f.join(enabled.where(F.col("entity_type") == e).select("source_system"),
-                  "source_system", "left_semi")
+                  "source_system", "left_semi").select(*f.columns)
         for e, f in feeds.items()
     }
 

@@ -113,3 +113,24 @@ def test_stream_feed_ingest_exactly_once(spark, workdir):
         ("n2", "r4"), ("new", "r1"), ("new", "r1")]
     bad = spark.read.parquet(os.path.join(workdir, "bad")).collect()
     assert sorted(r.reason for r in bad) == ["invalid_batch_id", "missing_record_id"]
+
+
+def test_landed_files_read_back_into_the_same_envelopes(spark, workdir):
+    # Made-up feed rows with odd text; landed, read back line by line, then loaded.
+    feed = spark.createDataFrame([
+        ("b1", f"r{i}", f"s-buyer-{i:03d}", name, None, "X", "EX", None, None, "s", True, T0)
+        for i, name in enumerate(["Bürö", 'quote "q"', "tab\tand\nnewline", "plain", "plain"])
+    ], schemas.BUYER_FEED)
+    manifest = spark.createDataFrame(
+        [("s", "S", "p", "buyers", 1, "1.0", 2, "Files/raw/s/buyers/batch_id={batch_id}", T0)],
+        schemas.MANIFEST)
+    ingest.land_raw_json({"buyers": feed}, manifest, workdir, "b1")
+    lines = landing.read_landed_lines(spark, workdir)
+    assert sorted(r.line_number for r in lines.collect()) == [1, 2, 3, 4, 5]
+    classified = landing.classify_lines(lines)
+    got = sorted((r.source_record_id, r.raw_payload_json)
+                 for r in landing.good_line_payloads(classified).collect())
+    from batchlake.operators.envelope import wrap_envelope
+    want = sorted((r.source_record_id, r.raw_payload_json)
+                  for r in wrap_envelope(feed, "buyers").collect())
+    assert [(k, json.loads(v)) for k, v in got] == [(k, json.loads(v)) for k, v in want]
