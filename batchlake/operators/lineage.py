@@ -88,16 +88,18 @@ def double_loaded_batches(raw: DataFrame) -> DataFrame:
     each is then checked tuple by tuple against only the earliest batch of its
     fingerprint, so the work stays linear in the number of batches.
     """
-    tuples = raw.select("_ingestion_batch_id", *RECORD_KEY, "raw_payload_json").distinct()
     tuple_cols = [*RECORD_KEY, "raw_payload_json"]
+    # One pass over the table: rows and first load time per distinct tuple, then
+    # per batch its tuple count, row count, first load time and hash sums.
+    per_tuple = raw.groupBy("_ingestion_batch_id", *tuple_cols).agg(
+        F.count(F.lit(1)).alias("c"), F.min("_ingested_at_utc").alias("t"))
+    tuples = per_tuple.select("_ingestion_batch_id", *tuple_cols)
     h1 = F.xxhash64(*tuple_cols).cast("decimal(20,0)")
     h2 = F.hash(*tuple_cols).cast("decimal(20,0)") * F.lit(4294967311) + \
         F.crc32(F.concat_ws("\u0001", *tuple_cols)).cast("decimal(20,0)")
-    prints = tuples.groupBy("_ingestion_batch_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
-    batches = raw.groupBy("_ingestion_batch_id").agg(
-        F.min("_ingested_at_utc").alias("t"), F.count(F.lit(1)).alias("rows"))
-    info = batches.join(prints, "_ingestion_batch_id")
+    info = per_tuple.groupBy("_ingestion_batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("c").alias("rows"), F.min("t").alias("t"),
+        F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
     w = Window.partitionBy("n", "s1", "s2").orderBy("t", "_ingestion_batch_id")
     ranked = info.withColumn("first_batch", F.first("_ingestion_batch_id").over(w)) \
         .where(F.col("_ingestion_batch_id") != F.col("first_batch"))
