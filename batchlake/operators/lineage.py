@@ -156,13 +156,13 @@ def buyer_attribute_changes(buyers: DataFrame) -> DataFrame:
     """
     b = strip_text(F.col("batch_id")).alias("batch_id")
     rows = buyers.select(b, "source_system", "buyer_id", "received_at", *BUYER_ATTRIBUTES)
-    starts = rows.groupBy("batch_id").agg(F.min("received_at").alias("batch_start"))
-    per_batch = (
-        rows.where(F.col("buyer_id").isNotNull())
-        .groupBy("source_system", "buyer_id", "batch_id")
-        .agg(F.min(F.struct(*BUYER_ATTRIBUTES)).alias("a"))
+    # One pass over the feed; batch starts come from the much smaller per-buyer
+    # aggregate, which also covers rows without a buyer id.
+    grouped = rows.groupBy("source_system", "buyer_id", "batch_id").agg(
+        F.min(F.struct(*BUYER_ATTRIBUTES)).alias("a"), F.min("received_at").alias("first_seen"))
+    starts = grouped.groupBy("batch_id").agg(F.min("first_seen").alias("batch_start"))
+    per_batch = grouped.where(F.col("buyer_id").isNotNull()).drop("first_seen") \
         .join(starts, "batch_id")
-    )
     w = Window.partitionBy("source_system", "buyer_id").orderBy("batch_start", "batch_id")
     paired = per_batch.withColumn("prev", F.lag("a").over(w)).where(F.col("prev").isNotNull())
     changes = paired.select(
