@@ -797,6 +797,72 @@ SELECT {_BUYER_ID} AS source_record_id, {_BUYER_ID} AS buyer_id,
 FROM g"""
 
 
+def _duck_hash(field: str, key: str) -> str:
+    return f"('0x' || substr(md5(concat_ws('|', '42', '{field}', {key})), 1, 8))::BIGINT"
+
+
+def _duck_padded(col: str, width: int) -> str:
+    return (f"lpad(CAST({col} AS VARCHAR), CAST(greatest({width}, length(CAST({col} AS VARCHAR)))"
+            f" AS INTEGER), '0')")
+
+
+def _duck_weighted(field: str, key: str, weights) -> str:
+    total = float(sum(w for _, w in weights))
+    cumulative, parts = 0.0, []
+    for value, weight in weights[:-1]:
+        cumulative += weight / total
+        parts.append(f"WHEN {_duck_hash(field, key)} < {int(round(cumulative * seeded.TWO_32))} "
+                     f"THEN '{value}'")
+    return "CASE " + " ".join(parts) + f" ELSE '{weights[-1][0]}' END"
+
+
+def _null_threshold(rate: float) -> int:
+    return int(rate * seeded.TWO_32 // 1)
+
+
+_OPP_KEY = "source_system, 'opportunities', CAST(i AS VARCHAR)"
+_OPP_ID = f"source_system || '-opp-' || {_duck_padded('i', 4)}"
+_PUB = (f"(DATE '2026-08-01' + CAST(({_duck_hash('published_offset', _OPP_KEY)} * 121) >> 32 "
+        f"AS INTEGER))")
+
+GENERATE_OPPORTUNITIES_SQL = f"""WITH n AS (SELECT coalesce(max(c), 0) AS n FROM (SELECT source_system,
+    count(DISTINCT opportunity_id) AS c FROM opportunity_feed WHERE opportunity_id IS NOT NULL
+    GROUP BY 1)),
+m AS (SELECT greatest(coalesce(max(c), 0), 1) AS m FROM (SELECT source_system,
+    count(DISTINCT buyer_id) AS c FROM buyer_feed WHERE buyer_id IS NOT NULL GROUP BY 1)),
+g AS (SELECT p.*, r.range AS i,
+    1 + (({_duck_hash('parent', _OPP_KEY)} * (SELECT m FROM m)) >> 32) AS parent_n
+  FROM portal_sources p, range(1, (SELECT n FROM n) + 1) r)
+SELECT {_OPP_ID} AS source_record_id, {_OPP_ID} AS opportunity_id,
+  'CSP-' || source_index || '-' || {_duck_padded('i', 4)} AS external_reference,
+  {_duck_list(synth.CATEGORIES)}[{_duck_pick('title_category', _OPP_KEY, len(synth.CATEGORIES))} + 1]
+    || ' procurement requirement ' || i AS title,
+  '{synth.DESCRIPTION}' AS description,
+  source_system || '-buyer-' || {_duck_padded('parent_n', 3)} AS buyer_id,
+  {_duck_list(synth.BUYER_NAMES)}[((parent_n - 1) % {len(synth.BUYER_NAMES)}) + 1] || ' ' || source_index
+    AS buyer_name,
+  CASE WHEN {_duck_hash('category:null', _OPP_KEY)} >= {_null_threshold(synth.CATEGORY_NULL_RATE)}
+    THEN {_duck_list(synth.CATEGORIES)}[{_duck_pick('category', _OPP_KEY, len(synth.CATEGORIES))} + 1]
+    END AS category_raw,
+  {_duck_weighted('status', _OPP_KEY, profile.STATUS_WEIGHTS)} AS status_raw,
+  'Example Republic' AS country, 'EX' AS country_code,
+  {_duck_list(synth.REGIONS)}[{_duck_pick('region', _OPP_KEY, len(synth.REGIONS))} + 1] AS region,
+  strftime({_PUB}, '%Y-%m-%d') AS published_date,
+  strftime({_PUB} + CAST(7 + (({_duck_hash('closing_offset', _OPP_KEY)} * 39) >> 32) AS INTEGER),
+           '%Y-%m-%d') AS closing_date,
+  'XCU' AS currency_code,
+  CASE WHEN {_duck_hash('estimated_value:null', _OPP_KEY)} >= {_null_threshold(synth.VALUE_NULL_RATE)}
+    THEN (2500000 + (({_duck_hash('estimated_value', _OPP_KEY)} * 247500001) >> 32))::DOUBLE / 100.0
+    END AS estimated_value,
+  source_base_url || '/opportunities/' || {_OPP_ID} AS official_source_url,
+  CASE WHEN i % 25 = 0 THEN 'cross-source-' || {_duck_padded('i', 4)} END AS duplicate_group_hint,
+  source_system, true AS is_synthetic
+FROM g"""
+
+ASSIGN_PARENT_SQL = f"""SELECT source_system, opportunity_id AS child_id, buyer_id, buyer_name
+FROM ({GENERATE_OPPORTUNITIES_SQL})"""
+
+
 def assign_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each generated opportunity of every portal with its drawn buyer, sized like the feeds."""
     gen = generate_opportunities(spark, tables_dir)
