@@ -863,6 +863,73 @@ ASSIGN_PARENT_SQL = f"""SELECT source_system, opportunity_id AS child_id, buyer_
 FROM ({GENERATE_OPPORTUNITIES_SQL})"""
 
 
+def _json_object(fields: dict[str, str]) -> str:
+    return "json_object(" + ", ".join(f"'{k}', {fields[k]}" for k in sorted(fields)) + ")"
+
+
+_SYN_BUYER = {
+    "source_record_id": _BUYER_ID, "buyer_id": _BUYER_ID,
+    "buyer_name": (f"{_duck_list(synth.BUYER_NAMES)}[((i - 1) % {len(synth.BUYER_NAMES)}) + 1]"
+                   " || ' ' || source_index"),
+    "buyer_type": f"{_duck_list(synth.BUYER_TYPES)}[{_duck_pick('buyer_type', _BUYER_KEY, len(synth.BUYER_TYPES))} + 1]",
+    "country": "'Example Republic'", "country_code": "'EX'",
+    "region": f"{_duck_list(synth.REGIONS)}[{_duck_pick('region', _BUYER_KEY, len(synth.REGIONS))} + 1]",
+    "website": f"source_base_url || '/buyers/' || {_BUYER_ID}",
+    "source_system": "source_system", "is_synthetic": "true",
+}
+
+_SYN_OPP = {
+    "source_record_id": _OPP_ID, "opportunity_id": _OPP_ID,
+    "external_reference": f"'CSP-' || source_index || '-' || {_duck_padded('i', 4)}",
+    "title": (f"{_duck_list(synth.CATEGORIES)}[{_duck_pick('title_category', _OPP_KEY, len(synth.CATEGORIES))} + 1]"
+              " || ' procurement requirement ' || i"),
+    "description": f"'{synth.DESCRIPTION}'",
+    "buyer_id": f"source_system || '-buyer-' || {_duck_padded('parent_n', 3)}",
+    "buyer_name": (f"{_duck_list(synth.BUYER_NAMES)}[((parent_n - 1) % {len(synth.BUYER_NAMES)}) + 1]"
+                   " || ' ' || source_index"),
+    "category_raw": (f"CASE WHEN {_duck_hash('category:null', _OPP_KEY)} >= "
+                     f"{_null_threshold(synth.CATEGORY_NULL_RATE)} THEN "
+                     f"{_duck_list(synth.CATEGORIES)}[{_duck_pick('category', _OPP_KEY, len(synth.CATEGORIES))} + 1] END"),
+    "status_raw": _duck_weighted("status", _OPP_KEY, profile.STATUS_WEIGHTS),
+    "country": "'Example Republic'", "country_code": "'EX'",
+    "region": f"{_duck_list(synth.REGIONS)}[{_duck_pick('region', _OPP_KEY, len(synth.REGIONS))} + 1]",
+    "published_date": f"strftime({_PUB}, '%Y-%m-%d')",
+    "closing_date": (f"strftime({_PUB} + CAST(7 + (({_duck_hash('closing_offset', _OPP_KEY)} * 39) >> 32)"
+                     " AS INTEGER), '%Y-%m-%d')"),
+    "currency_code": "'XCU'",
+    "estimated_value": (f"CASE WHEN {_duck_hash('estimated_value:null', _OPP_KEY)} >= "
+                        f"{_null_threshold(synth.VALUE_NULL_RATE)} THEN (2500000 + "
+                        f"(({_duck_hash('estimated_value', _OPP_KEY)} * 247500001) >> 32))::DOUBLE / 100.0 END"),
+    "official_source_url": f"source_base_url || '/opportunities/' || {_OPP_ID}",
+    "duplicate_group_hint": f"CASE WHEN i % 25 = 0 THEN 'cross-source-' || {_duck_padded('i', 4)} END",
+    "source_system": "source_system", "is_synthetic": "true",
+}
+
+GENERATE_SYNTHETIC_BATCH_SQL = f"""WITH f AS (SELECT DISTINCT source_system, entity_type, enabled_flag,
+    records_per_run FROM feed_manifest),
+k AS (SELECT CAST(greatest(1, (SELECT count(*) FROM opportunity_feed) //
+    coalesce((SELECT sum(records_per_run) FROM (SELECT DISTINCT source_system, entity_type,
+      records_per_run FROM feed_manifest WHERE enabled_flag = 1)), 1)) AS BIGINT) AS k),
+w AS (SELECT source_system,
+    max(CASE WHEN entity_type = 'buyers' THEN records_per_run END) AS b,
+    bool_or(entity_type = 'buyers' AND enabled_flag = 1) AS be,
+    max(CASE WHEN entity_type = 'opportunities' THEN records_per_run END) AS o,
+    bool_or(entity_type = 'opportunities' AND enabled_flag = 1) AS oe
+  FROM f GROUP BY 1),
+c AS (SELECT p.*, coalesce(b, 0) * (SELECT k FROM k) AS parents,
+    CASE WHEN be THEN b * (SELECT k FROM k) ELSE 0 END AS buyers,
+    CASE WHEN oe THEN o * (SELECT k FROM k) ELSE 0 END AS opps
+  FROM portal_sources p JOIN w USING (source_system)),
+gb AS (SELECT c.*, unnest(range(1, CAST(c.buyers AS BIGINT) + 1)) AS i FROM c),
+go0 AS (SELECT c.*, unnest(range(1, CAST(c.opps AS BIGINT) + 1)) AS i FROM c WHERE parents > 0),
+go AS (SELECT *, 1 + (({_duck_hash('parent', _OPP_KEY)} * parents) >> 32) AS parent_n FROM go0)
+SELECT 'buyers' AS entity_type, source_system, {_BUYER_ID} AS source_record_id,
+  CAST({_json_object(_SYN_BUYER)} AS VARCHAR) AS raw_payload_json FROM gb
+UNION ALL
+SELECT 'opportunities', source_system, {_OPP_ID},
+  CAST({_json_object(_SYN_OPP)} AS VARCHAR) FROM go"""
+
+
 def assign_parent(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Each generated opportunity of every portal with its drawn buyer, sized like the feeds."""
     gen = generate_opportunities(spark, tables_dir)
