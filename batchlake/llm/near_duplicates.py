@@ -267,7 +267,8 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     single = members.join(twins, (members.digest == twins.digest) & (F.col("doc_id") == F.col("b")),
                           "left_semi").drop("digest")
     texts = docs.select(F.col("doc_id").cast("long"), F.col("text").cast("binary").alias("text"))
-    left = stored(texts.join(single, "doc_id").select("cell", "doc_id", "n", "shared", "text"), "cells")
+    # The members grow with the corpus, so they are never broadcast.
+    left = stored(texts.join(single.hint("merge"), "doc_id").select("cell", "doc_id", "n", "shared", "text"), "cells")
 
     for turn in range(rounds + 1):
         weights = left.groupBy("cell").agg(F.sum("n").alias("weight"), F.count("*").alias("rows"))

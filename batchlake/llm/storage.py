@@ -6,9 +6,20 @@ from pyspark.sql import DataFrame
 
 from batchlake.sources.workspace import fresh_folder
 
+_CLEANUP = "spark.sql.classic.shuffleDependency.fileCleanup.enabled"
+
 
 def stored(df: DataFrame, purpose: str) -> DataFrame:
-    """``df`` computed once, written as Parquet to the shared folder and read back."""
-    path = fresh_folder(df.sparkSession, purpose) + "/table"
-    df.write.parquet(path)
-    return df.sparkSession.read.schema(df.schema).parquet(path)
+    """``df`` computed once, written as Parquet to the shared folder and read back.
+
+    The shuffle files that went into it are removed as soon as it is written.
+    """
+    spark = df.sparkSession
+    path = fresh_folder(spark, purpose) + "/table"
+    before = spark.conf.get(_CLEANUP)
+    spark.conf.set(_CLEANUP, "true")
+    try:
+        df.write.parquet(path)
+    finally:
+        spark.conf.set(_CLEANUP, before)
+    return spark.read.schema(df.schema).parquet(path)
