@@ -5,6 +5,8 @@ from __future__ import annotations
 from pyspark.sql import DataFrame, Window
 from pyspark.sql import functions as F
 
+from batchlake.llm.storage import stored
+
 
 def running_total(rows: DataFrame, group: str, key: list[str], amount: str, result: str,
                   block_rows: int = 8192) -> DataFrame:
@@ -31,3 +33,15 @@ def running_total(rows: DataFrame, group: str, key: list[str], amount: str, resu
             .join(sums, [group, "_block"])
             .withColumn(result, F.col("_blocks_before") + F.col("_before"))
             .drop("_place", "_block", "_before", "_blocks_before"))
+
+
+def ordered_total(rows: DataFrame, order: str, amount: str, result: str) -> DataFrame:
+    """Add ``result``: the sum of ``amount`` over all rows that come earlier by ``order``."""
+    ranges = stored(rows.repartitionByRange(order).withColumn("_range", F.spark_partition_id()), "ranges")
+    every, upto = Window.orderBy("_range"), (Window.unboundedPreceding, -1)
+    begins = ranges.groupBy("_range").agg(F.sum(amount).alias("_sum")).select(
+        "_range", F.coalesce(F.sum("_sum").over(every.rowsBetween(*upto)), F.lit(0)).alias("_begin"))
+    within = Window.partitionBy("_range").orderBy(order).rowsBetween(*upto)
+    return (ranges.withColumn("_before", F.coalesce(F.sum(amount).over(within), F.lit(0)))
+            .join(begins, "_range").withColumn(result, F.col("_begin") + F.col("_before"))
+            .drop("_range", "_before", "_begin"))
