@@ -21,6 +21,7 @@ from pyspark.sql import functions as F
 from batchlake.llm.running import running_total
 from batchlake.llm.storage import stored
 from batchlake.llm.tokens import TextEncoder
+from batchlake.llm.words import slices
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
 
@@ -42,10 +43,11 @@ def token_pieces(docs: DataFrame, vocabulary: str, tokens: int, end_id: int = 0)
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = TextEncoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
-        for batch in batches:
+        for part in slices(batches, 500):
             rows = []
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
-                ids = encoder.ids(text.as_py()) + end
+            doc_ids, texts = (column.to_pylist() for column in part.columns)
+            for doc_id, ids in zip(doc_ids, encoder.ids(texts), strict=True):
+                ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * tokens)):
                     own = ids[start: start + 4 * tokens]
                     rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)))

@@ -24,6 +24,7 @@ from pyspark.sql import functions as F
 
 from batchlake.llm.storage import stored
 from batchlake.llm.tokens import TextEncoder
+from batchlake.llm.words import slices
 
 MAGIC = b"TOKSEG01"
 
@@ -115,10 +116,11 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         end = np.array([end_id], "<u4").tobytes()
         names, ids, total = [], [], 0
-        for batch in batches:
-            for doc_id, text in zip(batch.column(0).to_pylist(), batch.column(1), strict=True):
+        for part in slices(batches, 500):
+            doc_ids, texts = (column.to_pylist() for column in part.columns)
+            for doc_id, own in zip(doc_ids, encoder.ids(texts), strict=True):
                 names.append(doc_id)
-                ids.append(encoder.ids(text.as_py()) + end)
+                ids.append(own + end)
                 total += len(ids[-1]) // 4
                 if total >= segment_ids:
                     yield pa.RecordBatch.from_arrays([pa.array([segment(names, ids, width)])], ["value"])

@@ -3,42 +3,52 @@
 from __future__ import annotations
 
 import re
+from array import array
 
-import numpy as np
 from tokenizers import Tokenizer
 
-# A text may be cut where a word is followed by blanks or line feeds: no token spans that point.
-_CHUNK = re.compile(r"[ \n]*[^ \n]+|[ \n]+")
-# Other white space can join a run of blanks into one token, so such texts are encoded whole.
-_OTHER_SPACE = re.compile(r"[^\S \n]")
+# White space next to white space, or marks next to marks, may form one token; and a blank
+# joins the mark after it. Texts without such places can be cut before . and , and at line feeds.
+_TOGETHER = re.compile(r"\s[\s.,]|[^\w\s][^\w\s]")
+_UNSPACED = "\0"
 
 
 class TextEncoder(dict):
-    """Ids of a text as little-endian 32-bit integers, remembering frequent words.
+    """Ids of texts as little-endian 32-bit integers, encoding each word only once.
 
-    Gives the same ids as encoding the whole text at once. Strings that look like
-    special tokens are ordinary text.
+    Gives the same ids as encoding the whole text at once. Strings that look like special
+    tokens are ordinary text. Maps a word to its ids, with a blank before it unless the
+    word is marked as unspaced.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 300_000):
+    def __init__(self, vocabulary: str, limit: int = 1_000_000):
         super().__init__()
         self.limit = limit
         self.tokenizer = Tokenizer.from_file(vocabulary)
         self.tokenizer.encode_special_tokens = True
 
-    def _encode(self, text: str) -> bytes:
-        ids = self.tokenizer.encode(text, add_special_tokens=False).ids
-        return np.array(ids, "<u4").tobytes()
-
-    def __missing__(self, chunk: str) -> bytes:
-        ids = self._encode(chunk)
-        if len(self) < self.limit and len(chunk) < 100:
-            self[chunk] = ids
-        return ids
-
-    def ids(self, text: str | None) -> bytes:
-        if not text:
-            return b""
-        if _OTHER_SPACE.search(text):
-            return self._encode(text)
-        return b"".join(map(self.__getitem__, _CHUNK.findall(text)))
+    def _encode(self, texts: list[str]) -> list[bytes]:
+        found = self.tokenizer.encode_batch_fast(texts, add_special_tokens=False)
+        return [array("I", x.ids).tobytes() for x in found]
+
+    def ids(self, texts: list[str | None]) -> list[bytes]:
+        if len(self) > self.limit:
+            self.clear()
+        cut, whole = {}, {}
+        for k, text in enumerate(texts):
+            if not text:
+                continue
+            if text[0] in ".," or _UNSPACED in text or _TOGETHER.search(text):
+                whole[k] = text
+            else:
+                cut[k] = (_UNSPACED + text.replace("\n", " \0\n \0").replace(".", " \0.")
+                          .replace(",", " \0,")).split(" ")
+        new = list(set().union(*cut.values()).difference(self))
+        self.update(zip(new, self._encode(
+            [w[1:] if w.startswith(_UNSPACED) else " " + w for w in new]), strict=True))
+        result = [b""] * len(texts)
+        for k, words in cut.items():
+            result[k] = b"".join(map(self.__getitem__, words))
+        for k, ids in zip(whole, self._encode(list(whole.values())), strict=True):
+            result[k] = ids
+        return result

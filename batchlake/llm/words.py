@@ -6,7 +6,10 @@ tab, form feed and carriage return. That is what ``bytes.split()`` yields on UTF
 
 from __future__ import annotations
 
+from collections.abc import Iterator
+
 import numpy as np
+import pyarrow as pa
 import xxhash
 
 # Odd multiplier of the rolling sum; being odd it has an inverse modulo 2**64.
@@ -53,3 +56,10 @@ def mixed(values: np.ndarray) -> np.ndarray:
     """Spread each value over all 64 bits; different values stay different."""
     values = (values ^ (values >> np.uint64(32))) * _FINISH
     return (values ^ (values >> np.uint64(32))) * _FINISH
+
+
+def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches, at most ``rows`` at a time, to bound what is unpacked at once."""
+    for batch in batches:
+        for start in range(0, batch.num_rows, rows):
+            yield batch.slice(start, rows)

@@ -142,7 +142,7 @@ def test_word_by_word_ids_equal_whole_text_ids(vocabulary, texts):
     odd = ["a  b", " a\n\n b ", "a\t b  ", "it's  we'll", "e ́x", "1234 5", "  a", "a\n"]
     for text in [*odd, *texts]:
         ids = whole.encode(text or "", add_special_tokens=False).ids
-        assert np.frombuffer(encoder.ids(text), "<u4").tolist() == ids
+        assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == ids
 
 
 def test_packing(docs, texts):
@@ -153,11 +153,11 @@ def test_packing(docs, texts):
     encoder, sequences = TextEncoder(VOCABULARY), {}
     rows = packing.pack_documents(docs, VOCABULARY, limits).collect()
     for r in rows:
-        ids = encoder.ids(texts[r.doc_id]) + bytes(4)
+        ids = encoder.ids([texts[r.doc_id]])[0] + bytes(4)
         own = ids[4 * r.start: 4 * (r.start + r.length)]
         assert r.start == 64 * r.piece and len(own) == 4 * r.length and zlib.crc32(own) == r.ids_crc32
         sequences.setdefault(r.sequence_id, []).append((r.offset, r.length))
-    assert sum(r.length for r in rows) == sum(len(encoder.ids(t)) // 4 + 1 for t in texts)
+    assert sum(r.length for r in rows) == sum(len(x) // 4 + 1 for x in encoder.ids(texts))
     for pieces in sequences.values():
         at = 0
         for offset, length in sorted(pieces):
@@ -193,7 +193,7 @@ def test_token_files(spark, docs, texts):
            for r in token_files.read_token_files(spark, path).collect()}
     encoder, at = TextEncoder(BYTES), 0
     for k, text in enumerate(texts):
-        ids = encoder.ids(text) + bytes(4)
+        ids = encoder.ids([text])[0] + bytes(4)
         assert got[k] == (at, len(ids) // 4, zlib.crc32(ids))
         at += len(ids) // 4
 
