@@ -39,11 +39,14 @@ def payload_json(payload: StructType) -> Column:
 def parse_payload(text: Column, payload: StructType) -> Column:
     """Parse JSON text into a struct of ``payload``'s fields, by name.
 
-    Missing keys give null and unknown keys are ignored. Text that is not a JSON
-    object gives a struct whose fields are all null.
+    Missing keys give null and unknown keys are ignored. Text that is not exactly one
+    JSON object gives null for every field. Spark's parser stops after the first value,
+    so the text is also parsed as a list's only item and as a field's value.
     """
     parsed = F.from_json(text, payload, {"mode": "PERMISSIVE"})
-    return F.when(parsed.isNull(), F.lit(None).cast(payload)).otherwise(parsed)
+    single = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
+              & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
+    return F.when(single, parsed)
 
 
 def sorted_top_level_keys(text: Column) -> Column:

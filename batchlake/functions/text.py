@@ -8,8 +8,10 @@ from pyspark.sql import Column
 from pyspark.sql import functions as F
 
 # Characters a batch id may hold, so that it can name a directory safely.
-SAFE_BATCH_ID = r"^[A-Za-z0-9._-]+$"
-_SAFE = re.compile(SAFE_BATCH_ID)
+_SAFE_CHARACTERS = "[A-Za-z0-9._-]+"
+# For Spark's matching; a plain $ would let a line break follow.
+SAFE_BATCH_ID = rf"\A{_SAFE_CHARACTERS}\z"
+_SAFE = re.compile(_SAFE_CHARACTERS)
 
 # Landing path of one feed; the manifest keeps the placeholder literally.
 RAW_PATH_PLACEHOLDER = "{batch_id}"
@@ -65,8 +67,8 @@ def is_valid_batch_id(clean: Column) -> Column:
 
 def require_safe_batch_id(batch_id: str) -> str:
     """Return ``batch_id`` if it can name a directory, else raise ``ValueError``."""
-    if batch_id is None or not _SAFE.match(batch_id):
-        raise ValueError(f"batch id {batch_id!r} must match {SAFE_BATCH_ID}")
+    if batch_id is None or not _SAFE.fullmatch(batch_id):
+        raise ValueError(f"batch id {batch_id!r} must match {_SAFE_CHARACTERS}")
     return batch_id
 
 

@@ -13,7 +13,6 @@ from pyspark.sql import functions as F
 
 from batchlake import schemas
 from batchlake.functions.time import utc_date
-from batchlake.operators.sizing import broadcast_if_small
 
 
 def count_by_entity(raw: DataFrame) -> DataFrame:
@@ -104,7 +103,7 @@ def reconcile_all_batches(raw: DataFrame, manifest: DataFrame) -> DataFrame:
     actual = raw.groupBy("_ingestion_batch_id", "source_system", "entity_type").agg(
         F.count(F.lit(1)).alias("actual"))
     batches = actual.select("_ingestion_batch_id").distinct()
-    expected = batches.crossJoin(broadcast_if_small(expected_counts(manifest)))
+    expected = batches.crossJoin(expected_counts(manifest))
     joined = expected.join(actual, ["_ingestion_batch_id", "source_system", "entity_type"],
                            "full_outer")
     return joined.select(

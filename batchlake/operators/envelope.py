@@ -16,7 +16,6 @@ from pyspark.sql.types import StructType
 
 from batchlake import schemas
 from batchlake.functions.json import canonical_json, parse_payload
-from batchlake.operators.sizing import spread_for_cpu
 
 # Columns of a feed that describe its delivery rather than the record itself.
 DELIVERY_COLUMNS = ("batch_id", "received_at")
@@ -107,13 +106,15 @@ def enforce_schema(df: DataFrame, schema: StructType) -> DataFrame:
         if gtype != wtype:
             raise SchemaViolation(f"column {name} has type {gtype.simpleString()}, "
                                   f"declared {wtype.simpleString()}")
-    cols = []
+    # The number of rows hangs on this array, so that even a count evaluates the checks,
+    # and the step isn't moved before joins that drop the offending rows.
+    held = F.lit(True)
     for field in schema.fields:
-        c = F.col(f"`{field.name}`")
         if not field.nullable:
-            c = F.coalesce(c, F.raise_error(F.lit(f"NOT NULL column {field.name} holds a null")).cast(field.dataType))
-        cols.append(c.alias(field.name))
-    return df.select(*cols)
+            error = F.raise_error(F.lit(f"NOT NULL column {field.name} holds a null")).cast("boolean")
+            held = F.when(F.col(f"`{field.name}`").isNull(), error).otherwise(held)
+    kept = F.explode(F.array_compact(F.array(F.when(held, F.lit(True)))))
+    return df.select("*", kept.alias("_held")).drop("_held")
 
 
 def feed_envelopes(feeds: dict[str, DataFrame], keep: Sequence[str] = ()) -> DataFrame:
@@ -129,7 +130,7 @@ def roundtrip_mismatches(feed: DataFrame, entity: str) -> DataFrame:
     """
     payload_schema = schemas.PAYLOADS[entity]
     fields = payload_schema.fieldNames()
-    wrapped = spread_for_cpu(feed).select(
+    wrapped = feed.select(
         "batch_id", "source_system", "source_record_id",
         F.struct(*[F.col(f) for f in fields]).alias("original"),
         parse_payload(canonical_json(fields), payload_schema).alias("parsed"),

@@ -15,7 +15,6 @@ from pyspark.sql import functions as F
 from batchlake import schemas
 from batchlake.functions.json import parse_payload, sorted_top_level_keys
 from batchlake.functions.text import strip_text
-from batchlake.operators.sizing import spread_for_cpu
 
 RECORD_KEY = ("entity_type", "source_system", "source_record_id")
 
@@ -42,8 +41,8 @@ def current_records(raw: DataFrame) -> DataFrame:
 def record_history(raw: DataFrame) -> DataFrame:
     """Per record: first and last batch and time, number of loads and of payload versions."""
     order = F.struct("_ingested_at_utc", "_ingestion_batch_id")
-    rows = spread_for_cpu(raw.select(*RECORD_KEY, "_ingested_at_utc", "_ingestion_batch_id",
-                                     "raw_payload_json"))
+    rows = raw.select(*RECORD_KEY, "_ingested_at_utc", "_ingestion_batch_id",
+                                     "raw_payload_json")
     return rows.groupBy(*RECORD_KEY).agg(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
@@ -62,7 +61,7 @@ def record_history(raw: DataFrame) -> DataFrame:
 def batch_diff(raw: DataFrame, old_batch: str, new_batch: str) -> DataFrame:
     """Records added, removed or changed (as sets of parsed payloads) between two batches."""
     rows = (
-        spread_for_cpu(raw.where(F.col("_ingestion_batch_id").isin(old_batch, new_batch)))
+        raw.where(F.col("_ingestion_batch_id").isin(old_batch, new_batch))
         .select(*RECORD_KEY,
                 (F.col("_ingestion_batch_id") == F.lit(old_batch)).alias("in_old"),
                 (F.col("_ingestion_batch_id") == F.lit(new_batch)).alias("in_new"),
@@ -133,8 +132,8 @@ def payload_key_drift(raw: DataFrame) -> DataFrame:
 def parse_payloads(raw: DataFrame, entity: str) -> DataFrame:
     """Envelopes of one entity read back into typed payload rows (schema on read)."""
     payload = schemas.PAYLOADS[entity]
-    rows = spread_for_cpu(raw.where(F.col("entity_type") == F.lit(entity))
-                          .select("_ingestion_batch_id", "schema_version", "raw_payload_json"))
+    rows = (raw.where(F.col("entity_type") == F.lit(entity))
+            .select("_ingestion_batch_id", "schema_version", "raw_payload_json"))
     return (
         rows
         .select("_ingestion_batch_id", "schema_version",

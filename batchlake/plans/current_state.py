@@ -22,7 +22,6 @@ from batchlake.functions.json import canonical_json
 from batchlake.functions.text import is_valid_batch_id
 from batchlake.operators import lineage
 from batchlake.operators.envelope import DELIVERY_COLUMNS, payload_columns, union_feeds
-from batchlake.operators.sizing import broadcast_if_small
 from batchlake.plans.ingest import stripped_feeds
 from batchlake.sources.workspace import durable
 
@@ -102,7 +101,7 @@ def merge_batches(feeds: dict[str, DataFrame], stored_ids: DataFrame, state_path
             "batch_id"))
     changes = (
         union_feeds(parts)
-        .join(broadcast_if_small(pending.select("batch_id", "batch_order")), "batch_id")
+        .join(pending.select("batch_id", "batch_order"), "batch_id")
         .groupBy(*KEY)
         .agg(F.max(F.struct("batch_order", "raw_payload_json", "batch_id")).alias("w"))
         .select(*KEY, F.col("w.raw_payload_json").alias("raw_payload_json"),

@@ -37,10 +37,10 @@ from batchlake.functions.text import (
 from batchlake.operators import audit
 from batchlake.operators.envelope import (
     stamp_lineage,
+    timestamp_literal,
     union_feeds,
     wrap_envelope,
 )
-from batchlake.operators.sizing import broadcast_if_small
 from batchlake.sources import landing
 from batchlake.sources.workspace import durable
 from batchlake.sources.store import (
@@ -53,6 +53,7 @@ from batchlake.sources.store import (
     batch_exists,
     read_envelopes,
     read_runs,
+    read_table,
     replace_table,
 )
 
@@ -63,6 +64,11 @@ FAILED = "Failed"
 Clock = Callable[[], dt.datetime]
 
 
+def as_utc(instant: dt.datetime) -> dt.datetime:
+    """The instant with its zone; one without a zone is taken as UTC."""
+    return instant if instant.tzinfo else instant.replace(tzinfo=dt.timezone.utc)
+
+
 def utc_now() -> dt.datetime:
     return dt.datetime.now(dt.timezone.utc)
 
@@ -73,7 +79,7 @@ class MissingRecordId(ValueError):
 
 def resolve_batch_id(batch_id: str | None) -> str:
     """Strip the id; a null or blank id becomes a fresh UUID; unsafe ids are rejected."""
-    clean = (batch_id or "").strip()
+    clean = (batch_id or "").strip(" \t\n\x0b\f\r")
     if not clean:
         return str(uuid.uuid4())
     return require_safe_batch_id(clean)
@@ -96,7 +102,7 @@ def stripped_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
 
 def enabled_rows(feeds: dict[str, DataFrame], manifest: DataFrame) -> dict[str, DataFrame]:
     """Feed rows whose (source, entity) is enabled in the manifest."""
-    enabled = broadcast_if_small(audit.enabled_feeds(manifest))
+    enabled = audit.enabled_feeds(manifest)
     return {
         e: f.join(enabled.where(F.col("entity_type") == e).select("source_system"),
                   "source_system", "left_semi").select(*f.columns)
@@ -131,7 +137,7 @@ def ingest_batch(
     envelopes; the run row is appended only if the batch has none yet.
     """
     spark = manifest.sparkSession
-    started = started_at or clock()
+    started = as_utc(started_at or clock())
     batch = resolve_batch_id(batch_id)
     env = resolve_environment(environment)
 
@@ -158,7 +164,7 @@ def ingest_batch(
             envelopes = stamp_lineage(
                 union_feeds([wrap_envelope(f, e) for e, f in rows.items()]), batch, started, env)
             append_batch_once(envelopes, store, batch)
-        finished = completed_at or clock()
+        finished = as_utc(completed_at or clock())
         status = schemas.SKIPPED if skipped else schemas.SUCCEEDED
         run = _run_row(spark, batch, env, started, finished, manifest_rows, counts["offered"],
                        status)
@@ -238,7 +244,7 @@ def ingest_pending_batches(
     accepted = plan.where(F.col("status") == schemas.SUCCEEDED).select(
         F.col("ingestion_batch_id").alias("batch_id"))
     rows = {
-        e: f.join(broadcast_if_small(accepted), "batch_id", "left_semi")
+        e: f.join(accepted, "batch_id", "left_semi")
         for e, f in enabled_rows(stripped_feeds(feeds), manifest).items()
     }
     landing.land_batches(rows, enabled, store.landing_root)
@@ -257,8 +263,8 @@ def ingest_pending_batches(
         .select(
             "ingestion_batch_id",
             F.lit(env).alias("source_environment"),
-            F.lit(started).cast("timestamp").alias("started_at_utc"),
-            F.lit(finished).cast("timestamp").alias("completed_at_utc"),
+            timestamp_literal(started).alias("started_at_utc"),
+            timestamp_literal(finished).alias("completed_at_utc"),
             F.lit(int(manifest_rows)).cast("int").alias("manifest_row_count"),
             F.col("offered_count").alias("raw_record_count"),
             "status",
@@ -293,8 +299,8 @@ def recover_unaudited_batches(store: Store, manifest_rows: int, started_at: dt.d
     rows = missing.select(
         F.col(BATCH_COLUMN).alias("ingestion_batch_id"),
         "source_environment",
-        F.lit(started_at).cast("timestamp").alias("started_at_utc"),
-        F.lit(completed_at).cast("timestamp").alias("completed_at_utc"),
+        timestamp_literal(started_at).alias("started_at_utc"),
+        timestamp_literal(completed_at).alias("completed_at_utc"),
         F.lit(int(manifest_rows)).cast("int").alias("manifest_row_count"),
         F.col("raw_record_count").cast("bigint"),
         F.lit(schemas.SKIPPED).alias("status"),
@@ -312,23 +318,33 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
 
     Returns (envelopes kept, quarantined lines). Lines of feeds not enabled in the
     manifest, and of batch ids the store already holds, are skipped rather than
-    quarantined. Envelopes carry their source file and line for lineage.
+    quarantined; good lines whose path has an unsafe batch id are quarantined. The
+    quarantine is written first and leaves out lines it already holds, so that a
+    stopped load can be repeated. Envelopes carry their source file and line for lineage.
     """
     spark = manifest.sparkSession
     env = resolve_environment(environment)
     stored = read_envelopes(spark, store).select(
         F.col(BATCH_COLUMN).alias("batch_id")).distinct()
     classified = landing.lines_in_scope(
-        landing.classify_lines(lines), broadcast_if_small(audit.enabled_feeds(manifest)), stored)
+        landing.classify_lines(lines), audit.enabled_feeds(manifest), stored)
     bad = landing.bad_lines(classified)
-    good = landing.good_line_payloads(classified).where(is_valid_batch_id(F.col("batch_id")))
+    good = landing.good_line_payloads(classified)
+    unsafe = good.where(~is_valid_batch_id(F.col("batch_id"))).select(
+        F.col("_source_file").alias("file_path"), F.col("_source_line").alias("line_number"),
+        F.lit("unsafe_batch_id").alias("reason"))
+    bad = durable(bad.unionByName(unsafe))
+    quarantine = store.root.rstrip("/") + "/bronze_quarantine"
+    held = read_table(spark, quarantine, bad.schema, store.fmt).select("file_path", "line_number")
+    durable(bad.join(held, ["file_path", "line_number"], "left_anti")).write.format(store.fmt).mode(
+        "append").save(quarantine)
+    good = good.where(is_valid_batch_id(F.col("batch_id")))
     envelopes = stamp_lineage(
         good.withColumn("schema_version", F.lit(schemas.SCHEMA_VERSION)),
         F.col("batch_id"), started_at, env,
     ).select(*schemas.ENVELOPE.fieldNames(), "_source_file", "_source_line")
     envelopes = durable(envelopes)
     append_batches(envelopes.select(*schemas.ENVELOPE.fieldNames()), store)
-    bad.write.format(store.fmt).mode("append").save(store.root.rstrip("/") + "/bronze_quarantine")
     return envelopes, bad
 
 
@@ -340,6 +356,8 @@ def land_raw_json(feeds: dict[str, DataFrame], manifest: DataFrame, landing_root
     of_batch = {e: f.where(in_batch(F.col("batch_id"), batch)) for e, f in feeds.items()}
     rows = enabled_rows(stripped_feeds(of_batch), manifest)
     landing.land_batches(rows, enabled_feed_list(manifest), landing_root)
+    if all(f.isEmpty() for f in rows.values()):
+        return spark.createDataFrame([], "raw_path string, payload_json string")
     back = landing.read_landed(spark, landing_root)
     return back.where(F.col("raw_path").endswith(f"/batch_id={batch}"))
 
@@ -373,7 +391,7 @@ def run_with_retries(job: Callable[[], DataFrame], retries: int = 2, delay_secon
             attempts.append(Attempt(number, "Succeeded", None, begun, clock()))
             return result, attempts
         except Exception as err:  # a failed attempt is recorded and retried
-            attempts.append(Attempt(number, "Failed", str(err)[:500], begun, clock()))
+            attempts.append(Attempt(number, "Failed", str(err), begun, clock()))
             if number <= retries:
                 sleep(delay_seconds)
     return None, attempts

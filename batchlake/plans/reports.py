@@ -27,7 +27,6 @@ from batchlake.functions.text import (
     template_column as template,
 )
 from batchlake.operators import audit, envelope, lineage, matching, profile, synth
-from batchlake.operators.sizing import broadcast_if_small
 from batchlake.sources import landing
 from batchlake.sources.tables import read_feeds, read_input
 
@@ -270,7 +269,7 @@ def offered_rows(feeds: dict[str, DataFrame], manifest: DataFrame, batch_id: str
     of_batch = {e: f.where(in_batch(F.col("batch_id"), batch_id)) for e, f in feeds.items()}
     rows = profile.feed_rows(of_batch, "source_system", "source_record_id")
     return rows.join(
-        broadcast_if_small(audit.enabled_feeds(manifest)), ["source_system", "entity_type"], "left_semi")
+        audit.enabled_feeds(manifest), ["source_system", "entity_type"], "left_semi")
 
 
 SUMMARIZE_RUN_SQL = f"""SELECT {LATEST_FEED_BATCH_SQL} AS ingestion_batch_id,
@@ -593,7 +592,7 @@ def batch_envelopes(feeds: dict[str, DataFrame], batch_id: str, started_at: dt.d
         parts.append(envelope.wrap_envelope(rows, entity))
     env = envelope.union_feeds(parts)
     if manifest is not None:
-        env = env.join(broadcast_if_small(audit.enabled_feeds(manifest)),
+        env = env.join(audit.enabled_feeds(manifest),
                        ["source_system", "entity_type"], "left_semi")
     stamped = envelope.stamp_lineage(env, batch_id, started_at, environment, True)
     return envelope.enforce_schema(stamped, schemas.ENVELOPE)
@@ -635,7 +634,7 @@ def template_column(spark: SparkSession, tables_dir: str) -> DataFrame:
     opps = _opps(spark, tables_dir)
     sources = read_input(spark, tables_dir, "portal_sources").select(
         "source_system", "source_base_url").dropDuplicates(["source_system"])
-    joined = opps.join(broadcast_if_small(sources), "source_system", "left")
+    joined = opps.join(sources, "source_system", "left")
     return joined.select("batch_id", "source_system", "opportunity_id",
                          template(F.col("source_base_url"), "/opportunities/",
                                   F.col("opportunity_id")).alias("built_url"))

@@ -99,21 +99,19 @@ def batch_exists(table: DataFrame, column: str, batch_id: str) -> bool:
 def replace_table(df: DataFrame, path: str, fmt: str = "parquet") -> None:
     """Replace a table's rows and schema with ``df``.
 
-    When ``df`` reads the table it replaces, its rows are first made durable with
-    ``checkpoint()`` in the session's checkpoint folder, because an overwrite
-    deletes the old files before the new rows are computed.
+    The rows are always made durable first, with ``checkpoint()`` in the session's
+    checkpoint folder: an overwrite deletes the old files before the new rows are
+    computed, and ``df`` may read the table it replaces under any spelling of its path.
     """
-    if _reads_path(df, path):
-        df = durable(df)
-    df.write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
+    durable(df).write.format(fmt).mode("overwrite").option("overwriteSchema", "true").save(path)
 
 
 def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
     """Publish one batch of envelopes unless the batch id is already in the table.
 
     Returns True if rows of the batch were written (a batch without rows writes
-    nothing and stays absent). The rows must all carry ``batch_id``;
-    they are checked against the envelope schema as they are written, and any
+    nothing and stays absent). A row with another batch id fails the write. Rows
+    are checked against the envelope schema as they are written, and any
     violation fails the job before the partition is published.
     """
     require_safe_batch_id(batch_id)
@@ -121,7 +119,9 @@ def append_batch_once(envelope: DataFrame, store: Store, batch_id: str) -> bool:
     if batch_exists(read_envelopes(spark, store), BATCH_COLUMN, batch_id):
         return False
     checked = enforce_schema(envelope, schemas.ENVELOPE)
-    checked = checked.where(F.col(BATCH_COLUMN) == F.lit(batch_id))
+    foreign = F.raise_error(F.concat(F.lit(f"row of another batch than {batch_id}: "), F.col(BATCH_COLUMN)))
+    checked = checked.where(F.when(F.col(BATCH_COLUMN) == F.lit(batch_id), F.rand() >= 0)
+                            .otherwise(foreign.cast("boolean")))
     (
         checked.write.mode("overwrite")
         .option("partitionOverwriteMode", "dynamic")
@@ -165,12 +165,3 @@ def append_runs(runs: DataFrame, store: Store) -> None:
 
 def rows_for_batch(spark: SparkSession, store: Store, batch_id: str) -> int:
     return read_envelopes(spark, store).where(F.col(BATCH_COLUMN) == F.lit(batch_id)).count()
-
-
-def _reads_path(df: DataFrame, path: str) -> bool:
-    target = path.rstrip("/").replace("file://", "").replace("file:", "")
-    for f in df.inputFiles():
-        plain = f.replace("file://", "").replace("file:", "")
-        if plain.startswith(target + "/") or plain == target:
-            return True
-    return False

@@ -25,7 +25,6 @@ from batchlake.functions.text import is_valid_batch_id, strip_text
 from batchlake.functions.time import utc_hour
 from batchlake.operators import audit
 from batchlake.operators.envelope import union_feeds, wrap_envelope
-from batchlake.operators.sizing import broadcast_if_small
 from batchlake.sources import landing
 
 EPOCH = "_epoch"
@@ -110,9 +109,8 @@ def envelope_streams(feeds: dict[str, DataFrame], manifest: DataFrame, stored_id
     Rows with an invalid batch id or a null record id are quarantined with a
     reason; rows of disabled feeds or already-stored batches are skipped.
     """
-    enabled = broadcast_if_small(audit.enabled_feeds(manifest))
-    stored = broadcast_if_small(stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id"))
-                                .distinct())
+    enabled = audit.enabled_feeds(manifest)
+    stored = stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id")).distinct()
     good, bad = [], []
     for entity, feed in feeds.items():
         rows = feed.withColumn("batch_id", strip_text(F.col("batch_id")))
@@ -141,10 +139,9 @@ def envelope_streams(feeds: dict[str, DataFrame], manifest: DataFrame, stored_id
 def landed_envelope_streams(lines: DataFrame, manifest: DataFrame, stored_ids: DataFrame,
                             environment: str) -> tuple[DataFrame, DataFrame]:
     """(envelopes with source file and line, quarantined lines) from a landed-line stream."""
-    stored = broadcast_if_small(stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id"))
-                                .distinct())
+    stored = stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id")).distinct()
     classified = landing.lines_in_scope(
-        landing.classify_lines(lines), broadcast_if_small(audit.enabled_feeds(manifest)), stored)
+        landing.classify_lines(lines), audit.enabled_feeds(manifest), stored)
     bad = landing.bad_lines(classified)
     good = landing.good_line_payloads(classified).where(is_valid_batch_id(F.col("batch_id")))
     stamped = good.withColumns({
