@@ -10,8 +10,9 @@ from collections.abc import Iterator
 from dataclasses import dataclass
 
 import numpy as np
+import pandas as pd
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlake.llm.words import WordHasher
@@ -173,6 +174,21 @@ def train_quality(docs: DataFrame, labels: DataFrame, max_rows: int = 20_000) ->
     return fit_trees(features[order], rows.quality.to_numpy(float)[order], list(FEATURES.values()))
 
 
+def _fails_base_rules(counts: np.ndarray) -> np.ndarray:
+    return (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
+
+
+def is_good(text: Column, model: Trees, least: float = 0.5) -> Column:
+    """The verdict of ``judge_quality`` as a condition, so that only it comes back from Python."""
+    def judge(batches: Iterator[pd.Series]) -> Iterator[pd.Series]:
+        hasher = WordHasher()
+        for texts in batches:
+            counts, features = statistics(texts.tolist(), hasher)
+            yield pd.Series(~_fails_base_rules(counts) & (model.score(features) >= least))
+
+    return F.pandas_udf(judge, "boolean")(text.cast("binary"))
+
+
 def judge_quality(docs: DataFrame, model: Trees, least: float = 0.5,
                   columns: list[str] | None = None) -> DataFrame:
     """Every row of ``docs`` with its counts, the score and the verdict added.
@@ -197,7 +213,7 @@ def judge_quality(docs: DataFrame, model: Trees, least: float = 0.5,
                 part = batch.slice(start, 500)
                 counts, features = statistics(part.columns[-1].to_pylist(), hasher)
                 score = model.score(features)
-                failed = (counts[:, 0] < 10) | (100 * counts[:, 4] > 20 * counts[:, 0])
+                failed = _fails_base_rules(counts)
                 yield pa.RecordBatch.from_arrays(
                     [*part.columns[:-1], *map(pa.array, counts.T.copy()), pa.array(failed),
                      pa.array(score), pa.array(~failed & (score >= least))], [*names, *added])

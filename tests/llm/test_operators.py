@@ -243,6 +243,8 @@ def test_quality_counts_and_verdicts(spark):
     model = quality.train_quality(docs, labels)
     rows = {r.doc_id: r for r in quality.judge_quality(docs, model).collect()}
     assert [rows[k].kept for k in range(120)] == [True] * 60 + [False] * 60
+    kept = docs.filter(quality.is_good(docs.text, model)).select("doc_id").collect()
+    assert sorted(r.doc_id for r in kept) == list(range(60))
     assert not any(rows[k].kept for k in (120, 121, 122, 123)) and rows[120].n_words == 0
     last = rows[123]
     assert (last.n_words, last.word_chars, last.n_dup_lines, last.n_repeat_words) == (14, 14, 1, 10)
