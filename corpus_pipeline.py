@@ -14,8 +14,7 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
     """Documents that pass the quality rules, learned from the labels table."""
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality.train_quality(docs, labels)
-    judged = quality.judge_quality(docs, model)
-    return judged.filter("kept").select(docs.columns)
+    return docs.filter(quality.is_good(docs.text, model))
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
