@@ -20,7 +20,7 @@ from pyspark.sql import functions as F
 
 from batchlake.llm.running import running_total
 from batchlake.llm.storage import stored
-from batchlake.llm.tokens import TextEncoder
+from batchlake.llm.tokens import text_encoder
 from batchlake.llm.words import slices
 
 PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
@@ -41,7 +41,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, tokens: int, end_id: int = 0)
     A document is its text's ids and then ``end_id``; null text counts as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         for part in slices(batches, 500):
             rows = []

@@ -23,7 +23,7 @@ from pyspark.sql import DataFrame, SparkSession, Window
 from pyspark.sql import functions as F
 
 from batchlake.llm.storage import stored
-from batchlake.llm.tokens import TextEncoder
+from batchlake.llm.tokens import text_encoder
 from batchlake.llm.words import slices
 
 MAGIC = b"TOKSEG01"
@@ -112,7 +112,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
     allows. An empty table gives files without segments.
     """
     def encode(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        encoder = TextEncoder(vocabulary)
+        encoder = text_encoder(vocabulary)
         width = 2 if encoder.tokenizer.get_vocab_size() <= 1 << 16 else 4
         end = np.array([end_id], "<u4").tobytes()
         names, ids, total = [], [], 0

@@ -4,13 +4,23 @@ from __future__ import annotations
 
 import re
 from array import array
+from functools import cache
 
 from tokenizers import Tokenizer
 
 # White space next to white space, or marks next to marks, may form one token; and a blank
 # joins the mark after it. Texts without such places can be cut before . and , and at line feeds.
-_TOGETHER = re.compile(r"\s[\s.,]|[^\w\s][^\w\s]")
+_TOGETHER = re.compile(r"\s[\s.,]|(?:[^\w\s]|_){2}")
 _UNSPACED = "\0"
+# Places where any text can be cut: before white space, between a word and . or , and after
+# a single line feed.
+_CUTS = re.compile(r"(?<=\S)(?=[ \t\r\n])|(?<=[^\W_])(?=[.,])|(?<=\S\n)(?=\S)")
+
+
+@cache
+def text_encoder(vocabulary: str) -> TextEncoder:
+    """The encoder of this Python process, which keeps its words from one task to the next."""
+    return TextEncoder(vocabulary)
 
 
 class TextEncoder(dict):
@@ -38,8 +48,10 @@ class TextEncoder(dict):
         for k, text in enumerate(texts):
             if not text:
                 continue
-            if text[0] in ".," or _UNSPACED in text or _TOGETHER.search(text):
+            if _UNSPACED in text:
                 whole[k] = text
+            elif text[0] in ".," or _TOGETHER.search(text):
+                cut[k] = [part[1:] if part[0] == " " else _UNSPACED + part for part in _CUTS.split(text)]
             else:
                 cut[k] = (_UNSPACED + text.replace("\n", " \0\n \0").replace(".", " \0.")
                           .replace(",", " \0,")).split(" ")
