@@ -8,7 +8,7 @@ from __future__ import annotations
 
 from collections.abc import Iterable
 
-from pyspark.sql import Column
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 from pyspark.sql.types import StructType
 
@@ -49,6 +49,15 @@ def parse_payload(text: Column, payload: StructType) -> Column:
     return F.when(single, parsed)
 
 
+def accept_repeated_keys(df: DataFrame) -> DataFrame:
+    """``df``, with its session set to read JSON objects that repeat a key; the last value counts.
+
+    Without the setting, ``try_parse_json`` gives null for such an object.
+    """
+    df.sparkSession.conf.set("spark.sql.variant.allowDuplicateKeys", "true")
+    return df
+
+
 def sorted_top_level_keys(text: Column) -> Column:
     """The top-level keys of a JSON object, sorted in code point order and joined by ','."""
     return F.array_join(F.array_sort(F.json_object_keys(text)), ",")

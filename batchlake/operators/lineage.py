@@ -2,9 +2,8 @@
 
 Latest-version and first/last lookups use ``max``/``min`` over structs, which
 aggregate partially on each partition before the shuffle, instead of window
-sorts over whole record groups. Payloads are compared by parsed JSON value
-through ``parse_json`` (variant objects keep keys sorted), so key order and
-spacing of the stored text do not matter.
+sorts over whole record groups. Payloads are compared by parsed JSON value, and
+only digests of them are shuffled.
 """
 
 from __future__ import annotations
@@ -13,17 +12,33 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlake import schemas
-from batchlake.functions.json import parse_payload, sorted_top_level_keys
+from batchlake.functions.json import accept_repeated_keys, parse_payload, sorted_top_level_keys
 from batchlake.functions.text import strip_text
 
 RECORD_KEY = ("entity_type", "source_system", "source_record_id")
 
 
-def canonical_payload(text: Column) -> Column:
-    """JSON text normalised to compare by parsed value (keys sorted, compact)."""
-    parsed = F.try_parse_json(text)
-    return F.when(parsed.isNull(), F.concat(F.lit("\u0000invalid:"), text)) \
-        .otherwise(F.to_json(parsed))
+# A canonical JSON text in pieces: strings, numbers, and what stands between them.
+_PIECES = r'"(?:[^"\\]++|\\.)*+"|-?[0-9][0-9.eE+-]*|[^"0-9-]++'
+
+
+def _number(text: Column) -> Column:
+    """One spelling per value: whole numbers exactly, others as the nearest double."""
+    value = text.try_cast("double")
+    exact = F.when(F.abs(value) >= 2.0**53, text.try_cast("decimal(38,0)").cast("string"))
+    return F.coalesce(exact, (value + F.lit(0.0)).cast("string"))
+
+
+def payload_digest(text: Column) -> Column:
+    """SHA-256 of JSON text that is equal for equal parsed values.
+
+    Key order, spacing and the spelling of numbers (``12345678.9`` or ``1.23456789E7``)
+    make no difference, at any depth. Text that is not JSON is compared as it is.
+    """
+    parsed = F.to_json(F.try_parse_json(text))
+    pieces = F.transform(F.regexp_extract_all(parsed, F.lit(_PIECES), F.lit(0)), lambda piece: F.when(
+        piece.rlike("^[0-9-]"), _number(piece)).otherwise(piece))
+    return F.sha2(F.coalesce(F.array_join(pieces, ""), F.concat(F.lit("\u0000invalid:"), text)), 256)
 
 
 def current_records(raw: DataFrame) -> DataFrame:
@@ -41,13 +56,14 @@ def current_records(raw: DataFrame) -> DataFrame:
 def record_history(raw: DataFrame) -> DataFrame:
     """Per record: first and last batch and time, number of loads and of payload versions."""
     order = F.struct("_ingested_at_utc", "_ingestion_batch_id")
-    rows = raw.select(*RECORD_KEY, "_ingested_at_utc", "_ingestion_batch_id",
-                                     "raw_payload_json")
+    rows = accept_repeated_keys(raw).select(
+        *RECORD_KEY, "_ingested_at_utc", "_ingestion_batch_id",
+        payload_digest(F.col("raw_payload_json")).alias("payload"))
     return rows.groupBy(*RECORD_KEY).agg(
         F.min(order).alias("first"),
         F.max(order).alias("last"),
         F.count_distinct("_ingestion_batch_id").alias("loads"),
-        F.count_distinct(canonical_payload(F.col("raw_payload_json"))).alias("versions"),
+        F.count_distinct("payload").alias("versions"),
     ).select(
         *RECORD_KEY,
         F.col("first._ingestion_batch_id").alias("first_batch_id"),
@@ -61,11 +77,11 @@ def record_history(raw: DataFrame) -> DataFrame:
 def batch_diff(raw: DataFrame, old_batch: str, new_batch: str) -> DataFrame:
     """Records added, removed or changed (as sets of parsed payloads) between two batches."""
     rows = (
-        raw.where(F.col("_ingestion_batch_id").isin(old_batch, new_batch))
+        accept_repeated_keys(raw).where(F.col("_ingestion_batch_id").isin(old_batch, new_batch))
         .select(*RECORD_KEY,
                 (F.col("_ingestion_batch_id") == F.lit(old_batch)).alias("in_old"),
                 (F.col("_ingestion_batch_id") == F.lit(new_batch)).alias("in_new"),
-                canonical_payload(F.col("raw_payload_json")).alias("payload"))
+                payload_digest(F.col("raw_payload_json")).alias("payload"))
     )
     per_payload = rows.groupBy(*RECORD_KEY, "payload").agg(
         F.max("in_old").alias("in_old"), F.max("in_new").alias("in_new"))
@@ -82,37 +98,24 @@ def batch_diff(raw: DataFrame, old_batch: str, new_batch: str) -> DataFrame:
 def double_loaded_batches(raw: DataFrame) -> DataFrame:
     """Batches whose set of (record key, payload text) equals an earlier batch's set.
 
-    Each batch gets an order-free fingerprint of its distinct tuples (their count
-    and two independent hash sums). Batches sharing a fingerprint are candidates;
-    each is then checked tuple by tuple against only the earliest batch of its
-    fingerprint, so the work stays linear in the number of batches.
+    Each row becomes a SHA-256 digest before anything is shuffled. A batch's set is told
+    by the number of its distinct digests and the sums of four parts of them, 240 bits
+    in all, which don't depend on order.
     """
-    tuple_cols = [*RECORD_KEY, "raw_payload_json"]
-    # One pass over the table: rows and first load time per distinct tuple, then
-    # per batch its tuple count, row count, first load time and hash sums.
-    per_tuple = raw.groupBy("_ingestion_batch_id", *tuple_cols).agg(
-        F.count(F.lit(1)).alias("c"), F.min("_ingested_at_utc").alias("t"))
-    tuples = per_tuple.select("_ingestion_batch_id", *tuple_cols)
-    h1 = F.xxhash64(*tuple_cols).cast("decimal(20,0)")
-    h2 = F.hash(*tuple_cols).cast("decimal(20,0)") * F.lit(4294967311) + \
-        F.crc32(F.concat_ws("\u0001", *tuple_cols)).cast("decimal(20,0)")
-    info = per_tuple.groupBy("_ingestion_batch_id").agg(
-        F.count(F.lit(1)).alias("n"), F.sum("c").alias("rows"), F.min("t").alias("t"),
-        F.sum(h1).alias("s1"), F.sum(h2).alias("s2"))
-    w = Window.partitionBy("n", "s1", "s2").orderBy("t", "_ingestion_batch_id")
-    ranked = info.withColumn("first_batch", F.first("_ingestion_batch_id").over(w)) \
-        .where(F.col("_ingestion_batch_id") != F.col("first_batch"))
-    # Verify each candidate against the earliest batch of its fingerprint.
-    cand = ranked.select("_ingestion_batch_id", "first_batch", "n", "rows")
-    mine = tuples.join(cand.select("_ingestion_batch_id", "first_batch"), "_ingestion_batch_id")
-    theirs = tuples.withColumnRenamed("_ingestion_batch_id", "first_batch")
-    matched = mine.join(theirs, ["first_batch", *tuple_cols]).groupBy("_ingestion_batch_id") \
-        .agg(F.count(F.lit(1)).alias("matched"))
+    digest = F.sha2(F.to_json(F.struct(*RECORD_KEY, "raw_payload_json")), 256)
+    distinct = raw.select("_ingestion_batch_id", "_ingested_at_utc", digest.alias("digest")).groupBy(
+        "_ingestion_batch_id", "digest").agg(
+        F.count(F.lit(1)).alias("copies"), F.min("_ingested_at_utc").alias("loaded_at"))
+    parts = {f"part{k}": F.sum(F.conv(F.substring("digest", 15 * k + 1, 15), 16, 10)
+                               .cast("decimal(20,0)")) for k in range(4)}
+    batches = distinct.groupBy("_ingestion_batch_id").agg(
+        F.count(F.lit(1)).alias("n"), F.sum("copies").alias("rows"),
+        F.min("loaded_at").alias("loaded_at"), *[total.alias(name) for name, total in parts.items()])
+    same_set = Window.partitionBy("n", *parts).orderBy("loaded_at", "_ingestion_batch_id")
     return (
-        cand.join(matched, "_ingestion_batch_id")
-        .where(F.col("matched") == F.col("n"))
-        .select(F.col("_ingestion_batch_id").alias("batch_id"),
-                F.col("first_batch").alias("copy_of"), "rows")
+        batches.withColumn("copy_of", F.first("_ingestion_batch_id").over(same_set))
+        .where(F.col("_ingestion_batch_id") != F.col("copy_of"))
+        .select(F.col("_ingestion_batch_id").alias("batch_id"), "copy_of", "rows")
     )
 
 
@@ -132,7 +135,7 @@ def payload_key_drift(raw: DataFrame) -> DataFrame:
 def parse_payloads(raw: DataFrame, entity: str) -> DataFrame:
     """Envelopes of one entity read back into typed payload rows (schema on read)."""
     payload = schemas.PAYLOADS[entity]
-    rows = (raw.where(F.col("entity_type") == F.lit(entity))
+    rows = (accept_repeated_keys(raw).where(F.col("entity_type") == F.lit(entity))
             .select("_ingestion_batch_id", "schema_version", "raw_payload_json"))
     return (
         rows

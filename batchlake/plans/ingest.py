@@ -18,9 +18,11 @@ on the driver.
 from __future__ import annotations
 
 import datetime as dt
+import threading
 import time
 import uuid
-from collections.abc import Callable
+from collections.abc import Callable, Iterator
+from contextlib import contextmanager
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -31,6 +33,7 @@ from batchlake import schemas
 from batchlake.functions.text import (
     in_batch,
     is_valid_batch_id,
+    raw_path_pattern,
     require_safe_batch_id,
     strip_text,
 )
@@ -42,7 +45,7 @@ from batchlake.operators.envelope import (
     wrap_envelope,
 )
 from batchlake.sources import landing
-from batchlake.sources.workspace import durable
+from batchlake.sources.workspace import durable, fresh_folder
 from batchlake.sources.store import (
     BATCH_COLUMN,
     Store,
@@ -90,9 +93,20 @@ def resolve_environment(environment: str | None) -> str:
     return DEFAULT_ENVIRONMENT if environment is None else environment
 
 
-def enabled_feed_list(manifest: DataFrame) -> list[tuple[str, str]]:
-    """The enabled (source, entity) pairs of a manifest, a configuration-sized list."""
-    return sorted((r[0], r[1]) for r in audit.enabled_feeds(manifest).collect())
+def enabled_feed_list(manifest: DataFrame) -> list[tuple[str, str, str]]:
+    """The enabled (source, entity, landing path pattern) of a manifest, a configuration-sized list."""
+    usual = raw_path_pattern(F.col("source_system"), F.col("entity_type"))
+    patterns = manifest.where(F.col("enabled_flag") == 1).groupBy("source_system", "entity_type").agg(
+        F.max("raw_path_pattern").alias("pattern"))
+    return sorted(tuple(row) for row in patterns.select(
+        "source_system", "entity_type", F.coalesce("pattern", usual)).collect())
+
+
+def staged(rows: DataFrame, purpose: str) -> DataFrame:
+    """``rows`` written once, ordered by source, so that each source is read on its own."""
+    path = fresh_folder(rows.sparkSession, purpose) + "/rows"
+    rows.hint("rebalance", "source_system").sortWithinPartitions("source_system").write.parquet(path)
+    return rows.sparkSession.read.schema(rows.schema).parquet(path)
 
 
 def stripped_feeds(feeds: dict[str, DataFrame]) -> dict[str, DataFrame]:
@@ -244,7 +258,7 @@ def ingest_pending_batches(
     accepted = plan.where(F.col("status") == schemas.SUCCEEDED).select(
         F.col("ingestion_batch_id").alias("batch_id"))
     rows = {
-        e: f.join(accepted, "batch_id", "left_semi")
+        e: staged(f.join(accepted, "batch_id", "left_semi"), f"accepted-{e}")
         for e, f in enabled_rows(stripped_feeds(feeds), manifest).items()
     }
     landing.land_batches(rows, enabled, store.landing_root)
@@ -318,7 +332,8 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
 
     Returns (envelopes kept, quarantined lines). Lines of feeds not enabled in the
     manifest, and of batch ids the store already holds, are skipped rather than
-    quarantined; good lines whose path has an unsafe batch id are quarantined. The
+    quarantined; good lines whose path has an unsafe batch id, or an entity without a
+    declared schema, are quarantined. The
     quarantine is written first and leaves out lines it already holds, so that a
     stopped load can be repeated. Envelopes carry their source file and line for lineage.
     """
@@ -333,7 +348,10 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
     unsafe = good.where(~is_valid_batch_id(F.col("batch_id"))).select(
         F.col("_source_file").alias("file_path"), F.col("_source_line").alias("line_number"),
         F.lit("unsafe_batch_id").alias("reason"))
-    bad = durable(bad.unionByName(unsafe))
+    unknown = landing.rows_where(classified, F.col("reason").isNull()).where(
+        ~F.col("_entity").isin(*schemas.ENTITY_TYPES)).select(
+        "file_path", "line_number", F.lit("unknown_entity").alias("reason"))
+    bad = durable(bad.unionByName(unsafe).unionByName(unknown))
     quarantine = store.root.rstrip("/") + "/bronze_quarantine"
     held = read_table(spark, quarantine, bad.schema, store.fmt).select("file_path", "line_number")
     durable(bad.join(held, ["file_path", "line_number"], "left_anti")).write.format(store.fmt).mode(
@@ -355,11 +373,12 @@ def land_raw_json(feeds: dict[str, DataFrame], manifest: DataFrame, landing_root
     spark = manifest.sparkSession
     of_batch = {e: f.where(in_batch(F.col("batch_id"), batch)) for e, f in feeds.items()}
     rows = enabled_rows(stripped_feeds(of_batch), manifest)
-    landing.land_batches(rows, enabled_feed_list(manifest), landing_root)
-    if all(f.isEmpty() for f in rows.values()):
-        return spark.createDataFrame([], "raw_path string, payload_json string")
-    back = landing.read_landed(spark, landing_root)
-    return back.where(F.col("raw_path").endswith(f"/batch_id={batch}"))
+    enabled = enabled_feed_list(manifest)
+    landing.land_batches(rows, enabled, landing_root)
+    landed = {(source, e) for e, f in rows.items()
+              for (source,) in f.select("source_system").distinct().collect()}
+    return landing.read_landed(spark, landing_root, [
+        landing.batch_folder(pattern, batch) for source, e, pattern in enabled if (source, e) in landed])
 
 
 @dataclass
@@ -371,12 +390,36 @@ class Attempt:
     finished_at: dt.datetime
 
 
+@contextmanager
+def cancelled_after(seconds: float) -> Iterator[None]:
+    """Cancel the Spark jobs that this block still runs, or starts, after ``seconds``."""
+    context = SparkSession.getActiveSession().sparkContext
+    tag, done = f"limited-{uuid.uuid4().hex}", threading.Event()
+
+    def watch() -> None:
+        ended = done.wait(seconds)
+        while not ended:
+            context.cancelJobsWithTag(tag)
+            ended = done.wait(1)
+
+    context.addJobTag(tag)
+    watcher = threading.Thread(target=watch, daemon=True)
+    watcher.start()
+    try:
+        yield
+    finally:
+        done.set()
+        watcher.join()
+        context.removeJobTag(tag)
+
+
 def run_with_retries(job: Callable[[], DataFrame], retries: int = 2, delay_seconds: float = 60.0,
                      timeout_seconds: float = 12 * 3600, sleep: Callable[[float], None] = time.sleep,
                      clock: Clock = utc_now) -> tuple[DataFrame | None, list[Attempt]]:
     """Run ``job``; on failure retry up to ``retries`` times, ``delay_seconds`` apart.
 
-    No attempt starts after ``timeout_seconds`` from the first. The job must be
+    All attempts together take at most ``timeout_seconds``: then the Spark jobs of a running
+    attempt are cancelled, which fails it, and no other starts. The job must be
     replay-safe (as the batch loads are), because a retry repeats it from the start.
     Returns the last successful result (or None) and the attempts made.
     """
@@ -384,10 +427,12 @@ def run_with_retries(job: Callable[[], DataFrame], retries: int = 2, delay_secon
     attempts: list[Attempt] = []
     for number in range(1, retries + 2):
         begun = clock()
-        if (begun - first).total_seconds() > timeout_seconds:
+        left = timeout_seconds - (begun - first).total_seconds()
+        if left <= 0:
             break
         try:
-            result = job()
+            with cancelled_after(left):
+                result = job()
             attempts.append(Attempt(number, "Succeeded", None, begun, clock()))
             return result, attempts
         except Exception as err:  # a failed attempt is recorded and retried

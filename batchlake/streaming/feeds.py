@@ -3,14 +3,15 @@
 Sources are file streams of the feed, envelope or landed-line tables. Progress
 is kept in a checkpoint folder, so a stopped query restarts where it left off:
 
-* envelope outputs go to file sinks (exactly once through the sink's commit log),
-  partitioned by batch id like the batch-loaded envelope table;
+* envelopes are appended to the store's envelope table, so that batch loads see them. A
+  micro-batch that is repeated after a stop replaces what it wrote before;
+* quarantined rows go to file sinks (exactly once through the sink's commit log);
 * running counts use update mode, and each micro-batch's changed groups are
   written under their epoch number; a replayed epoch overwrites its own folder,
   and the current value of a group is the one from its latest epoch.
 
 Filters against the manifest and against the batch ids stored before the stream
-started are stream-static joins with the small side broadcast after a size check.
+started are stream-static joins.
 """
 
 from __future__ import annotations
@@ -19,13 +20,16 @@ from pyspark.errors import AnalysisException
 from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 from pyspark.sql.streaming import StreamingQuery
+from pyspark.sql.types import StringType, StructField, StructType
 
 from batchlake import schemas
 from batchlake.functions.text import is_valid_batch_id, strip_text
 from batchlake.functions.time import utc_hour
 from batchlake.operators import audit
-from batchlake.operators.envelope import union_feeds, wrap_envelope
+from batchlake.operators.envelope import enforce_schema, union_feeds, wrap_envelope
 from batchlake.sources import landing
+from batchlake.sources.store import BATCH_COLUMN, Store, read_envelopes, read_table
+from batchlake.sources.workspace import durable
 
 EPOCH = "_epoch"
 
@@ -77,7 +81,9 @@ def latest_values(spark: SparkSession, path: str, keys: list[str], schema) -> Da
     """Current value of every group written by ``write_updates``: its latest epoch's row."""
     try:
         df = spark.read.parquet(path)
-    except AnalysisException:
+    except AnalysisException as err:
+        if err.getCondition() != "PATH_NOT_FOUND":
+            raise
         return spark.createDataFrame([], schema)
     values = [c for c in df.columns if c not in keys and c != EPOCH]
     latest = df.groupBy(*keys).agg(F.max(F.struct(EPOCH, *values)).alias("v"))
@@ -154,6 +160,55 @@ def landed_envelope_streams(lines: DataFrame, manifest: DataFrame, stored_ids: D
     return stamped, bad
 
 
+def batches_at_start(spark: SparkSession, store: Store, checkpoint: str) -> DataFrame:
+    """Batch ids that the store held when the stream with this checkpoint first started.
+
+    They are saved with the stream's progress, since the stream itself adds batches.
+    """
+    path = checkpoint.rstrip("/") + "/batches_at_start"
+    schema = StructType([StructField(BATCH_COLUMN, StringType())])
+    if read_table(spark, path, schema).isEmpty():
+        # One row without an id tells an empty store from a list not yet saved; one file is
+        # published at once.
+        nothing = spark.createDataFrame([(None,)], schema)
+        held = read_envelopes(spark, store).select(BATCH_COLUMN).distinct()
+        held.unionByName(nothing).coalesce(1).write.mode("append").parquet(path)
+    return read_table(spark, path, schema).where(F.col(BATCH_COLUMN).isNotNull())
+
+
+def publish_micro_batch(rows: DataFrame, store: Store, may_repeat: bool) -> None:
+    """Append one micro-batch's envelopes to the store.
+
+    All rows carry the micro-batch's own time, which stays the same when it is repeated. If
+    it may be a repetition, rows with that time are taken out of the touched batches first.
+    """
+    rows = durable(enforce_schema(rows, schemas.ENVELOPE))
+    writer = rows.write.mode("append")
+    if may_repeat:
+        times = rows.select(BATCH_COLUMN, "_ingested_at_utc").distinct()
+        held = read_envelopes(rows.sparkSession, store).join(
+            times.select(BATCH_COLUMN, F.col("_ingested_at_utc").alias("_time")), BATCH_COLUMN)
+        if not held.where("_ingested_at_utc = _time").isEmpty():
+            others = held.where("_ingested_at_utc <> _time").select(rows.columns)
+            writer = durable(others.unionByName(rows)).write.mode("overwrite").option(
+                "partitionOverwriteMode", "dynamic")
+    writer.partitionBy(BATCH_COLUMN).format(store.fmt).save(store.envelopes)
+
+
+def write_envelopes(envelopes: DataFrame, store: Store, checkpoint: str,
+                    available_now: bool = True) -> StreamingQuery:
+    """Append a stream of envelopes to the store's envelope table, each row exactly once."""
+    started = []
+
+    def sink(rows: DataFrame, epoch_id: int) -> None:
+        publish_micro_batch(rows, store, may_repeat=not started)  # only a run's first can be
+        started.append(epoch_id)
+
+    writer = envelopes.writeStream.foreachBatch(sink).option("checkpointLocation", checkpoint)
+    writer = writer.trigger(availableNow=True) if available_now else writer
+    return writer.start()
+
+
 def write_files(stream: DataFrame, path: str, checkpoint: str, partition_by: list[str] = (),
                 available_now: bool = True) -> StreamingQuery:
     """Append a stream to Parquet files, exactly once through the sink's commit log."""

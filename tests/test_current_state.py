@@ -63,7 +63,7 @@ def test_merge_matches_sequential_application(spark, workdir):
     current_state.bootstrap_state(raw, state_path)
     stored = raw.select(F.col("_ingestion_batch_id").alias("batch_id")).distinct()
     applied = current_state.merge_batches({"buyers": feed}, stored, state_path, log_path, T0)
-    assert [r.batch_id for r in applied.orderBy("batch_order").collect()] == ["b2", "b1", "b0"]
+    assert [r.batch_id for r in applied.orderBy("first_received_at").collect()] == ["b2", "b1", "b0"]
     got = {(r.entity_type, r.source_system, r.source_record_id):
            (json.loads(r.raw_payload_json), r._ingestion_batch_id)
            for r in current_state.read_state(spark, state_path).collect()}
@@ -71,6 +71,18 @@ def test_merge_matches_sequential_application(spark, workdir):
                         ("buyers", "s", "r9"): ('{"buyer_name": "kept"}', "old")}, feed_rows())
     assert got == want
     assert got[("buyers", "s", "r2")][0]["buyer_name"] == "zeta"
+    files = set(os.listdir(state_path))
     again = current_state.merge_batches({"buyers": feed}, stored, state_path, log_path, T0)
     assert again.count() == 0
     assert current_state.read_state(spark, state_path).count() == len(want)
+    assert files <= set(os.listdir(state_path))
+    # A later merge wins, even with a batch that arrived before the ones applied so far.
+    late = spark.createDataFrame([("b9", "r3", "r3", "corrected", "T", "X", "EX", "R", None, "s", True, T0)],
+                                 schemas.BUYER_FEED)
+    current_state.merge_batches({"buyers": late}, stored, state_path, log_path, T0 + dt.timedelta(days=1))
+    assert files <= set(os.listdir(state_path))
+    compacted = os.path.join(workdir, "compacted")
+    current_state.compact_state(spark, state_path, compacted)
+    state = current_state.read_state(spark, compacted)
+    assert state.count() == len(want) == spark.read.parquet(compacted).count()
+    assert state.where("source_record_id = 'r3'").first()._ingestion_batch_id == "b9"

@@ -6,12 +6,14 @@ import datetime as dt
 import json
 import os
 
+import pytest
 from pyspark.sql import functions as F
 
 from batchlake import schemas
 from batchlake.operators import audit
 from batchlake.plans import ingest
 from batchlake.sources import landing
+from batchlake.sources.store import Store, append_batches, read_envelopes
 from batchlake.streaming import feeds as sf
 
 B = "Files/raw/s/buyers/batch_id=b1/part-0.json"
@@ -75,6 +77,27 @@ def test_land_and_read_back(spark, workdir):
     assert not os.path.exists(os.path.join(workdir, "Files/raw/s/buyers/batch_id=b2"))
 
 
+@pytest.mark.parametrize("pattern", ["in/s/day={batch_id}", "in/{batch_id}/s"])
+def test_landing_follows_the_manifest(spark, workdir, pattern):
+    feed = spark.createDataFrame([
+        (b, f"r{i}", "s-buyer-001", "n", None, "X", "EX", None, None, "s", True, T0)
+        for i, b in enumerate(["b1", "b1", "b2"])], schemas.BUYER_FEED)
+    manifest = spark.createDataFrame([("s", "S", "p", "buyers", 1, "1.0", 2, pattern, T0)],
+                                     schemas.MANIFEST)
+    back = ingest.land_raw_json({"buyers": feed}, manifest, workdir, "b1").collect()
+    assert [r.raw_path for r in back] == [pattern.replace("{batch_id}", "b1")] * 2
+    landing.land_batches({"buyers": feed}, ingest.enabled_feed_list(manifest), workdir)
+    assert spark.read.text(os.path.join(workdir, pattern.replace("{batch_id}", "b2"))).count() == 1
+
+
+def test_repeated_key_counts_as_an_object(spark):
+    path = "Files/raw/s/buyers/batch_id=b1/part-0.json"
+    df = spark.createDataFrame([(path, 1, '{"source_record_id": "a", "source_record_id": "b"}', T0)],
+                               schemas.LANDED_LINES)
+    good = landing.good_line_payloads(landing.classify_lines(df)).collect()
+    assert [r.source_record_id for r in good] == ["b"]
+
+
 def test_stream_counts_survive_restart(spark, workdir):
     rows = [("buyers", "s", f"r{i}", "1.0", "{}", f"b{i % 3}", T0 + dt.timedelta(hours=i), "e", True)
             for i in range(30)]
@@ -94,7 +117,10 @@ def test_stream_feed_ingest_exactly_once(spark, workdir):
     manifest = spark.createDataFrame(
         [("s", "S", "p", "buyers", 1, "1.0", 2, "Files/raw/s/buyers/batch_id={batch_id}", T0)],
         schemas.MANIFEST)
-    stored = spark.createDataFrame([("old",)], "_ingestion_batch_id string")
+    store = Store(os.path.join(workdir, "store"))
+    old = spark.createDataFrame([("buyers", "s", "r0", "1.0", "{}", "old", T0, "e", True)],
+                                schemas.nullable(schemas.ENVELOPE))
+    append_batches(old, store)
     # Made-up feed rows: a stored batch, an unsafe id, a null id and a repeated row.
     rows = [(b, rid, "x", "n", None, "X", "EX", None, None, "s", True, T0 + dt.timedelta(hours=i))
             for i, (b, rid) in enumerate([(" new ", "r1"), ("new", "r1"), ("old", "r2"),
@@ -104,13 +130,21 @@ def test_stream_feed_ingest_exactly_once(spark, workdir):
     for i, part in enumerate((feed.limit(3), feed.subtract(feed.limit(3)))):
         part.coalesce(1).write.mode("append").parquet(src)
         stream = sf.read_table_stream(spark, src, schemas.BUYER_FEED)
+        stored = sf.batches_at_start(spark, store, os.path.join(workdir, "c1"))
+        assert [r[0] for r in stored.collect()] == ["old"]
         good, bad = sf.envelope_streams({"buyers": stream}, manifest, stored, "e")
-        sf.write_files(good, os.path.join(workdir, "out"), os.path.join(workdir, "c1"),
-                       ["_ingestion_batch_id"]).awaitTermination()
+        sf.write_envelopes(good, store, os.path.join(workdir, "c1")).awaitTermination()
         sf.write_files(bad, os.path.join(workdir, "bad"), os.path.join(workdir, "c2")).awaitTermination()
-    out = spark.read.parquet(os.path.join(workdir, "out")).collect()
+    out = read_envelopes(spark, store).collect()
     assert sorted((r._ingestion_batch_id, r.source_record_id) for r in out) == [
-        ("n2", "r4"), ("new", "r1"), ("new", "r1")]
+        ("n2", "r4"), ("new", "r1"), ("new", "r1"), ("old", "r0")]
+    # A batch load of the same feed afterwards skips what was streamed.
+    plan = ingest.plan_batches({"buyers": feed}, manifest, read_envelopes(spark, store))
+    assert {r.ingestion_batch_id: r.status for r in plan.collect()}["n2"] == schemas.SKIPPED
+    # A micro-batch published again after a stop leaves the same rows.
+    again = read_envelopes(spark, store).where("_ingestion_batch_id = 'n2'")
+    sf.publish_micro_batch(again, store, may_repeat=True)
+    assert sorted(read_envelopes(spark, store).collect()) == sorted(out)
     bad = spark.read.parquet(os.path.join(workdir, "bad")).collect()
     assert sorted(r.reason for r in bad) == ["invalid_batch_id", "missing_record_id"]
 

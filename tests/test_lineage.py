@@ -98,3 +98,21 @@ def test_buyer_attribute_changes(spark):
                    ("z", "buyer_name", "Name ", "NAME"),
                    ("z", "region", "North", "South"),
                    ("z", "website", None, "w")]
+
+
+def test_numbers_compare_by_value_at_any_depth(spark):
+    # Made-up payloads: pairs in one row are equal JSON values, different rows are not.
+    groups = [
+        ['{"v": 12345678.9, "w": [1.0]}', '{"w":[1],"v":1.23456789E7}'],
+        ['{"v": "12345678.9"}'], ['{"v": "1.23456789E7"}'],
+        ['{"v": 9007199254740993}'], ['{"v": 9007199254740992}'],
+        ['{"v": "a\\"1.0"}'], ['{"v": "a\\"1"}'], ['{"v": 1, "v": 2}', '{"v": 2.0}'],
+        ["not json"], ["{}"],
+    ]
+    rows = [("buyers", "s", "r", "1.0", text, f"b{i}", T[0], "e", True)
+            for group in groups for i, text in enumerate(group)]
+    got = lineage.record_history(spark.createDataFrame(rows, schemas.nullable(schemas.ENVELOPE))).first()
+    assert got.versions == len(groups)
+    pair = [("buyers", "s", "r", "1.0", text, f"b{i}", T[0], "e", True) for i, text in enumerate(groups[0])]
+    pair = spark.createDataFrame(pair, schemas.nullable(schemas.ENVELOPE))
+    assert lineage.batch_diff(pair, "b0", "b1").isEmpty()

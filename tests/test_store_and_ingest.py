@@ -215,6 +215,14 @@ def test_run_with_retries_retries_twice(spark):
     assert [a.status for a in attempts] == ["Failed"] * 3
 
 
+def test_running_attempt_is_ended_at_the_limit(spark):
+    def endless():
+        return spark.range(10**15).selectExpr("sum(hash(id))").first()
+
+    result, attempts = ingest.run_with_retries(endless, timeout_seconds=2, sleep=lambda _: None)
+    assert result is None and [a.status for a in attempts] == ["Failed"]
+
+
 def test_replay_with_other_data_keeps_first_load(spark, store):
     m = manifest(spark)
     ingest.ingest_batch(feeds(spark, "A"), m, store, "A", None, T0, T1)
