@@ -10,7 +10,7 @@ from tokenizers import Tokenizer
 
 # White space next to white space, or marks next to marks, may form one token; and a blank
 # joins the mark after it. Texts without such places can be cut before . and , and at line feeds.
-_TOGETHER = re.compile(r"\s[\s.,]|(?:[^\w\s]|_){2}")
+_TOGETHER = re.compile(r"[\W_](?:(?<=\s)[\s.,]|(?<=\S)(?:[^\w\s]|_))")
 _UNSPACED = "\0"
 # Places where any text can be cut: before white space, between a word and . or , and after
 # a single line feed.
