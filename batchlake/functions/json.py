@@ -36,17 +36,25 @@ def payload_json(payload: StructType) -> Column:
     return canonical_json(payload.fieldNames())
 
 
+def single_json_value(text: Column) -> Column:
+    """``text`` parsed to a variant, null unless it holds exactly one JSON value.
+
+    Spark's parser stops after the first value, so the text is parsed as a field's value and
+    as a list's only item.
+    """
+    as_field = F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}")))
+    as_item = F.try_parse_json(F.concat(F.lit("["), text, F.lit("]")))
+    return F.when(as_item.isNotNull(), F.try_variant_get(as_field, "$.x", "variant"))
+
+
 def parse_payload(text: Column, payload: StructType) -> Column:
     """Parse JSON text into a struct of ``payload``'s fields, by name.
 
     Missing keys give null and unknown keys are ignored. Text that is not exactly one
-    JSON object gives null for every field. Spark's parser stops after the first value,
-    so the text is also parsed as a list's only item and as a field's value.
+    JSON object gives null for every field.
     """
     parsed = F.from_json(text, payload, {"mode": "PERMISSIVE"})
-    single = (F.try_parse_json(F.concat(F.lit("["), text, F.lit("]"))).isNotNull()
-              & F.try_parse_json(F.concat(F.lit('{"x":'), text, F.lit("}"))).isNotNull())
-    return F.when(single, parsed)
+    return F.when(single_json_value(text).isNotNull(), parsed)
 
 
 def accept_repeated_keys(df: DataFrame) -> DataFrame:

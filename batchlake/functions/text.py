@@ -13,6 +13,8 @@ _SAFE_CHARACTERS = "[A-Za-z0-9._-]+"
 SAFE_BATCH_ID = rf"\A{_SAFE_CHARACTERS}\z"
 _SAFE = re.compile(_SAFE_CHARACTERS)
 
+_SPACE = r"\p{IsWhite_Space}"
+
 # Landing path of one feed; the manifest keeps the placeholder literally.
 RAW_PATH_PLACEHOLDER = "{batch_id}"
 
@@ -49,6 +51,16 @@ def strip_text(col: Column) -> Column:
     return F.regexp_replace(col, r"^\s+|\s+$", "")
 
 
+def trim_space(col: Column) -> Column:
+    """Remove leading and trailing white space of any script (no-break spaces, for one)."""
+    return F.regexp_replace(col, rf"\A{_SPACE}+|{_SPACE}+\z", "")
+
+
+def tidy(col: Column) -> Column:
+    """``trim_space``, with every inner run of white space made one blank."""
+    return trim_space(F.regexp_replace(col, f"{_SPACE}+", " "))
+
+
 def batch_id_verdict(sent: Column) -> Column:
     """'blank', 'rejected', 'stripped' or 'ok' for a batch id as sent."""
     clean = strip_text(sent)

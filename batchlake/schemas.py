@@ -139,6 +139,17 @@ LANDED_LINES = _struct([
     ("landed_at", TimestampType()),
 ])
 
+# Notices of needs that buyers post on several portals, each in the portal's own words.
+NOTICES = _struct([
+    ("notice_id", LongType()),
+    *[(name, StringType()) for name in (
+        "source_system", "opportunity_id", "title", "description", "buyer_name", "category_raw",
+        "region", "published_date", "closing_date", "currency_code")],
+    ("estimated_value", DoubleType()),
+    ("duplicate_group_hint", StringType()),
+    ("received_at", TimestampType()),
+])
+
 # Declared schemas of the tables a tables folder may hold, by table name.
 TABLES = {
     "portal_sources": PORTAL_SOURCES,
@@ -148,6 +159,7 @@ TABLES = {
     "raw_records": ENVELOPE,
     "ingestion_runs": RUNS,
     "landed_json": LANDED_LINES,
+    "portal_notices": NOTICES,
 }
 
 SCHEMA_VERSION = "1.0"
