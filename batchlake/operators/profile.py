@@ -114,7 +114,7 @@ def record_id_conflicts(feeds: dict[str, DataFrame]) -> DataFrame:
         parts.append(
             feed.where(F.col("source_record_id").isNotNull())
             .select(F.lit(entity).alias("entity_type"), strip_text(F.col("batch_id")).alias("batch_id"),
-                    "source_system", "source_record_id", payload.alias("payload"))
+                    "source_system", "source_record_id", F.sha2(payload, 256).alias("payload"))
         )
     rows = parts[0].unionByName(parts[1]) if len(parts) > 1 else parts[0]
     return (
