@@ -2,6 +2,8 @@
 
 from __future__ import annotations
 
+from functools import reduce
+
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
@@ -54,6 +56,39 @@ def training_time(done: Column, start: Column, end: Column) -> Column:
     return F.when(start == end, done).otherwise((root - start) / (end - start))
 
 
+def _later_picks(rows: DataFrame) -> DataFrame:
+    """What a part pass takes after its first order met a document that doesn't fit.
+
+    ``rows`` has row, turn, doc_id, size, part (the words to take) and first (the words
+    taken before the document, null if it isn't taken yet). Returns row and later, which
+    is the same for the documents added here. Each round puts all documents that fit the
+    gap into a new order and takes them up to the first that no longer fits, until none
+    is left. Then the document nearest in size to the gap is added if that narrows it.
+    """
+    given = F.coalesce(F.sum(F.when(F.col("first").isNotNull(), F.col("size"))), F.lit(0))
+    gaps = stored(rows.groupBy("turn").agg((F.first("part") - given).alias("gap")), "gaps")
+    open_rows = rows.filter("first IS NULL AND size > 0").select("row", "turn", "doc_id", "size", "part")
+    rest, picks = open_rows, []
+    while True:
+        fitting = stored(rest.join(gaps, "turn").filter("size <= gap")
+                         .withColumn("round", F.lit(len(picks))), "fitting")
+        if fitting.isEmpty():
+            break
+        tried = running_total(fitting, "turn", ["doc_id", "size", "round"], "size", "ahead")
+        tried = stored(tried.withColumn("taken", F.col("ahead") + F.col("size") <= F.col("gap")), "round")
+        picks.append(tried.filter("taken").selectExpr("row", "part - gap + ahead AS later"))
+        sums = tried.filter("taken").groupBy("turn").agg(F.sum("size").alias("more"))
+        gaps = stored(gaps.join(sums, "turn", "left")
+                      .selectExpr("turn", "gap - coalesce(more, 0) AS gap"), "gaps")
+        rest = tried.filter("NOT taken").select(open_rows.columns)
+    picked = reduce(DataFrame.unionAll, picks, rows.sparkSession.range(0).selectExpr("id AS row", "0D AS later"))
+    near = open_rows.join(gaps, "turn").filter("size > gap AND size < 2 * gap").join(picked, "row", "left_anti")
+    last = near.groupBy("turn").agg(
+        F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "size", "doc_id", "row",
+                       (F.col("part") - F.col("gap")).alias("later"))).alias("f"))
+    return picked.unionAll(last.select("f.row", "f.later"))
+
+
 def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share: float = 1.5,
                 most: float = 2.0,
                 schedules: tuple[tuple[float, float], ...] = ((1, 1), (1, 3), (3, 1))) -> DataFrame:
@@ -63,8 +98,9 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     position: doc_id, source, size (words; 0 for null text), source_size, target,
     copies, taken (words, copies counted), and positions, the times from 0 to 1 of
     each copy. Each source is taken in whole passes plus a part of a pass in hashed
-    order; one more document, the nearest in size, closes most of the gap that is left. ``most`` bounds the
-    copies of a document. Sources take turns in ``schedules`` (weight at the start
+    order. Documents too long for what is left of the part are passed over and the rest
+    is gone through until none fits; one more document, the nearest in size, closes most
+    of the last gap. ``most`` bounds the copies of a document. Sources take turns in ``schedules`` (weight at the start
     and at the end of the run) as they do in ``weights``. Null is a source of its
     own. A repeated doc_id is taken as its rows are; empty input gives no rows.
     """
@@ -78,23 +114,18 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
                 .otherwise(0).alias("passes")), "mix")
     rows = running_total(rows, "turn", ["doc_id", "size"], "size", "before")
     part = F.col("target") - F.col("passes") * F.col("source_size")
+    fits = (F.col("size") > 0) & (F.col("before") + F.col("size") <= part)
     rows = stored(rows.withColumns({
-        "part": part, "extra": (F.col("size") > 0) & (F.col("before") + F.col("size") <= part)}),
+        "row": F.monotonically_increasing_id(), "part": part, "first": F.when(fits, F.col("before"))}),
         "passes")
-    gaps = rows.groupBy("turn").agg(
-        (F.first("part") - F.coalesce(F.sum(F.when(F.col("extra"), F.col("size"))), F.lit(0)))
-        .alias("gap"))
-    fits = ~F.col("extra") & (F.col("size") > 0) & (F.col("size") < 2 * F.col("gap"))
-    fills = (rows.join(gaps, "turn").filter(fits).groupBy("turn")
-             .agg(F.min(F.struct(F.abs(F.col("size") - F.col("gap")), "size", "doc_id")).alias("f"))
-             .select("turn", F.struct("f.size", "f.doc_id").alias("fill")))
     start = _by_turn(tuple(float(a) for a, _ in schedules), F.col("turn"))
     end = _by_turn(tuple(float(b) for _, b in schedules), F.col("turn"))
-    filled = F.coalesce(F.struct("size", "doc_id") == F.col("fill"), F.lit(False))
-    copies = (F.col("passes") + (F.col("extra") | filled).cast("int")).cast("int")
-    done = lambda copy: F.least(F.lit(1.0), (copy * F.col("source_size") + F.col("before"))
-                                / F.greatest(F.col("target"), F.lit(1.0)))
-    return (rows.join(fills, "turn", "left").withColumn("copies", copies)
+    place = F.coalesce("first", "later")
+    copies = (F.col("passes") + place.isNotNull().cast("int")).cast("int")
+    done = lambda copy: F.least(F.lit(1.0), (
+        copy * F.col("source_size") + F.when(copy < F.col("passes"), F.col("before")).otherwise(place))
+        / F.greatest(F.col("target"), F.lit(1.0)))
+    return (rows.join(_later_picks(rows), "row", "left").withColumn("copies", copies)
             .select("doc_id", "source", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"),
                     F.when(F.col("copies") > 0, F.transform(

@@ -233,6 +233,21 @@ def test_source_mix(docs, texts):
     assert mixed.count() == sum(r.copies for r in rows) and mixed.columns == docs.columns
 
 
+def test_a_long_document_leaves_no_gap_in_its_source(spark):
+    rows = [(300 * s + k, f"s{s:02}", "w " * (500 if k == 0 else k % 7 + 1))
+            for s in range(12) for k in range(251)]
+    docs = spark.createDataFrame(rows, "doc_id long, source string, text string")
+    mix = mixing.mix_sources(docs, weights=(1,), share=0.3, schedules=((1, 1),)).collect()
+    for source in {r.source for r in mix}:
+        own = [r for r in mix if r.source == source]
+        assert own[0].target < 500
+        assert abs(sum(r.taken for r in own) - own[0].target) <= 1
+        at = 0
+        for r in sorted((r for r in own if r.copies), key=lambda r: r.positions[0]):
+            assert r.positions == [pytest.approx(at / r.target)]
+            at += r["size"]
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [" ".join(random.Random(k).choices([f"word{i}" for i in range(500)], k=60)) + "." for k in range(60)]
     bad = [" ".join(f"{w}$$$" for w in text.split()) for text in good]
