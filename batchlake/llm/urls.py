@@ -14,35 +14,44 @@ from pyspark.ml.functions import vector_to_array
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
 
-# Made-up addresses for training: what a crawl should skip, and ordinary sites.
-BLOCKED_URLS = """
-http://casino-royal.example.com/play https://www.casino-win.example.org/slots/777
-http://mega-casino.example.net/bonus https://best-bets.example.com/odds
-http://free-bets.example.org/today https://bets-online.example.net/win
-http://cheap-pills.example.com/buy https://www.pills-store.example.org/order
-http://cheap-meds.example.net/pills/5 https://cheap-watches.example.com/sale
-http://spam-farm.example.com/links https://link-farm.example.org/page/9
-http://m.spam-links.example.net/12 https://ads-track.example.com/click
-http://track-ads.example.org/pixel https://ads-server.example.net/banner/3
-http://adult-x.example.com/videos https://www.adult-cams.example.org/live
-http://x-adult.example.net/gallery https://win-free-prize.example.com/claim
-http://free-money.example.org/now https://free-loans.example.net/apply
-http://slots-win.example.com/spin https://poker-win.example.org/table/4
+# Made-up host names for training: what a crawl should skip, and ordinary sites.
+BLOCKED_HOSTS = """
+casino-royal mega-casino casinoclub live-casino-bonus vegas-casino online-casinos slots-777 slotspin lucky-slots
+jackpot-city jackpotwin poker-room pokerstar-bonus roulette-live blackjack-vip best-bets bets-online sportsbetting
+bet-now betting-tips bookmaker-odds gambling-den win-big winner-prize win-free-prize bingo-bonus lotto-winners
+cheap-meds cheap-watches cheap-viagra cheapsoftware pills-store pillshop diet-pills pharmacy-discount no-rx-pharmacy
+viagra-online cialis-now weight-loss-miracle steroids-shop replica-watches replica-bags fake-rolex
+spam-links spammer-tools spamblast bulk-spam link-farm linkfarm-seo content-farm backlinks-cheap buy-followers
+seo-links mass-mailer click-farm adult-cams adultvideos adult-dating sexcams sex-chat xxx-tube xxxmovies x-videos
+porn-hd pornstream hot-girls nude-pics escort-service erotic-live webcam-girls hookup-tonight milf-x
+free-money free-loans free-iphone freegiftcards free-ringtones free-cracks payday-loans fast-cash quick-loan
+easy-money get-rich-quick crypto-doubler bitcoin-profit forex-signals instant-credit debt-relief-now
+ads-server adserver ads-network adsclick ad-clicks adbanner popup-ads pop-ads banner-exchange doubleads
+tracking-pixel tracker-cdn clicktracker track-visitors user-tracking beacon-stats warez-download crackz keygen-free
+torrent-movies serial-keys hacked-accounts phish-login verify-account malware-drop
 """.split()
-ALLOWED_URLS = """
-http://library.example.com/en/catalogue https://www.museum.example.org/fr/visit
-http://weather.example.net/de/today https://blog.gardening.example.com/en/roses
-http://cityhall.example.org/es/council https://news.example.com/en/512
-http://recipes.example.net/fr/soup https://m.timetable.example.org/de/88
-http://university.example.com/en/courses https://history.example.net/es/romans.html
-http://blog.astronomy.example.org/en/671 https://www.choir.example.com/de/concerts
-http://theatre.example.org/fr/825 https://reading.example.net/en/740
-http://hiking.example.com/es/routes https://www.chess.example.org/en/openings
-http://m.cooking.example.net/fr/960 https://languages.example.com/de/grammar
-http://painting.example.org/en/17.html https://blog.cycling.example.com/es/333
-http://farming.example.net/en/wheat https://www.tracks.example.org/de/rail
-http://photography.example.com/en/853 https://northern-lights.example.net/fr/414
+ALLOWED_HOSTS = """
+library museum weather gardening cityhall news recipes timetable university history astronomy choir theatre reading
+hiking chess cooking languages painting cycling farming tracks photography northern-lights orchard bakery carpentry
+pottery knitting sewing embroidery woodwork blacksmith beekeeping birdwatching botany geology physics chemistry
+mathematics statistics biology zoology anatomy medicine hospital nursing dentist veterinary kindergarten school
+college institute academy laboratory observatory planetarium aquarium archive gazette herald tribune chronicle
+courier observer bulletin journal magazine quarterly review essays poetry novels bookshop publisher printing
+typography calligraphy drawing sculpture gallery exhibition festival concert orchestra opera ballet cinema radio
+television podcast townhall parliament ministry embassy court police firebrigade postoffice railway harbour airport
+ferry tramway bicycle motorway bridges tunnels architecture engineering surveying plumbing heating insulation
+furniture kitchen garden-centre flower-shop tea-house coffee-roasters cheese-maker vineyard brewery mill-stream
+old-town river-walk mountain-hut lake-view forest-school sea-shanty stone-age iron-bridge green-energy solar-panels
+wind-power water-board rain-gauge snow-report tide-tables star-charts map-room city-guide travel-notes open-source
+free-software freedom freight sheep-farm dairy-farm farmers-market cheapside alphabets betsy-ross adults-learning
+addresses adventure roads-agency trackside athletics football rowing swimming sailing climbing skiing fencing
+archery judo marathon volunteers charity foundation neighbours parish cathedral monastery synagogue mosque temple
+genealogy folklore mythology philosophy ethics law economics accounting insurance pension savings-bank tax-office
+winchester windows winter linkoping essex sussex pillow pillars spamalot exeter oxford mexico luxembourg textiles
 """.split()
+# Both kinds of host get the same places, so that only host names tell them apart.
+PLACES = ["http://{}.example.com/en/512", "https://www.{}.example.org/de/88.html", "http://m.{}.example.net/fr/4025",
+          "https://blog.{}.example.com/es/archive/", "http://www.{}.example.net/en/about", "https://{}.example.org/"]
 
 
 def host_and_path(url: Column) -> tuple[Column, Column]:
@@ -79,14 +88,16 @@ def train_url_model(labelled: DataFrame, buckets: int = 1 << 14) -> PipelineMode
 
 
 def labelled_urls(spark: SparkSession) -> DataFrame:
-    """The built-in training table."""
-    rows = spark.range(1)
-    return rows.select(F.explode(F.lit(BLOCKED_URLS)).alias("url"), F.lit(1).alias("blocked")).union(
-        rows.select(F.explode(F.lit(ALLOWED_URLS)), F.lit(0)))
+    """The built-in training table: each host name at three places."""
+    hosts = spark.range(1).select(F.explode(F.lit(BLOCKED_HOSTS)).alias("name"), F.lit(1).alias("blocked")).union(
+        spark.range(1).select(F.explode(F.lit(ALLOWED_HOSTS)), F.lit(0)))
+    places = F.filter(F.lit(PLACES), lambda place, k: (k + F.length("name")) % 2 == 0)
+    return hosts.select("name", "blocked", F.explode(places).alias("place")).select(
+        F.replace("place", F.lit("{}"), F.col("name")).alias("url"), "blocked")
 
 
 def judge_urls(pages: DataFrame, rules: dict[str, str], model: PipelineModel,
-               least: float = 0.7) -> DataFrame:
+               least: float = 0.5) -> DataFrame:
     """Host, path, matching rule and verdict for every row of ``pages`` (page_id, url).
 
     ``rules`` maps "host/path-start" to "allow" or "block". A rule fits its host and all

@@ -293,6 +293,17 @@ def test_url_filter(spark):
     assert got[6][3] == "block" and got[7][3] == "allow"
 
 
+def test_url_filter_blocks_hosts_it_has_not_seen(spark):
+    bad = ["casino-win", "cheap-pills", "adult-x", "spam-farm", "free-bets", "ads-track"]  # made up
+    good = ["harbour-museum", "school-orchestra", "rowing-review"]
+    table = urls.labelled_urls(spark)
+    assert table.filter(F.col("url").rlike("|".join(bad + good))).isEmpty()
+    pages = spark.createDataFrame([(name, f"http://{name}.example.com/en/512") for name in bad + good],
+                                  "page_id string, url string")
+    rows = urls.judge_urls(pages, {}, urls.train_url_model(table)).collect()
+    assert {r.page_id for r in rows if r.verdict == "block"} == set(bad)
+
+
 def test_archives(spark):
     long = "<p>é\r\n\r\nWARC/1.1\r\n" + "x" * 100
     html = [long, None, "", "short", "short", long, "y" * 100, long]
