@@ -7,7 +7,7 @@ from collections.abc import Iterator
 import numpy as np
 import pyarrow as pa
 import pyarrow.compute as pc
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlake.llm.storage import stored
@@ -28,6 +28,22 @@ def text_digests(docs: DataFrame, id_column: str = "doc_id", text_column: str =
         F.spark_partition_id().alias("run"))
 
 
+def document_key(doc_id: Column, text: Column) -> Column:
+    """A key that rows share if both their ids, null or not, and their texts are equal."""
+    text = F.coalesce(F.translate(text, UPPER, LOWER), F.lit(""))
+    return _key_of(doc_id, F.sha2(text, 256))
+
+
+def _key_of(doc_id: Column, text_sha256: Column) -> Column:
+    return F.concat(F.coalesce(doc_id.cast("string"), F.lit("")), F.lit(" "), text_sha256)
+
+
+def kept_keys(docs: DataFrame) -> DataFrame:
+    """The document_key of every document that stays, as ``key``."""
+    kept = exact_duplicates(docs).filter("kept")
+    return kept.select(_key_of(kept.doc_id, kept.text_sha256).alias("key"))
+
+
 def _merge_equal(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
     """Collapse neighbouring rows of one key into one: the first id, and the sum of copies."""
     held = None

@@ -95,7 +95,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     """How often the mix takes each document, and where in the training run.
 
     ``docs`` has doc_id, source and text. Returns one row per document, sorted by
-    position: doc_id, source, size (words; 0 for null text), source_size, target,
+    position: doc_id, source, digest (of the text), size (words; 0 for null text), source_size, target,
     copies, taken (words, copies counted), and positions, the times from 0 to 1 of
     each copy. Each source is taken in whole passes plus a part of a pass in hashed
     order. Documents too long for what is left of the part are passed over and the rest
@@ -105,11 +105,12 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
     own. A repeated doc_id is taken as its rows are; empty input gives no rows.
     """
     words = F.coalesce(F.regexp_count("text", F.lit(WORD)), F.lit(0)).cast("long")
-    sizes = stored(docs.select("doc_id", "source", words.alias("size")), "sizes")
+    sizes = stored(docs.select("doc_id", "source", words.alias("size"),
+                               F.xxhash64("text").alias("digest")), "sizes")
     targets = stored(source_targets(sizes, weights, share, most), "targets")
     rows = stored(
         sizes.join(targets, sizes.source.eqNullSafe(targets.source))
-        .select("doc_id", sizes.source, "turn", "size", "source_size", "target",
+        .select("doc_id", sizes.source, "digest", "turn", "size", "source_size", "target",
                 F.when(F.col("source_size") > 0, F.floor(F.col("target") / F.col("source_size")))
                 .otherwise(0).alias("passes")), "mix")
     rows = running_total(rows, "turn", ["doc_id", "size"], "size", "before")
@@ -126,7 +127,7 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
         copy * F.col("source_size") + F.when(copy < F.col("passes"), F.col("before")).otherwise(place))
         / F.greatest(F.col("target"), F.lit(1.0)))
     return (rows.join(_later_picks(rows), "row", "left").withColumn("copies", copies)
-            .select("doc_id", "source", "size", "source_size", "target", "copies",
+            .select("doc_id", "source", "digest", "size", "source_size", "target", "copies",
                     (F.col("copies") * F.col("size")).alias("taken"),
                     F.when(F.col("copies") > 0, F.transform(
                         F.sequence(F.lit(0), F.col("copies") - 1),
@@ -135,6 +136,15 @@ def mix_sources(docs: DataFrame, weights: tuple[float, ...] = (3, 1, 2), share:
 
 
 def mixed_documents(docs: DataFrame, mix: DataFrame) -> DataFrame:
-    """The rows of ``docs`` in training order, each as often as the mix takes it."""
-    places = mix.select("doc_id", F.explode("positions").alias("_position")).distinct()
-    return (docs.join(places, "doc_id").orderBy("_position", "doc_id").drop("_position"))
+    """The rows of ``docs`` in training order, each as often as the mix takes it.
+
+    Rows are found by id, null or not, source and text. Rows equal in all three count as
+    one document, which is given as often as the mix takes them together.
+    """
+    places = mix.select(_row_key(F.col("digest")).alias("_key"), F.explode("positions").alias("_position"))
+    keyed = docs.withColumn("_key", _row_key(F.xxhash64("text"))).dropDuplicates(["_key"])
+    return keyed.join(places, "_key").orderBy("_position", "doc_id").select(*docs.columns)
+
+
+def _row_key(digest: Column) -> Column:
+    return F.to_json(F.struct("doc_id", "source", digest.alias("digest")))

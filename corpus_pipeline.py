@@ -18,9 +18,13 @@ def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFram
 
 
 def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of equal texts: the one with the smallest id."""
-    kept = exact_duplicates.exact_duplicates(docs).filter("kept").select("doc_id")
-    return docs.join(kept, "doc_id", "left_semi").select(docs.columns).dropDuplicates(["doc_id"])
+    """One document of each group of equal texts: the one with the smallest id.
+
+    A document without id stays if no other has its text; different texts under one id all stay.
+    """
+    keyed = docs.withColumn("key", exact_duplicates.document_key(docs.doc_id, docs.text))
+    kept = exact_duplicates.kept_keys(docs)
+    return keyed.join(kept, "key", "left_semi").dropDuplicates(["key"]).select(docs.columns)
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:

@@ -13,6 +13,7 @@ import pytest
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
+import corpus_pipeline
 from batchlake.llm import (
     exact_duplicates, language, mixing, near_duplicates, packing, quality, repeats, token_files, urls,
     warc,
@@ -248,6 +249,21 @@ def test_a_long_document_leaves_no_gap_in_its_source(spark):
             at += r["size"]
 
 
+def test_missing_and_repeated_ids_lose_no_text(spark):
+    rows = [(None, "only here"), (None, "and here"), (None, "Twice"), (None, "twice"), (1, "one"), (1, "other"),
+            (2, "same"), (2, "same"), (None, "same"), (3, "one")]
+    docs = spark.createDataFrame([(k, t, "a") for k, t in rows], "doc_id long, text string, source string")
+    left = corpus_pipeline.drop_exact_copies(spark, docs, "")
+    got = [(r.doc_id, r.text.lower()) for r in left.collect()]
+    want = {(None, "only here"), (None, "and here"), (None, "twice"), (1, "one"), (1, "other"), (2, "same")}
+    assert len(got) == len(want) and set(got) == want
+    for table in (left, docs):
+        mix = mixing.mix_sources(table)
+        mixed = corpus_pipeline.mix_by_source(spark, table, "").collect()
+        assert len(mixed) == sum(r.copies for r in mix.collect())
+        assert {(r.doc_id, r.text) for r in mixed} == {(r.doc_id, r.text) for r in table.collect()}
+
+
 def test_quality_counts_and_verdicts(spark):
     good = [" ".join(random.Random(k).choices([f"word{i}" for i in range(500)], k=60)) + "." for k in range(60)]
     bad = [" ".join(f"{w}$$$" for w in text.split()) for text in good]
