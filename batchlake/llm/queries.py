@@ -8,9 +8,10 @@ from pyspark.sql import DataFrame, SparkSession
 from pyspark.sql import functions as F
 
 from batchlake.llm import (
-    exact_duplicates, language, mixing, near_duplicates, packing, quality, repeats, token_files, urls,
-    warc,
+    exact_duplicates, hard_negatives, language, mixing, near_duplicates, packing, quality, repeats,
+    shared_strings, text_frames, token_files, urls, warc,
 )
+from batchlake.llm.storage import stored
 from batchlake.sources.workspace import fresh_folder
 
 URL_RULES = {"net/": "block", "example.net/en/": "allow", "example.com/de/": "block", "org/fr/": "allow"}
@@ -87,3 +88,22 @@ def document_languages(spark: SparkSession, tables_dir: str) -> DataFrame:
     prototypes = language.train_prototypes(docs, ~held_out)
     return language.identify_language(docs, prototypes).select(
         "doc_id", held_out.alias("held_out"), "lang_pred", "score")
+
+
+def mined_negatives(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Hard negatives of every hundredth vector; every seventh carries the next label, as noise."""
+    rows = _table(spark, tables_dir, "embeddings")
+    noisy = F.when(F.col("vec_id") % 7 == 0, (F.col("label") + 1) % 10).otherwise(F.col("label"))
+    return hard_negatives.hard_negatives(rows.withColumn("label", noisy), F.col("vec_id") % 100 == 0)
+
+
+def middle_filling_digests(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document rewritten for filling in its middle, with digests of that and of the text restored."""
+    frames = stored(text_frames.store_frames(_table(spark, tables_dir, "documents")), "frames")
+    return text_frames.fill_in_middle(frames, digests=True)
+
+
+def texts_without_shared_strings(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Every document without the 50-byte strings that earlier documents hold."""
+    kept = shared_strings.remove_shared_strings(_table(spark, tables_dir, "documents"))
+    return kept.select("doc_id", "n_bytes", "n_removed", "n_spans", F.sha2("kept_text", 256).alias("kept_sha256"))
