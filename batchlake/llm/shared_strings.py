@@ -18,41 +18,69 @@ from pyspark.sql import functions as F
 
 from batchlake.llm.storage import stored
 from batchlake.llm.suffix_arrays import common_prefixes, suffix_array
-from batchlake.llm.words import WordHasher, mixed, slices
+from batchlake.llm.words import slices
 
 GROUP = 20
-_BYTES = mixed(np.arange(1, 257, dtype=np.uint64))
-_AT_ONCE = 1 << 20
+_FACTORS = np.array([0x9E3779B97F4A7C15, 0xC2B2AE3D27D4EB4F, 0x165667B19E3779F9], np.uint64)
+_AT_ONCE = 1 << 16
 
 
-def _picks(data: np.ndarray, width: int, hasher: WordHasher) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray]]:
-    """Pick, start and end of each stretch; long texts are gone through in parts."""
+def _least_groups(data: np.ndarray, width: int) -> np.ndarray:
+    """Hash of the byte group that each window picks."""
     group = min(GROUP, width)
+    words = np.ndarray(len(data) - 7, "<u8", data, strides=(1,))
+    count, least = len(data) - group + 1, np.zeros(1, np.uint64)
+    for at, factor in zip(sorted({0, min(8, group - 8), group - 8}), _FACTORS):
+        least = least + words[at: at + count] * factor
+    least ^= least >> np.uint64(29)
+    least *= _FACTORS[0]
+    done, span = 1, width - group + 1
+    while done < span:
+        step = min(done, span - done)
+        least = np.minimum(least[:-step], least[step:])
+        done += step
+    return least
+
+
+def _picks(texts: pa.Array, width: int) -> Iterator[tuple[np.ndarray, np.ndarray, np.ndarray, np.ndarray]]:
+    """Row, pick, start and end of all stretches, with places in the joined bytes of ``texts``."""
+    data, offsets = _joined(texts)
     for begin in range(0, max(len(data) - width + 1, 0), _AT_ONCE):
-        part = data[begin: begin + _AT_ONCE + width - 1]
-        least, done, span = hasher.windows(_BYTES[part], group), 1, width - group + 1
-        while done < span:
-            step = min(done, span - done)
-            least = np.minimum(least[:-step], least[step:])
-            done += step
-        changes = np.append(True, least[1:] != least[:-1])
-        run = np.maximum.accumulate(np.where(changes, np.arange(len(least)), 0))
-        starts = np.flatnonzero((np.arange(len(least)) - run) % (2 * width) == 0)
-        ends = np.append(starts[1:], len(least)) + width - 1
-        yield least[starts].view(np.int64), begin + starts, begin + ends
+        least = _least_groups(data[begin: begin + _AT_ONCE + width - 1], width)
+        new = np.append(True, least[1:] != least[:-1])
+        # Windows that run over the end of a text belong to no text.
+        edges = np.concatenate([offsets, offsets + 1 - width]) - begin
+        new[edges[(edges >= 0) & (edges < len(new))]] = True
+        starts = np.flatnonzero(new)
+        sizes = np.diff(starts, append=len(least))
+        parts = -(-sizes // (2 * width))
+        within = 2 * width * (np.arange(parts.sum()) - np.repeat(np.cumsum(parts) - parts, parts))
+        starts, sizes = np.repeat(starts, parts) + within, np.repeat(sizes, parts) - within
+        picks = least[starts].view(np.int64)
+        starts = starts + begin
+        ends = starts + np.minimum(sizes, 2 * width) + width - 1
+        row = np.searchsorted(offsets, starts, "right") - 1
+        inside = ends <= offsets[row + 1]
+        yield row[inside], picks[inside], starts[inside], ends[inside]
+
+
+def _joined(texts: pa.Array) -> tuple[np.ndarray, np.ndarray]:
+    """The bytes of all values in a row, and where each value begins and the last one ends."""
+    offsets = np.frombuffer(texts.buffers()[1], np.int32)[texts.offset: texts.offset + len(texts) + 1]
+    data = np.frombuffer(texts.buffers()[2] or b"", np.uint8)[offsets[0]: offsets[-1]]
+    return data, (offsets - offsets[0]).astype(np.int64)
 
 
 def _picked(docs: DataFrame, width: int) -> DataFrame:
-    """The different picks of each document that has a window."""
+    """The picks of each document that has a window."""
     def pick(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
-        for batch in batches:
-            found = []
-            for text in batch["text"]:
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                found.append(np.unique(np.concatenate([p for p, _, _ in _picks(data, width, hasher)])))
+        for part in slices(batches, 500):
+            found = list(_picks(part["text"], width))
+            rows, picks = (np.concatenate([f[k] for f in found]) for k in (0, 1))
+            ends = np.searchsorted(rows, np.arange(part.num_rows + 1)).astype(np.int32)
             yield pa.RecordBatch.from_arrays(
-                [batch["doc_id"], batch["mark"], pa.array(found, pa.list_(pa.int64()))], ["doc_id", "mark", "picks"])
+                [part["doc_id"], part["mark"], pa.ListArray.from_arrays(pa.array(ends), pa.array(picks))],
+                ["doc_id", "mark", "picks"])
 
     return docs.filter(F.octet_length("text") >= width).mapInArrow(
         pick, "doc_id long, mark binary, picks array<long>")
@@ -67,23 +95,18 @@ def _slices(data: np.ndarray, starts: np.ndarray, ends: np.ndarray) -> pa.Array:
 
 
 def _stretches(docs: DataFrame, width: int) -> DataFrame:
-    """(pick, string, doc_id, mark, start) of the stretches whose pick is in the row's ``picks``."""
+    """(pick, string, doc_id, mark, start) of the stretches whose pick occurs in other texts."""
     def emit(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
-        hasher = WordHasher()
         for part in slices(batches, 500):
-            found = []
-            for doc_id, mark, text, wanted in zip(
-                    part["doc_id"], part["mark"], part["text"], part["picks"], strict=True):
-                data = np.frombuffer(text.as_buffer(), np.uint8)
-                wanted = wanted.values.to_numpy()
-                for picks, starts, ends in _picks(data, width, hasher):
-                    own = np.flatnonzero(np.isin(picks, wanted))
-                    found.append(pa.RecordBatch.from_arrays(
-                        [pa.array(picks[own]), _slices(data, starts[own], ends[own]),
-                         pa.repeat(doc_id, len(own)), pa.repeat(mark, len(own)), pa.array(starts[own])],
-                        ["pick", "string", "doc_id", "mark", "start"]))
-            if found:
-                yield from pa.Table.from_batches(found).combine_chunks().to_batches()
+            data, offsets = _joined(part["text"])
+            wanted = np.unique(part["picks"].flatten().to_numpy())
+            for row, picks, starts, ends in _picks(part["text"], width):
+                own = np.flatnonzero(wanted[np.searchsorted(wanted, picks) % len(wanted)] == picks)
+                row, starts, ends = row[own], starts[own], ends[own]
+                yield pa.RecordBatch.from_arrays(
+                    [pa.array(picks[own]), _slices(data, starts, ends), part["doc_id"].take(pa.array(row)),
+                     part["mark"].take(pa.array(row)), pa.array(starts - offsets[row])],
+                    ["pick", "string", "doc_id", "mark", "start"])
 
     return docs.select("doc_id", "mark", "text", "picks").mapInArrow(
         emit, "pick long, string binary, doc_id long, mark binary, start long")
@@ -95,9 +118,7 @@ def first_holders(strings: pa.Table, width: int) -> pa.RecordBatch:
     One row per run of windows with the same smallest doc_id: key, first, and where the run
     begins and ends in the string. Strings of one document that share nothing are left out.
     """
-    column = strings["string"].combine_chunks()
-    offsets = np.frombuffer(column.buffers()[1], np.int32)[column.offset: column.offset + len(column) + 1]
-    data = np.frombuffer(column.buffers()[2], np.uint8)[offsets[0]: offsets[-1]]
+    data, offsets = _joined(strings["string"].combine_chunks())
     sizes = np.diff(offsets)
     owner = np.repeat(np.arange(len(sizes)), sizes + 1)
     inside = np.ones(len(owner), bool)
@@ -124,7 +145,7 @@ def first_holders(strings: pa.Table, width: int) -> pa.RecordBatch:
          pa.array(place[runs]), pa.array(place[last] + width)], ["key", "first", "begin", "end"])
 
 
-def _sorted_strings(strings: DataFrame, width: int, most: int = 1_000_000) -> DataFrame:
+def _sorted_strings(strings: DataFrame, width: int, most: int = 500_000) -> DataFrame:
     """first_holders of all strings; those with one pick go into the same suffix array."""
     def search(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         held = None
@@ -142,7 +163,9 @@ def _sorted_strings(strings: DataFrame, width: int, most: int = 1_000_000) -> Da
         if held is not None:
             yield first_holders(held, width)
 
-    return (strings.repartition("pick").sortWithinPartitions("pick")
+    # Sorting takes far longer than the strings' size suggests, so small partitions aren't joined.
+    parts = int(strings.sparkSession.conf.get("spark.sql.shuffle.partitions"))
+    return (strings.repartition(parts, "pick").sortWithinPartitions("pick")
             .mapInArrow(search, "key binary, first long, begin long, end long"))
 
 
@@ -156,7 +179,7 @@ def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 10_000)
     """Remove the bytes covered by a ``width``-byte string that also starts in an earlier document.
 
     ``docs`` has doc_id and text; earlier is a smaller doc_id. All strings are judged on the
-    input, and repeats within one document stay. Returns one row per row of ``docs``:
+    input, and repeats within one document stay. ``width`` is 8 or more. Returns one row per row of ``docs``:
     doc_id, n_bytes, n_removed, n_spans (removed runs) and kept_text, the bytes left, which
     may be cut within a character. Null text is empty. A row without doc_id stays whole and
     is earlier than none. Rows that repeat a doc_id don't shorten each other. Other columns
@@ -177,11 +200,11 @@ def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 10_000)
     rows = picked.select("doc_id", "mark", F.explode("picks").alias("pick"))
     held = F.xxhash64("mark")
     common = rows.groupBy("pick").agg(F.min(held).alias("a"), F.max(held).alias("b")).filter("a <> b").select("pick")
-    hits = stored(rows.join(common, "pick").groupBy("doc_id", "mark").agg(F.collect_set("pick").alias("picks"))
+    hits = stored(rows.join(common.hint("shuffle_hash"), "pick").groupBy("doc_id", "mark").agg(F.collect_set("pick").alias("picks"))
                   .join(copies, ["doc_id", "mark"], "left_anti"), "hits")
 
     # What is looked up grows with the corpus, so it is never broadcast.
-    stretches = stored(_stretches(named.join(hits.hint("merge"), ["doc_id", "mark"]), width), "stretches")
+    stretches = stored(_stretches(named.join(hits.hint("shuffle_hash"), ["doc_id", "mark"]), width), "stretches")
     strings = stored(_different(stretches), "strings")
     crowded = stored(strings.groupBy("pick").count().filter(F.col("count") > crowd).select("pick"), "crowded")
     if not crowded.isEmpty():
@@ -201,7 +224,7 @@ def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 10_000)
     whole = copies.select("doc_id", "mark", F.lit(0).cast("long").alias("begin"), F.lit(None).cast("long").alias("end"))
     spans = stored(spans.unionByName(whole).groupBy("doc_id", "mark").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
-    return (docs.join(spans.hint("merge"), ["doc_id", "mark"], "left").select("doc_id", "text", "spans")
+    return (docs.join(spans.hint("shuffle_hash"), ["doc_id", "mark"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"))
 
 

@@ -10,6 +10,13 @@ from __future__ import annotations
 import numpy as np
 
 
+def _fours(text: np.ndarray) -> np.ndarray:
+    """Each character and the three after it as one number, the first in the highest bits."""
+    padded = np.append(text, np.zeros(3, np.uint16)).astype(np.uint64)
+    twos = padded[:-1] << np.uint64(16) | padded[1:]
+    return twos[:-2] << np.uint64(32) | twos[2:]
+
+
 class _Buckets:
     """Suffixes by first character: those larger than the next suffix first, then the smaller ones."""
 
@@ -71,14 +78,15 @@ class _Buckets:
         ranked = place[order]
         ranked = ranked[ranked > 0] - 1
         lengths = np.diff(self.leftmost, append=len(self.text)) + 1
-        a, b = self.leftmost[ranked[:-1]], self.leftmost[ranked[1:]]
-        new = (lengths[ranked[:-1]] != lengths[ranked[1:]]) | (self.text[b] == 0)
-        same, step = np.flatnonzero(~new), 0
+        a, b, lengths = self.leftmost[ranked[:-1]], self.leftmost[ranked[1:]], lengths[ranked]
+        new = (lengths[:-1] != lengths[1:]) | (self.text[b] == 0)
+        fours, same, step = _fours(self.text), np.flatnonzero(~new), 0
         while len(same):
-            differ = self.text[a[same] + step] != self.text[b[same] + step]
+            left = lengths[same] - step
+            beyond = (16 * np.maximum(4 - left, 0)).astype(np.uint64)
+            differ = (fours[a[same] + step] ^ fours[b[same] + step]) >> beyond != 0
             new[same[differ]] = True
-            step += 1
-            same = same[~differ & (lengths[ranked[same]] > step)]
+            same, step = same[~differ & (left > 4)], step + 4
         names = np.empty(len(ranked), np.int64)
         names[ranked] = np.cumsum(np.append(0, new))
         return names
@@ -123,11 +131,15 @@ def common_prefixes(text: np.ndarray, order: np.ndarray) -> np.ndarray:
     compared = (left == 0) | (left != text[before - 1]) | (before == 0) | (places == order[0])
     compared[0] = True
     common = np.zeros(len(text), np.int64)
-    active, step = np.flatnonzero(compared & (places != order[0])), 0
+    fours, active, step = _fours(text), np.flatnonzero(compared & (places != order[0])), 0
     while len(active):
-        mine = text[active + step]
-        active = active[(mine == text[before[active] + step]) & (mine > 0)]
-        step += 1
-        common[active] = step
+        mine = fours[active + step]
+        differ = mine ^ fours[before[active] + step]
+        alike = np.zeros(len(active), np.int64)
+        for high in (48, 32, 16, 0):               # characters in common before an end
+            alike += (differ >> np.uint64(high) == 0) & (alike == 3 - high // 16) & (
+                mine >> np.uint64(high) & np.uint64(0xFFFF) != 0)
+        common[active] += alike
+        active, step = active[alike == 4], step + 4
     last = np.maximum.accumulate(np.where(compared, places, 0))
     return common[last] - (places - last)
