@@ -45,8 +45,7 @@ def token_pieces(docs: DataFrame, vocabulary: str, tokens: int, end_id: int = 0)
         end = np.array([end_id], "<u4").tobytes()
         for part in slices(batches, 500):
             rows = []
-            doc_ids, texts = (column.to_pylist() for column in part.columns)
-            for doc_id, ids in zip(doc_ids, encoder.ids(texts), strict=True):
+            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.ids(part.column(1)), strict=True):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * tokens)):
                     own = ids[start: start + 4 * tokens]

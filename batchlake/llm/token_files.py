@@ -117,8 +117,7 @@ def write_token_files(docs: DataFrame, vocabulary: str, path: str, end_id: int =
         end = np.array([end_id], "<u4").tobytes()
         names, ids, total = [], [], 0
         for part in slices(batches, 500):
-            doc_ids, texts = (column.to_pylist() for column in part.columns)
-            for doc_id, own in zip(doc_ids, encoder.ids(texts), strict=True):
+            for doc_id, own in zip(part.column(0).to_pylist(), encoder.ids(part.column(1)), strict=True):
                 names.append(doc_id)
                 ids.append(own + end)
                 total += len(ids[-1]) // 4

@@ -6,10 +6,13 @@ import hashlib
 import os
 import random
 import re
+import subprocess
+import sys
 import zlib
 
 import numpy as np
 import pytest
+from pyspark import cloudpickle
 from pyspark.sql import functions as F
 from tokenizers import Tokenizer
 
@@ -19,7 +22,7 @@ from batchlake.llm import (
     warc,
 )
 from batchlake.llm.components import connected
-from batchlake.llm.tokens import TextEncoder
+from batchlake.llm.tokens import TextEncoder, text_encoder
 from batchlake.sources.workspace import fresh_folder
 
 DOCS = "doc_id long, text string, source string, digest string, n long, _before long"
@@ -139,13 +142,31 @@ def test_remove_repeats(docs, texts):
 @pytest.mark.parametrize("vocabulary", [VOCABULARY, BYTES])
 def test_word_by_word_ids_equal_whole_text_ids(vocabulary, texts):
     encoder, whole = TextEncoder(vocabulary), Tokenizer.from_file(vocabulary)
-    whole.encode_special_tokens = True
-    odd = ["a  b", " a\n\n b ", "a\t b  ", "it's  we'll", "e ́x", "1234 5", "  a", "a\n"]
+    odd = ["a  b", " a\n\n b ", "a\t b  ", "it's  we'll", "e ́x", "1234 5", "  a", "a\n", "hello <|endoftext|> there",
+           "a<|endoftext|>\nb <|startoftext|>", "a\u00a0 \u00a0  b\u3000 c\u2009\nd\n\u00a0e", "x\u0085  y",
+           "é ñ\nü.a,1.5,b", "日本 語\n 。", "\nA\n\nB\r\nC\n", "ΑΣ. ΟΔΟΣ, Σ", "\x1c \x1f  a", ".,.a", "“a” ‘b’ …  c"]
+    rng = random.Random(5)
+    odd += ["".join(rng.choices(" \n\t.,'ab1é\u00a0\u2003Σ́<|", k=40)) for _ in range(300)]
+    assert encoder.ids(odd) == [encoder.ids([text])[0] for text in odd]
     for text in [*odd, *texts]:
         ids = whole.encode(text or "", add_special_tokens=False).ids
         assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == ids
 
 
+def test_encoder_works_and_is_kept_where_the_package_is_missing(tmp_path):
+    job = tmp_path / "job"
+    job.write_bytes(cloudpickle.dumps(text_encoder))
+    code = ("import sys, importlib.util; from pyspark import cloudpickle\n"
+            "assert importlib.util.find_spec('batchlake') is None\n"
+            "job, vocabulary = open(sys.argv[1], 'rb').read(), sys.argv[2]\n"
+            "encoder = cloudpickle.loads(job)(vocabulary)\n"
+            "assert cloudpickle.loads(job)(vocabulary) is encoder\n"
+            "print(encoder.ids(['two words'])[0].hex())")
+    out = subprocess.run([sys.executable, "-c", code, str(job), VOCABULARY], cwd=tmp_path, capture_output=True,
+                         text=True, env={k: v for k, v in os.environ.items() if k != "PYTHONPATH"})
+    assert out.stdout.strip() == TextEncoder(VOCABULARY).ids(["two words"])[0].hex(), out.stderr
+
+
 def test_packing(docs, texts):
     limits = packing.Limits(tokens=64, pieces=5, attention=3000 + 64 * 64 // 2)
     with pytest.raises(ValueError, match="fits no sequence"):
