@@ -39,11 +39,13 @@ def write_archives(pages: DataFrame, path: str, least: int = 100,
     If ``pages`` has a timestamp column captured_at, that is each record's date. Of
     records with equal payloads of at least ``least`` bytes, the one with the smallest
     page_id is a response and the others revisit it without repeating the payload.
-    Null html is an empty payload; a null url or page_id leaves its header empty.
+    Null html is an empty payload; a null url or page_id leaves its header empty. Rows that
+    repeat a page_id each get a record, and different html under one page_id is all kept.
+    Other columns are not read, nor is captured_at if it isn't a timestamp.
     """
     clean = F.regexp_replace(F.coalesce("url", F.lit("")), r"[\x00-\x20]", "")
     date = (F.date_format("captured_at", "yyyy-MM-dd'T'HH:mm:ss'Z'")
-            if "captured_at" in pages.columns else F.lit(captured_at))
+            if dict(pages.dtypes).get("captured_at", "").startswith("timestamp") else F.lit(captured_at))
     html = F.coalesce("html", F.lit(""))
     rows = pages.select(F.col("page_id").cast("long"), clean.alias("url"),
                         F.coalesce(date, F.lit(captured_at)).alias("date"), html.alias("html"))
@@ -51,7 +53,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 100,
     sizes = stored(rows.filter(F.col("size") >= least).select("page_id", "digest"), "payloads")
     first = sizes.groupBy("digest").agg(F.min("page_id").alias("refers_to"), F.count("*").alias("n"))
     copies = (sizes.join(first.filter("n > 1"), "digest").filter("page_id <> refers_to")
-              .select("page_id", "refers_to").distinct())
+              .select("page_id", "digest", "refers_to").distinct())
 
     http = F.concat(F.lit(f"HTTP/1.1 200 OK{END}Content-Type: text/html; charset=utf-8{END}"
                           "Content-Length: "), F.col("size"), F.lit(END + END))
@@ -69,7 +71,7 @@ def write_archives(pages: DataFrame, path: str, least: int = 100,
                                urn("refers_to"))).otherwise(""),
         F.lit(f"{END}Content-Type: application/http;msgtype=response{END}Content-Length: "),
         length, F.lit(END + END))
-    (rows.join(copies, "page_id", "left").withColumn("url_key", url_key(F.col("url")))
+    (rows.join(copies, ["page_id", "digest"], "left").withColumn("url_key", url_key(F.col("url")))
      .sortWithinPartitions("url_key", "date", "page_id")
      .select(F.concat(header, block).alias("value"))
      .write.option("lineSep", END + END).option("compression", "gzip").text(path))

@@ -359,6 +359,19 @@ def test_archives(spark):
         assert (r.record_type, r.refers_to) == (("revisit", 0) if copy else ("response", None))
 
 
+def test_archives_keep_all_html_of_a_repeated_page_id(spark):
+    html = [(1, "a" * 200), (2, "a" * 200), (2, "b" * 200), (2, "a" * 200), (3, "b" * 200)]
+    pages = spark.createDataFrame([(k, "http://x.example.com/", h, "yesterday") for k, h in html],
+                                  "page_id long, url string, html string, captured_at string")
+    path = fresh_folder(spark, "archive-test") + "/files"
+    warc.write_archives(pages, path)
+    got = sorted((r.page_id, r.payload_digest[:4], r.record_type, r.refers_to)
+                 for r in warc.read_runs(spark, path).collect())
+    a, b = (hashlib.sha256(c * 200).hexdigest()[:4] for c in (b"a", b"b"))
+    assert got == sorted([(1, a, "response", None), (2, a, "revisit", 1), (2, a, "revisit", 1),
+                          (2, b, "response", None), (3, b, "revisit", 2)], key=lambda r: r[:3])
+
+
 @pytest.mark.parametrize("count", [0, 1, 2, 3, 7])
 def test_loser_tree(count):
     rng = random.Random(count)
