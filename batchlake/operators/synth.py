@@ -10,6 +10,7 @@ partition count and the same inputs always give the same rows.
 from __future__ import annotations
 
 import datetime as dt
+from collections.abc import Callable
 
 from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
@@ -103,7 +104,7 @@ def buyer_name(ordinal: Column, source_index: Column, names=BUYER_NAMES) -> Colu
 def buyer_rows(numbered_sources: DataFrame, seed: int) -> DataFrame:
     """Buyer payload rows from (source columns, n)."""
     key = _key(schemas.BUYERS)
-    bid = sequence_id(F.concat(F.col("source_system"), F.lit("-buyer")), F.col("n"), 3)
+    bid = buyer_id(F.col("n"))
     return numbered_sources.select(
         bid.alias("source_record_id"),
         bid.alias("buyer_id"),
@@ -124,21 +125,30 @@ def generate_buyers(sources: DataFrame, n: int, seed: int) -> DataFrame:
     return buyer_rows(numbered(per_source, "_count"), seed)
 
 
-def assign_parent(children: DataFrame, parents: DataFrame, scope: str, parent_count: str,
-                  seed: int, entity: str, carry: tuple[str, ...]) -> DataFrame:
-    """Give each child a uniformly drawn parent of the same scope, with replacement.
+def buyer_id(n: Column) -> Column:
+    """Id of a source's ``n``-th buyer."""
+    return sequence_id(F.concat(F.col("source_system"), F.lit("-buyer")), n, 3)
 
-    ``children`` has ``scope``, ordinal ``n`` and ``parent_count`` (parents in
-    its scope, numbered 1..count). ``parents`` has ``scope``, ordinal
-    ``parent_n`` and the ``carry`` columns, which are copied onto the child. The
-    draw depends only on (seed, scope, entity, n); the join is an equi-join on
-    (scope, ordinal), so a child never lacks a parent that exists.
+
+def assign_parent(children: DataFrame, parent_count: str, seed: int, entity: str,
+                  carry: dict[str, Callable[[Column], Column]]) -> DataFrame:
+    """Give each child a uniformly drawn parent of its source, with replacement.
+
+    ``children`` has the source's columns, ordinal ``n`` and ``parent_count``, the number of
+    its source's parents. A parent's columns follow from its own ordinal, so ``carry`` works
+    them out from the drawn one and nothing is joined. The draw depends only on (seed,
+    source, entity, n). Children of a source without parents are left out.
     """
-    drawn = children.withColumn(
-        "parent_n", (F.lit(1) + F.shiftright(
-            draw(_key(entity), seed, "parent") * F.col(parent_count).cast("bigint"), 32))
-        .cast("bigint"))
-    return drawn.join(parents.select(scope, "parent_n", *carry), [scope, "parent_n"], "inner")
+    count = F.col(parent_count).cast("bigint")
+    drawn = children.where(count > 0).withColumn("parent_n", (F.lit(1) + F.shiftright(
+        draw(_key(entity), seed, "parent") * count, 32)).cast("bigint"))
+    return drawn.withColumns({name: column(F.col("parent_n")) for name, column in carry.items()})
+
+
+def with_buyers(children: DataFrame, buyer_count: str, seed: int) -> DataFrame:
+    """Opportunity ordinals with the id and name of a drawn buyer."""
+    return assign_parent(children, buyer_count, seed, schemas.OPPORTUNITIES, {
+        "buyer_id": buyer_id, "buyer_name": lambda n: buyer_name(n, F.col("source_index"))})
 
 
 def opportunity_rows(children: DataFrame, seed: int, anchor: dt.date = ANCHOR_DATE) -> DataFrame:
@@ -178,35 +188,21 @@ def opportunity_rows(children: DataFrame, seed: int, anchor: dt.date = ANCHOR_DA
     )
 
 
-def _parents(sources_counts: DataFrame, count_col: str, seed: int) -> DataFrame:
-    """(source_system, parent_n, buyer_id, buyer_name) for ``count_col`` buyers per source."""
-    nums = numbered(sources_counts, count_col)
-    return nums.select(
-        "source_system", F.col("n").alias("parent_n"),
-        sequence_id(F.concat(F.col("source_system"), F.lit("-buyer")), F.col("n"), 3)
-        .alias("buyer_id"),
-        buyer_name(F.col("n"), F.col("source_index")).alias("buyer_name"),
-    )
-
-
 def generate_opportunities(sources: DataFrame, n: int, buyers_per_source: int, seed: int,
                            anchor: dt.date = ANCHOR_DATE) -> DataFrame:
     """``n`` opportunities per source, each with a buyer drawn from that source's buyers."""
     per_source = sources.withColumn("_count", F.lit(int(n)).cast("bigint")) \
         .withColumn("_parents", F.lit(int(buyers_per_source)).cast("bigint"))
-    children = numbered(per_source, "_count")
-    parents = _parents(per_source, "_parents", seed)
-    linked = assign_parent(children, parents, "source_system", "_parents", seed,
-                           schemas.OPPORTUNITIES, ("buyer_id", "buyer_name"))
-    return opportunity_rows(linked, seed, anchor)
+    return opportunity_rows(with_buyers(numbered(per_source, "_count"), "_parents", seed), seed, anchor)
 
 
 def synthetic_payloads(sources: DataFrame, manifest: DataFrame, seed: int,
                        scale: int = 1) -> dict[str, DataFrame]:
     """Payload rows of every enabled manifest feed, ``scale * records_per_run`` per feed.
 
-    A source whose buyer feed is disabled still sizes its buyer pool from that
-    manifest row, so its opportunities reference buyers numbered the same way.
+    A source whose buyer feed is disabled still sizes its buyer pool from that manifest row,
+    so its opportunities reference buyers numbered the same way. Without such a row, the pool
+    has as many buyers as a new manifest would give it.
     """
     per_feed = manifest.groupBy("source_system", "entity_type").agg(
         F.max("records_per_run").alias("rpr"),
@@ -220,15 +216,14 @@ def synthetic_payloads(sources: DataFrame, manifest: DataFrame, seed: int,
     k = int(scale)
     cfg = sources.join(wide, "source_system").select(
         *sources.columns,
-        (F.coalesce(F.col("_b"), F.lit(0)) * k).cast("bigint").alias("_parents"),
+        (F.coalesce(F.col("_b"), F.lit(dict(DEFAULT_ENTITIES)[schemas.BUYERS])) * k)
+        .cast("bigint").alias("_parents"),
         F.when(F.col("_be"), F.col("_b") * k).otherwise(0).cast("bigint").alias("_buyers"),
         F.when(F.col("_oe"), F.col("_o") * k).otherwise(0).cast("bigint").alias("_opps"),
     )
     buyers = buyer_rows(numbered(cfg, "_buyers"), seed)
-    children = numbered(cfg, "_opps").where(F.col("_parents") > 0)
-    linked = assign_parent(children, _parents(cfg, "_parents", seed), "source_system",
-                           "_parents", seed, schemas.OPPORTUNITIES, ("buyer_id", "buyer_name"))
-    return {schemas.BUYERS: buyers, schemas.OPPORTUNITIES: opportunity_rows(linked, seed)}
+    opportunities = opportunity_rows(with_buyers(numbered(cfg, "_opps"), "_parents", seed), seed)
+    return {schemas.BUYERS: buyers, schemas.OPPORTUNITIES: opportunities}
 
 
 def generate_synthetic_batch(sources: DataFrame, manifest: DataFrame, seed: int,

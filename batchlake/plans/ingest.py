@@ -341,24 +341,15 @@ def ingest_landed_files(lines: DataFrame, manifest: DataFrame, store: Store,
     env = resolve_environment(environment)
     stored = read_envelopes(spark, store).select(
         F.col(BATCH_COLUMN).alias("batch_id")).distinct()
-    classified = landing.lines_in_scope(
-        landing.classify_lines(lines), audit.enabled_feeds(manifest), stored)
-    bad = landing.bad_lines(classified)
-    good = landing.good_line_payloads(classified)
-    unsafe = good.where(~is_valid_batch_id(F.col("batch_id"))).select(
-        F.col("_source_file").alias("file_path"), F.col("_source_line").alias("line_number"),
-        F.lit("unsafe_batch_id").alias("reason"))
-    unknown = landing.rows_where(classified, F.col("reason").isNull()).where(
-        ~F.col("_entity").isin(*schemas.ENTITY_TYPES)).select(
-        "file_path", "line_number", F.lit("unknown_entity").alias("reason"))
-    bad = durable(bad.unionByName(unsafe).unionByName(unknown))
+    classified = landing.loadable_lines(landing.lines_in_scope(
+        landing.classify_lines(lines), audit.enabled_feeds(manifest), stored))
+    bad = durable(landing.bad_lines(classified))
     quarantine = store.root.rstrip("/") + "/bronze_quarantine"
     held = read_table(spark, quarantine, bad.schema, store.fmt).select("file_path", "line_number")
     durable(bad.join(held, ["file_path", "line_number"], "left_anti")).write.format(store.fmt).mode(
         "append").save(quarantine)
-    good = good.where(is_valid_batch_id(F.col("batch_id")))
     envelopes = stamp_lineage(
-        good.withColumn("schema_version", F.lit(schemas.SCHEMA_VERSION)),
+        landing.good_line_payloads(classified).withColumn("schema_version", F.lit(schemas.SCHEMA_VERSION)),
         F.col("batch_id"), started_at, env,
     ).select(*schemas.ENVELOPE.fieldNames(), "_source_file", "_source_line")
     envelopes = durable(envelopes)
@@ -377,8 +368,8 @@ def land_raw_json(feeds: dict[str, DataFrame], manifest: DataFrame, landing_root
     landing.land_batches(rows, enabled, landing_root)
     landed = {(source, e) for e, f in rows.items()
               for (source,) in f.select("source_system").distinct().collect()}
-    return landing.read_landed(spark, landing_root, [
-        landing.batch_folder(pattern, batch) for source, e, pattern in enabled if (source, e) in landed])
+    return landing.read_landed(spark, landing_root, sorted({
+        landing.batch_folder(pattern, batch) for source, e, pattern in enabled if (source, e) in landed}))
 
 
 @dataclass

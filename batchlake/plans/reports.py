@@ -915,7 +915,7 @@ w AS (SELECT source_system,
     max(CASE WHEN entity_type = 'opportunities' THEN records_per_run END) AS o,
     bool_or(entity_type = 'opportunities' AND enabled_flag = 1) AS oe
   FROM f GROUP BY 1),
-c AS (SELECT p.*, coalesce(b, 0) * (SELECT k FROM k) AS parents,
+c AS (SELECT p.*, coalesce(b, 6) * (SELECT k FROM k) AS parents,
     CASE WHEN be THEN b * (SELECT k FROM k) ELSE 0 END AS buyers,
     CASE WHEN oe THEN o * (SELECT k FROM k) ELSE 0 END AS opps
   FROM portal_sources p JOIN w USING (source_system)),

@@ -144,13 +144,15 @@ def envelope_streams(feeds: dict[str, DataFrame], manifest: DataFrame, stored_id
 
 def landed_envelope_streams(lines: DataFrame, manifest: DataFrame, stored_ids: DataFrame,
                             environment: str) -> tuple[DataFrame, DataFrame]:
-    """(envelopes with source file and line, quarantined lines) from a landed-line stream."""
+    """(envelopes with source file and line, quarantined lines) from a landed-line stream.
+
+    Every line of an enabled feed and a batch not stored at the start is in one of the two.
+    """
     stored = stored_ids.select(F.col("_ingestion_batch_id").alias("batch_id")).distinct()
-    classified = landing.lines_in_scope(
-        landing.classify_lines(lines), audit.enabled_feeds(manifest), stored)
+    classified = landing.loadable_lines(landing.lines_in_scope(
+        landing.classify_lines(lines), audit.enabled_feeds(manifest), stored))
     bad = landing.bad_lines(classified)
-    good = landing.good_line_payloads(classified).where(is_valid_batch_id(F.col("batch_id")))
-    stamped = good.withColumns({
+    stamped = landing.good_line_payloads(classified).withColumns({
         "schema_version": F.lit(schemas.SCHEMA_VERSION),
         "_ingestion_batch_id": F.col("batch_id"),
         "_ingested_at_utc": F.current_timestamp(),

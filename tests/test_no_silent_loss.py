@@ -12,9 +12,12 @@ from batchlake import schemas
 from batchlake.functions.json import parse_payload
 from batchlake.functions.text import batch_id_verdict, require_safe_batch_id
 from batchlake.operators.envelope import enforce_schema, stamp_lineage
+from batchlake.operators import synth
 from batchlake.operators.synth import numbered
 from batchlake.plans.ingest import as_utc
+from batchlake.sources import landing
 from batchlake.sources.store import Store, append_batch_once, replace_table
+from batchlake.streaming import feeds
 
 
 @pytest.mark.parametrize("folder", ["plain", "with space"])
@@ -69,3 +72,55 @@ def test_generated_numbers_use_many_tasks(spark):
 
 def test_time_without_a_zone_is_utc():
     assert as_utc(dt.datetime(2026, 8, 1, 5)).isoformat() == "2026-08-01T05:00:00+00:00"
+
+
+# Made-up sources, feeds and landed lines for the tests below.
+SOURCES = "source_system string, source_display_name string, source_base_url string, source_type string, source_index int"
+
+
+def test_source_without_a_buyer_feed_still_gets_opportunities(spark):
+    sources = spark.createDataFrame([("a", "A", "http://a.example", "city", 1), ("b", "B", "http://b.example", "city", 2)],
+                                    SOURCES)
+    manifest = synth.build_manifest(sources).where("NOT (source_system = 'b' AND entity_type = 'buyers')")
+    rows = synth.synthetic_payloads(sources, manifest, 42)[schemas.OPPORTUNITIES]
+    assert {r[0]: r[1] for r in rows.groupBy("source_system").count().collect()} == {"a": 60, "b": 60}
+    assert rows.where("source_system = 'b'").select("buyer_id").distinct().count() == 6
+
+
+def test_generated_buyers_are_not_joined(spark):
+    sources = spark.createDataFrame([("a", "A", "http://a.example", "city", 1)], SOURCES)
+    buyers = {(r.buyer_id, r.buyer_name) for r in synth.generate_buyers(sources, 7, 42).collect()}
+    rows = synth.generate_opportunities(sources, 500, 7, 42)
+    assert {(r.buyer_id, r.buyer_name) for r in rows.collect()} == buyers
+    assert "Join" not in rows._jdf.queryExecution().toString()
+
+
+@pytest.mark.parametrize("shared", ["in/{batch_id}", "in/day={batch_id}"])
+def test_feeds_that_share_a_landing_folder_keep_all_rows(spark, workdir, shared):
+    feeds = {e: spark.createDataFrame([("b1", s, f"{s}-{e}-{k}") for s in "xyz" for k in range(3)],
+                                      f"batch_id string, source_system string, {e}_id string")
+             for e in schemas.ENTITY_TYPES}
+    enabled = [(s, e, p) for s, p in (("x", shared), ("y", f"/./{shared}/"), ("z", "own/" + shared))
+               for e in schemas.ENTITY_TYPES]
+    for _ in range(2):      # a repeated run replaces its own files only
+        landing.land_batches(feeds, enabled, workdir)
+    folder = landing.batch_folder(shared, "b1")
+    lines = [r.payload_json for r in landing.read_landed(spark, workdir, [folder, "own/" + folder]).collect()]
+    assert sorted(lines) == sorted(f'{{"source_system":"{s}","{e}_id":"{s}-{e}-{k}"}}'
+                                   for s in "xyz" for e in schemas.ENTITY_TYPES for k in range(3))
+
+
+def test_streamed_lines_with_an_unsafe_batch_id_are_quarantined(spark, workdir):
+    good = '{"source_record_id":"r1"}'
+    lines = [(f"Files/raw/s/{entity}/batch_id={batch}/part-0.json", k, good, dt.datetime(2026, 8, 1))
+             for k, (entity, batch) in enumerate([("buyers", "b1"), ("buyers", "b 1"), ("awards", "b1")])]
+    spark.createDataFrame(lines, schemas.LANDED_LINES).write.parquet(workdir + "/lines")
+    manifest = spark.createDataFrame([("s", "buyers", 1), ("s", "awards", 1)],
+                                     "source_system string, entity_type string, enabled_flag int")
+    none = spark.createDataFrame([], "_ingestion_batch_id string")
+    stream = feeds.read_table_stream(spark, workdir + "/lines", schemas.LANDED_LINES)
+    for name, part in zip(("good", "bad"), feeds.landed_envelope_streams(stream, manifest, none, "test"), strict=True):
+        feeds.write_files(part, f"{workdir}/{name}", f"{workdir}/progress-{name}").awaitTermination()
+    bad = {(r.line_number, r.reason) for r in spark.read.parquet(workdir + "/bad").collect()}
+    assert bad == {(1, "unsafe_batch_id"), (2, "unknown_entity")}
+    assert [r._source_line for r in spark.read.parquet(workdir + "/good").collect()] == [0]
