@@ -22,7 +22,7 @@ import threading
 import time
 import uuid
 from collections.abc import Callable, Iterator
-from contextlib import contextmanager
+from contextlib import AbstractContextManager, contextmanager, nullcontext
 from dataclasses import dataclass
 
 from pyspark import StorageLevel
@@ -240,9 +240,12 @@ def ingest_pending_batches(
     store: Store,
     environment: str | None = None,
     clock: Clock = utc_now,
+    alone: Callable[[str], AbstractContextManager] = lambda table: nullcontext(),
 ) -> PendingLoad:
     """Load every batch of the feeds that the store does not hold, each at most once.
 
+    ``alone`` guards the manifest and the run log, which loaders that work on other batches
+    at the same time write too.
     Rejected and failed batches change nothing and do not stop the others. A
     stop at any point is safe to restart: batches published before the stop are
     then skipped and only audited.
@@ -253,7 +256,8 @@ def ingest_pending_batches(
     plan = durable(plan_batches(feeds, manifest, read_envelopes(spark, store)))
     manifest_rows = manifest.count()
     enabled = enabled_feed_list(manifest)
-    replace_table(manifest, store.manifest, store.fmt)
+    with alone("manifest"):
+        replace_table(manifest, store.manifest, store.fmt)
 
     accepted = plan.where(F.col("status") == schemas.SUCCEEDED).select(
         F.col("ingestion_batch_id").alias("batch_id"))
@@ -269,24 +273,25 @@ def ingest_pending_batches(
     append_batches(envelopes, store)
 
     finished = clock()
-    logged = read_runs(spark, store).select(
-        F.col("ingestion_batch_id")).distinct()
-    runs = (
-        plan.where(F.col("status").isin(schemas.SUCCEEDED, schemas.SKIPPED))
-        .join(logged, "ingestion_batch_id", "left_anti")
-        .select(
-            "ingestion_batch_id",
-            F.lit(env).alias("source_environment"),
-            timestamp_literal(started).alias("started_at_utc"),
-            timestamp_literal(finished).alias("completed_at_utc"),
-            F.lit(int(manifest_rows)).cast("int").alias("manifest_row_count"),
-            F.col("offered_count").alias("raw_record_count"),
-            "status",
-            F.lit(True).alias("is_synthetic"),
+    with alone("run-log"):
+        logged = read_runs(spark, store).select(
+            F.col("ingestion_batch_id")).distinct()
+        runs = (
+            plan.where(F.col("status").isin(schemas.SUCCEEDED, schemas.SKIPPED))
+            .join(logged, "ingestion_batch_id", "left_anti")
+            .select(
+                "ingestion_batch_id",
+                F.lit(env).alias("source_environment"),
+                timestamp_literal(started).alias("started_at_utc"),
+                timestamp_literal(finished).alias("completed_at_utc"),
+                F.lit(int(manifest_rows)).cast("int").alias("manifest_row_count"),
+                F.col("offered_count").alias("raw_record_count"),
+                "status",
+                F.lit(True).alias("is_synthetic"),
+            )
         )
-    )
-    runs = durable(runs)
-    append_runs(runs, store)
+        runs = durable(runs)
+        append_runs(runs, store)
     outcomes = plan.orderBy("first_received_at", "ingestion_batch_id").select(
         "ingestion_batch_id", "status", "offered_count", "loaded_count")
     return PendingLoad(outcomes, runs, started, finished)
