@@ -11,7 +11,7 @@ from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
 from batchlake import schemas
-from batchlake.functions.json import canonical_json
+from batchlake.functions.json import accept_repeated_keys, canonical_json, json_kind, single_json_value
 from batchlake.functions.text import batch_id_verdict, strip_text
 from batchlake.functions.time import parse_iso_date
 from batchlake.operators.envelope import DELIVERY_COLUMNS, payload_columns
@@ -254,3 +254,38 @@ def status_variants(opportunities: DataFrame, weights=STATUS_WEIGHTS) -> DataFra
         F.count(F.lit(1)).alias("rows")).select(
         "source_system", "status_raw", canon.alias("status"),
         (F.col("status_raw") == canon).alias("exact"), "rows")
+
+
+JSON_KINDS = ("string", "number", "boolean", "array", "object")
+DECLARED_KINDS = {"string": "string", "double": "number", "boolean": "boolean"}
+
+
+def observed_payload_schema(payloads: DataFrame) -> DataFrame:
+    """The JSON type that each payload field really has per source, next to the declared one.
+
+    ``payloads`` has entity_type, source_system and payload (text). Text that isn't exactly
+    one JSON object is passed over. Each field's types are gathered as bits of one number,
+    so a row is reduced to a few counters before anything is shuffled.
+    """
+    parsed = accept_repeated_keys(payloads).select(
+        "entity_type", "source_system", single_json_value(F.col("payload")).alias("v"))
+    whole = parsed.where(json_kind(F.col("v")) == "object")
+    fields = whole.select("entity_type", "source_system", F.explode(
+        F.variant_get("v", "$", "map<string,variant>")).alias("field", "value"))
+    kind = json_kind(F.col("value"))
+    bit = F.element_at(F.create_map(*[F.lit(x) for k, name in enumerate(JSON_KINDS) for x in (name, 1 << k)]), kind)
+    found = fields.select("entity_type", "source_system", "field", F.coalesce(bit, F.lit(0)).alias("bit")).groupBy(
+        "entity_type", "source_system", "field").agg(
+        F.count("*").alias("payloads"), F.count_if(F.col("bit") == 0).alias("nulls"), F.bit_or("bit").alias("bits"))
+    observed = F.when(F.col("bits") == 0, "null").when(F.bit_count("bits") > 1, "mixed")
+    for k, name in enumerate(JSON_KINDS):
+        observed = observed.when(F.col("bits") == 1 << k, name)
+    declared = F.lit(None).cast("string")
+    for entity, payload in schemas.PAYLOADS.items():
+        names = F.create_map(*[F.lit(x) for f in payload.fields
+                               for x in (f.name, DECLARED_KINDS[f.dataType.simpleString()])])
+        declared = F.when(F.col("entity_type") == entity, F.try_element_at(names, F.col("field"))).otherwise(declared)
+    found = found.select("entity_type", "source_system", "field", "payloads", "nulls", observed.alias("observed_type"),
+                         declared.alias("declared_type"))
+    fits = F.col("observed_type").isin("null") | (F.col("observed_type") == F.col("declared_type"))
+    return found.withColumn("accepted", F.col("declared_type").isNotNull() & F.coalesce(fits, F.lit(False)))

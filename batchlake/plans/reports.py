@@ -26,7 +26,7 @@ from batchlake.functions.text import (
     sequence_id as sequence_column,
     template_column as template,
 )
-from batchlake.operators import audit, envelope, lineage, matching, profile, synth
+from batchlake.operators import audit, envelope, lineage, matching, overlaps, profile, synth
 from batchlake.sources import landing
 from batchlake.sources.tables import read_feeds, read_input
 
@@ -1070,3 +1070,63 @@ STATUS_VARIANTS_SQL = """SELECT source_system, status_raw,
     WHEN 'under evaluation' THEN 'Under evaluation' END AS exact,
   count(*) AS rows
 FROM opportunity_feed GROUP BY 1, 2"""
+
+
+# --- overlaps and observed types ----------------------------------------------------
+
+def partly_repeated_batches(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Batches that repeat at least half of an earlier batch's records."""
+    return overlaps.partly_repeated_batches(_raw(spark, tables_dir))
+
+
+PARTLY_REPEATED_BATCHES_SQL = """WITH p AS (SELECT DISTINCT _ingestion_batch_id AS b, entity_type, source_system,
+    source_record_id, raw_payload_json FROM raw_records),
+t AS (SELECT _ingestion_batch_id AS b, min(_ingested_at_utc) AS at FROM raw_records GROUP BY 1),
+n AS (SELECT b, count(*) AS size FROM p GROUP BY 1),
+s AS (SELECT x.b, y.b AS a, count(*) AS shared FROM p x JOIN p y
+    USING (entity_type, source_system, source_record_id, raw_payload_json) WHERE x.b <> y.b GROUP BY 1, 2),
+r AS (SELECT s.*, n.size, row_number() OVER (PARTITION BY s.b ORDER BY shared DESC, ta.at, s.a) AS k
+  FROM s JOIN n ON n.b = s.b JOIN t tb ON tb.b = s.b JOIN t ta ON ta.b = s.a WHERE (ta.at, s.a) < (tb.at, s.b))
+SELECT b AS batch_id, a AS repeats, shared, shared / size AS share FROM r WHERE k = 1 AND 2 * shared >= size"""
+
+
+def overlapping_runs(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """How many other runs went on during each run, and how many of these loaded its batch."""
+    return overlaps.overlapping_runs(_runs(spark, tables_dir))
+
+
+OVERLAPPING_RUNS_SQL = """WITH r AS (SELECT *, row_number() OVER () AS k FROM ingestion_runs),
+o AS (SELECT a.k, count(*) AS n, count(*) FILTER (WHERE a.ingestion_batch_id = b.ingestion_batch_id) AS same
+  FROM r a JOIN r b ON a.k <> b.k AND a.started_at_utc < b.completed_at_utc AND b.started_at_utc < a.completed_at_utc
+  WHERE a.started_at_utc < a.completed_at_utc AND b.started_at_utc < b.completed_at_utc GROUP BY 1)
+SELECT ingestion_batch_id, started_at_utc, completed_at_utc, status, coalesce(n, 0) AS other_runs,
+  coalesce(same, 0) AS same_batch_runs FROM r LEFT JOIN o USING (k)"""
+
+
+def observed_payload_schema(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """The type every payload field really has, in the store and in landed files."""
+    landed = read_input(spark, tables_dir, "landed_json").select(
+        F.regexp_extract("file_path", landing.LANDED_PATH, 2).alias("entity_type"),
+        F.regexp_extract("file_path", landing.LANDED_PATH, 1).alias("source_system"), F.col("line").alias("payload"))
+    stored = _raw(spark, tables_dir).select("entity_type", "source_system", F.col("raw_payload_json").alias("payload"))
+    return profile.observed_payload_schema(stored.unionByName(landed))
+
+
+_DECLARED_SQL = ", ".join(
+    f"('{entity}', '{field.name}', '{profile.DECLARED_KINDS[field.dataType.simpleString()]}')"
+    for entity, payload in schemas.PAYLOADS.items() for field in payload.fields)
+OBSERVED_PAYLOAD_SCHEMA_SQL = f"""WITH p AS (
+  SELECT entity_type, source_system, raw_payload_json AS j FROM raw_records
+  UNION ALL SELECT regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/', 2),
+    regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/', 1), line FROM landed_json),
+o AS (SELECT *, json_keys(j) AS ks FROM p WHERE json_valid(j) AND json_type(j) = 'OBJECT'),
+f AS (SELECT entity_type, source_system, unnest(ks) AS field, unnest(list_transform(ks, lambda k:
+    CASE json_type(j, '$."' || k || '"') WHEN 'VARCHAR' THEN 'string' WHEN 'NULL' THEN 'null' WHEN 'BOOLEAN' THEN 'boolean'
+      WHEN 'ARRAY' THEN 'array' WHEN 'OBJECT' THEN 'object' ELSE 'number' END)) AS kind FROM o),
+g AS (SELECT entity_type, source_system, field, count(*) AS payloads, count(*) FILTER (WHERE kind = 'null') AS nulls,
+    CASE count(DISTINCT nullif(kind, 'null')) WHEN 0 THEN 'null' WHEN 1 THEN min(nullif(kind, 'null')) ELSE 'mixed' END
+      AS observed_type FROM f GROUP BY 1, 2, 3),
+d (entity_type, field, declared_type) AS (VALUES {_DECLARED_SQL})
+SELECT entity_type, source_system, field, payloads, nulls, observed_type, declared_type,
+  coalesce(observed_type IN ('null', declared_type), false) AND declared_type IS NOT NULL AS accepted
+FROM g LEFT JOIN d USING (entity_type, field)"""
