@@ -15,7 +15,7 @@ from dataclasses import dataclass
 
 import numpy as np
 import pyarrow as pa
-from pyspark.sql import DataFrame
+from pyspark.sql import Column, DataFrame
 from pyspark.sql import functions as F
 
 from batchlake.llm.running import running_total
@@ -23,7 +23,7 @@ from batchlake.llm.storage import stored
 from batchlake.llm.tokens import text_encoder
 from batchlake.llm.words import slices
 
-PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long"
+PIECE_SCHEMA = "doc_id long, piece int, start long, length long, ids_crc32 long, position long"
 
 
 @dataclass(frozen=True)
@@ -38,26 +38,27 @@ class Limits:
 def token_pieces(docs: DataFrame, vocabulary: str, tokens: int, end_id: int = 0) -> DataFrame:
     """Token counts and checksums of each document's pieces of at most ``tokens`` ids.
 
-    A document is its text's ids and then ``end_id``; null text counts as empty.
+    ``docs`` has doc_id, text and position, which is passed on. A document is its text's ids
+    and then ``end_id``; null text counts as empty.
     """
     def cut(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         encoder = text_encoder(vocabulary)
         end = np.array([end_id], "<u4").tobytes()
         for part in slices(batches, 500):
             rows = []
-            for doc_id, ids in zip(part.column(0).to_pylist(), encoder.ids(part.column(1)), strict=True):
+            for row, ids in enumerate(encoder.ids(part.column(1))):
                 ids += end
                 for piece, start in enumerate(range(0, len(ids), 4 * tokens)):
                     own = ids[start: start + 4 * tokens]
-                    rows.append((doc_id, piece, start // 4, len(own) // 4, zlib.crc32(own)))
-            if rows:
-                yield pa.RecordBatch.from_arrays(
-                    [pa.array(c, t) for c, t in zip(
-                        zip(*rows, strict=True),
-                        (pa.int64(), pa.int32(), pa.int64(), pa.int64(), pa.int64()), strict=True)],
-                    ["doc_id", "piece", "start", "length", "ids_crc32"])
+                    rows.append((row, piece, start // 4, len(own) // 4, zlib.crc32(own)))
+            row, piece, *numbers = (np.array(column) for column in zip(*rows, strict=True))
+            yield pa.RecordBatch.from_arrays(
+                [part.column(0).take(pa.array(row)), pa.array(piece.astype(np.int32)), *map(pa.array, numbers),
+                 part.column(2).take(pa.array(row))],
+                ["doc_id", "piece", "start", "length", "ids_crc32", "position"])
 
-    return docs.select(F.col("doc_id").cast("long"), "text").mapInArrow(cut, PIECE_SCHEMA)
+    return docs.select(F.col("doc_id").cast("long"), "text", F.col("position").cast("long")).mapInArrow(
+        cut, PIECE_SCHEMA)
 
 
 def plan_packing(lengths: dict[int, int], limits: Limits = Limits(), rule: str = "norm",
@@ -110,16 +111,19 @@ def plan_packing(lengths: dict[int, int], limits: Limits = Limits(), rule: str =
 
 
 def place_pieces(pieces: DataFrame, steps: np.ndarray) -> DataFrame:
-    """Add sequence_id and offset to pieces that carry their ``rank`` within their length."""
+    """Add sequence_id and offset to pieces that carry their ``rank`` within their ``kind``.
+
+    ``steps`` are those of plan_packing, with kinds in place of lengths.
+    """
     steps = steps[np.lexsort((steps[:, 1], steps[:, 0]))]
     span = int(steps[:, 1].max(initial=0) + steps[:, 2].max(initial=0)) + 1
     starts = steps[:, 0] * span + steps[:, 1]
-    names = [c for c in pieces.columns if c != "rank"]
+    names = [c for c in pieces.columns if c not in ("rank", "kind")]
 
     def placed(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
         for batch in batches:
-            length, rank = batch["length"].to_numpy(), batch["rank"].to_numpy()
-            step = steps[np.searchsorted(starts, length * span + rank, "right") - 1]
+            length, rank, kind = (batch[c].to_numpy() for c in ("length", "rank", "kind"))
+            step = steps[np.searchsorted(starts, kind * span + rank, "right") - 1]
             within = rank - step[:, 1]
             yield pa.RecordBatch.from_arrays(
                 [*(batch[c] for c in names), pa.array(step[:, 3] + within // step[:, 4]),
@@ -130,19 +134,38 @@ def place_pieces(pieces: DataFrame, steps: np.ndarray) -> DataFrame:
     return pieces.mapInArrow(placed, schema)
 
 
-def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(),
-                   rule: str = "norm") -> DataFrame:
+def pack_documents(docs: DataFrame, vocabulary: str, limits: Limits = Limits(), rule: str = "norm",
+                   position: Column | None = None, phases: int = 16) -> DataFrame:
     """Pack every document into sequences that keep all three limits.
 
     ``docs`` has doc_id and text. Only documents longer than a sequence are cut.
     Returns one row per piece: doc_id, piece, start (ids of the document before it),
-    length, ids_crc32, sequence_id and offset; pieces lie gapless from offset 0.
+    length, ids_crc32, position, sequence_id and offset; pieces lie gapless from offset 0.
+
+    ``position`` gives each row's place in the training order, from 0 on without gaps. The
+    order is then cut into ``phases`` of equally many documents, each packed by itself, and
+    sequences are numbered phase by phase. Without it there is one phase and position is null.
+
     Null text counts as empty, so every row has at least its end id. Repeated rows
     and null ids are packed like others. Other columns are not read. An empty table
     gives no rows.
     """
-    pieces = stored(token_pieces(docs, vocabulary, limits.tokens), "pieces")
-    lengths = {r.length: r["count"] for r in pieces.groupBy("length").count().collect()}
-    ranked = running_total(pieces.withColumn("_one", F.lit(1).cast("long")), "length",
-                           ["doc_id", "piece"], "_one", "rank").drop("_one")
-    return place_pieces(ranked, plan_packing(lengths, limits, rule))
+    rows = docs.select("doc_id", "text", (F.lit(None) if position is None else position).alias("position"))
+    pieces = stored(token_pieces(rows, vocabulary, limits.tokens), "pieces")
+    total = (pieces.agg(F.max("position")).first()[0] or 0) + 1
+    phase = F.coalesce(F.floor(F.col("position") * phases / total), F.lit(0))
+    pieces = pieces.withColumn("kind", phase * (limits.tokens + 1) + F.col("length"))
+    counts: dict[int, dict[int, int]] = {}
+    for row in pieces.groupBy("kind").count().collect():
+        number, length = divmod(row.kind, limits.tokens + 1)
+        counts.setdefault(number, {})[length] = row["count"]
+    plans, opened = [np.empty((0, 6), np.int64)], 0
+    for number in sorted(counts):
+        steps = plan_packing(counts[number], limits, rule)
+        steps[:, 0] += number * (limits.tokens + 1)
+        steps[:, 3] += opened
+        opened = int((steps[:, 3] - (-steps[:, 2] // steps[:, 4])).max())
+        plans.append(steps)
+    ranked = running_total(pieces.withColumn("_one", F.lit(1).cast("long")), "kind",
+                           ["doc_id", "piece", "position"], "_one", "rank").drop("_one")
+    return place_pieces(ranked, np.concatenate(plans))

@@ -2,7 +2,8 @@
 
 from __future__ import annotations
 
-from pyspark.sql import DataFrame
+from pyspark.sql import DataFrame, Window
+from pyspark.sql import functions as F
 
 from batchlake.sources.workspace import fresh_folder
 
@@ -23,3 +24,19 @@ def stored(df: DataFrame, purpose: str) -> DataFrame:
     finally:
         spark.conf.set(_CLEANUP, before)
     return spark.read.schema(df.schema).parquet(path)
+
+
+def with_stored_position(rows: DataFrame) -> DataFrame:
+    """Rows of Parquet files that Spark wrote, with their ``position`` in the order written.
+
+    A sorted table is written in order, but read in any; the files' numbers and the rows'
+    places in them give the order back.
+    """
+    name = F.col("_metadata.file_name")
+    placed = rows.select("*", name.alias("_file"), F.col("_metadata.row_index").alias("_row"))
+    number = F.regexp_extract("_file", r"^part-(\d+)", 1).cast("long")
+    earlier = Window.orderBy(number, "_file").rowsBetween(Window.unboundedPreceding, -1)
+    files = placed.groupBy("_file").agg(F.count("*").alias("_rows")).select(
+        "_file", F.coalesce(F.sum("_rows").over(earlier), F.lit(0)).alias("_first"))
+    return placed.join(files, "_file").withColumn("position", F.col("_first") + F.col("_row")).drop(
+        "_file", "_row", "_first")

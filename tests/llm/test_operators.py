@@ -22,6 +22,7 @@ from batchlake.llm import (
     warc,
 )
 from batchlake.llm.components import connected
+from batchlake.llm.storage import stored
 from batchlake.llm.tokens import TextEncoder, text_encoder
 from batchlake.sources.workspace import fresh_folder
 
@@ -188,6 +189,33 @@ def test_packing(docs, texts):
         assert at <= 64 and len(pieces) <= 5
 
 
+def test_curriculum_reaches_the_packed_sequences(spark):
+    # Made-up corpus: two equal sources, of which the schedule decides which comes first.
+    rows = [(k, k % 2, f"words of document {k} " * (1 + k // 2 % 40), k / 2000) for k in range(2000)]
+    docs = spark.createDataFrame(rows, "doc_id long, source int, text string, done double")
+
+    def middle_of_first(early, late):
+        time = mixing.training_time(F.col("done"), F.when(F.col("source") == 0, early).otherwise(late).cast("double"),
+                                    F.when(F.col("source") == 0, late).otherwise(early).cast("double"))
+        pieces = corpus_pipeline.pack(spark, stored(docs.orderBy(time), "mixed"), "").collect()
+        assert sorted(r.position for r in pieces) == list(range(2000))
+        last = max(r.sequence_id for r in pieces)
+        assert max(abs(r.sequence_id / last - r.position / 2000) for r in pieces) < 0.2
+        own = [r.sequence_id / last for r in pieces if r.doc_id % 2 == 0]
+        return sum(own) / len(own)
+
+    assert middle_of_first(9, 1) < 0.47 < 0.53 < middle_of_first(1, 9)
+
+
+def test_near_copies_keep_other_texts_of_a_repeated_id(spark):
+    text = " ".join(map(str, range(100)))
+    rows = [(1, text), (2, text + " more"), (2, "something else entirely, of several words"), (3, text + " yet more"),
+            (None, text + " and more"), (4, None), (5, "")]
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    left = {tuple(r) for r in corpus_pipeline.drop_near_copies(spark, docs, "").collect()}
+    assert left == set(rows) - {rows[3]}
+
+
 @pytest.mark.parametrize("rule", ["norm", "dot"])
 def test_plan_equals_placing_pieces_one_by_one(rule):
     rng, limits = random.Random(3), packing.Limits(100, 6, 4000 + 6000)
