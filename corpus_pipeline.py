@@ -7,11 +7,14 @@ import os
 from pyspark.sql import DataFrame, SparkSession
 
 from batchlake.llm import exact_duplicates, mixing, near_duplicates, packing, quality
-from batchlake.llm.storage import stored
+from batchlake.llm.storage import stored, with_stored_position
 
 
 def keep_good(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Documents that pass the quality rules, learned from the labels table."""
+    """Documents that pass the quality rules, learned from the labels table.
+
+    Null and empty texts fail them; repeated rows and ids are judged by their own text.
+    """
     labels = spark.read.parquet(f"{tables_dir}/labels.parquet")
     model = quality.train_quality(docs, labels)
     return docs.filter(quality.is_good(docs.text, model))
@@ -28,9 +31,14 @@ def drop_exact_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) ->
 
 
 def drop_near_copies(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """One document of each group of near duplicates: the one with the smallest id."""
+    """One document of each group of near duplicates: the one with the smallest id.
+
+    Documents without id, and different ones that share an id, all stay. Documents without
+    words have no duplicates.
+    """
     groups = near_duplicates.near_duplicates(docs)
-    copies = groups.filter("doc_id <> component_id").select("doc_id")
+    shared = docs.groupBy("doc_id").count().filter("count > 1")
+    copies = groups.filter("doc_id <> component_id").join(shared, "doc_id", "left_anti").select("doc_id")
     return docs.join(copies, "doc_id", "left_anti").select(docs.columns)
 
 
@@ -40,9 +48,14 @@ def mix_by_source(spark: SparkSession, docs: DataFrame, tables_dir: str) -> Data
 
 
 def pack(spark: SparkSession, docs: DataFrame, tables_dir: str) -> DataFrame:
-    """Pieces of the documents with their places in sequences of 2048 tokens."""
-    return packing.pack_documents(docs, os.path.join(os.environ["TOKENIZER_DIR"],
-                                                     "word_bpe_49k.json"))
+    """Pieces of the documents with their places in sequences of 2048 tokens.
+
+    The documents' order in the table is the training order: sequences are numbered along
+    it, and position tells the copies of a document apart. A null text is an empty document.
+    """
+    ordered = with_stored_position(docs)
+    vocabulary = os.path.join(os.environ["TOKENIZER_DIR"], "word_bpe_49k.json")
+    return packing.pack_documents(ordered, vocabulary, position=ordered.position)
 
 
 STAGES = [
