@@ -16,7 +16,7 @@ import pyarrow as pa
 from pyspark.sql import DataFrame
 from pyspark.sql import functions as F
 
-from batchlake.llm.storage import stored
+from batchlake.llm.storage import discard, stored
 from batchlake.llm.suffix_arrays import common_prefixes, suffix_array
 from batchlake.llm.words import slices
 
@@ -203,20 +203,24 @@ def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 10_000)
     hits = stored(rows.join(common.hint("shuffle_hash"), "pick").groupBy("doc_id", "mark").agg(F.collect_set("pick").alias("picks"))
                   .join(copies, ["doc_id", "mark"], "left_anti"), "hits")
 
+    discard(picked)
+
     # What is looked up grows with the corpus, so it is never broadcast.
-    stretches = stored(_stretches(named.join(hits.hint("shuffle_hash"), ["doc_id", "mark"]), width), "stretches")
-    strings = stored(_different(stretches), "strings")
-    crowded = stored(strings.groupBy("pick").count().filter(F.col("count") > crowd).select("pick"), "crowded")
-    if not crowded.isEmpty():
-        window = F.explode(F.sequence(F.lit(0), F.octet_length("string") - width)).alias("at")
-        single = (stretches.join(crowded, "pick").select("string", "doc_id", "mark", "start", window)
-                  .select(F.expr(f"substring(string, at + 1, {width})").alias("string"), "doc_id", "mark",
-                          (F.col("start") + F.col("at")).alias("start"))
-                  .select(F.xxhash64("string").alias("pick"), "string", "doc_id", "mark", "start"))
-        stretches = stored(stretches.join(crowded, "pick", "left_anti").unionByName(single), "stretches")
-        strings = stored(_different(stretches), "strings")
+    found = stored(_stretches(named.join(hits.hint("shuffle_hash"), ["doc_id", "mark"]), width), "stretches")
+    discard(hits)
+    different = stored(_different(found), "strings")
+    crowded = stored(different.groupBy("pick").count().filter(F.col("count") > crowd).select("pick"), "crowded")
+    window = F.explode(F.sequence(F.lit(0), F.octet_length("string") - width)).alias("at")
+    single = stored(
+        found.join(crowded, "pick").select("string", "doc_id", "mark", "start", window)
+        .select(F.expr(f"substring(string, at + 1, {width})").alias("string"), "doc_id", "mark",
+                (F.col("start") + F.col("at")).alias("start"))
+        .select(F.xxhash64("string").alias("pick"), "string", "doc_id", "mark", "start"), "single-windows")
+    stretches = found.join(crowded, "pick", "left_anti").unionByName(single)
+    strings = different.join(crowded, "pick", "left_anti").unionByName(_different(single))
 
     holders = stored(_sorted_strings(strings, width), "holders")
+    discard(different)
     spans = (stretches.select(F.unhex(F.md5("string")).alias("key"), "doc_id", "mark", "start")
              .join(holders, "key").filter("first < doc_id")
              .select("doc_id", "mark", (F.col("start") + F.col("begin")).alias("begin"),
@@ -224,6 +228,7 @@ def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 10_000)
     whole = copies.select("doc_id", "mark", F.lit(0).cast("long").alias("begin"), F.lit(None).cast("long").alias("end"))
     spans = stored(spans.unionByName(whole).groupBy("doc_id", "mark").agg(
         F.collect_list(F.struct("begin", "end")).alias("spans")), "spans")
+    discard(found, single, holders)
     return (docs.join(spans.hint("shuffle_hash"), ["doc_id", "mark"], "left").select("doc_id", "text", "spans")
             .mapInArrow(_cut, "doc_id long, n_bytes long, n_removed long, n_spans long, kept_text binary"))
 

@@ -58,8 +58,17 @@ def mixed(values: np.ndarray) -> np.ndarray:
     return (values ^ (values >> np.uint64(32))) * _FINISH
 
 
-def slices(batches: Iterator[pa.RecordBatch], rows: int) -> Iterator[pa.RecordBatch]:
-    """The rows of all batches, at most ``rows`` at a time, to bound what is unpacked at once."""
+def slices(batches: Iterator[pa.RecordBatch], rows: int, most_bytes: int = 1 << 22) -> Iterator[pa.RecordBatch]:
+    """The rows of all batches in parts, to bound what is unpacked at once.
+
+    A part has at most ``rows`` rows, and fewer where rows are long: about ``most_bytes``, or
+    a single row that is longer.
+    """
     for batch in batches:
-        for start in range(0, batch.num_rows, rows):
-            yield batch.slice(start, rows)
+        start = 0
+        while start < batch.num_rows:
+            part = batch.slice(start, rows)
+            while part.num_rows > 1 and part.nbytes > most_bytes:
+                part = part.slice(0, part.num_rows // 2)
+            yield part
+            start += part.num_rows
