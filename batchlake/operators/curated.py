@@ -158,3 +158,30 @@ def status_changes(rows: DataFrame) -> DataFrame:
         *key, F.col("received_at").alias("changed_at"), F.col("before").alias("old_status"),
         F.col("status").alias("new_status"), F.floor(micros / 1_000_000).alias("seconds_in_old"),
     ).where(F.col("old_status").isNotNull())
+
+
+def open_calendar(current: DataFrame) -> DataFrame:
+    """Per source and day: opportunities open for offers, newly published and closing.
+
+    Takes ``current_payloads`` of opportunities. One is open from its published to its closing
+    date, both included; those without two real dates in this order are left out. The counts
+    change only on days with a publication or after a closing, so these are summed up and the
+    days between them filled in; no opportunity is repeated for each of its days.
+    """
+    dates = current.select("source_system", written_date(_field("published_date")).alias("first"),
+                           written_date(_field("closing_date")).alias("last"))
+    event = lambda day, *counts: F.struct(day.alias("day"), *[
+        F.lit(n).alias(name) for name, n in zip(("change", "published", "closing"), counts)])
+    events = dates.select("source_system", F.inline(F.when(F.col("first") <= F.col("last"), F.array(
+        event(F.col("first"), 1, 1, 0), event(F.col("last"), 0, 0, 1),
+        event(F.date_add("last", 1), -1, 0, 0)))))
+    days = events.groupBy("source_system", "day").agg(
+        *[F.sum(c).alias(c) for c in ("change", "published", "closing")])
+    in_order = Window.partitionBy("source_system").orderBy("day")
+    spans = days.select("*", F.sum("change").over(in_order).alias("open_count"),
+                        F.date_sub(F.lead("day").over(in_order), 1).alias("until"))
+    filled = spans.where("open_count > 0").select("*", F.explode(F.sequence("day", "until")).alias("on"))
+    on_event = lambda count: F.when(F.col("on") == F.col("day"), F.col(count)).otherwise(0)
+    return filled.select("source_system", F.col("on").alias("day"), "open_count",
+                         on_event("published").alias("published_count"),
+                         on_event("closing").alias("closing_count"))

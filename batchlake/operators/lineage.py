@@ -12,7 +12,8 @@ from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
 from batchlake import schemas
-from batchlake.functions.json import accept_repeated_keys, parse_payload, sorted_top_level_keys
+from batchlake.functions.json import (accept_repeated_keys, parse_payload, single_json_value,
+                                      sorted_top_level_keys)
 from batchlake.functions.text import strip_text
 
 RECORD_KEY = ("entity_type", "source_system", "source_record_id")
@@ -177,3 +178,44 @@ def buyer_attribute_changes(buyers: DataFrame) -> DataFrame:
     )
     return changes.select("source_system", "buyer_id", "batch_id", "c.field", "c.old_value",
                           "c.new_value").where(~F.col("old_value").eqNullSafe(F.col("new_value")))
+
+
+def _field_values(value: Column, fields: list[str]) -> Column:
+    """One text per field of a parsed JSON object, equal for equal values; null if null or absent."""
+    texts = F.array(*[F.to_json(F.try_variant_get(value, f"$.{f}", "variant")) for f in fields])
+    return F.transform(texts, lambda text: F.when(text.rlike("^[0-9-]"), _number(text))
+                       .when(text != "null", text))
+
+
+def landed_record_changes(good_lines: DataFrame, enabled: DataFrame, raw: DataFrame) -> DataFrame:
+    """Landed records that the store lacks ('new') or holds with other values ('changed').
+
+    ``good_lines`` are the lines that ``landing.classify_lines`` finds no fault with; feeds
+    outside ``enabled`` are left out. The latest line of a record, by landing time, file and
+    line, is compared with its latest stored version. ``changed_fields`` names the payload
+    fields that differ as JSON values, where an absent field equals null.
+    """
+    good = good_lines.select(
+        F.col("_entity").alias("entity_type"), F.col("_source").alias("source_system"),
+        F.variant_get("_v", "$.source_record_id", "string").alias("source_record_id"),
+        "landed_at", "file_path", "line_number", "_v",
+    ).join(enabled, ["entity_type", "source_system"], "left_semi")
+    stored = current_records(raw).withColumn("_stored", single_json_value(F.col("raw_payload_json")))
+    changes = []
+    for entity, payload in schemas.PAYLOADS.items():
+        fields = sorted(payload.fieldNames())
+        landed = good.where(F.col("entity_type") == entity).groupBy(*RECORD_KEY).agg(
+            F.max(F.struct("landed_at", "file_path", "line_number",
+                           _field_values(F.col("_v"), fields).alias("fields"))).alias("landed"))
+        held = stored.where(F.col("entity_type") == entity).select(
+            *RECORD_KEY, F.lit(True).alias("held"),
+            _field_values(F.col("_stored"), fields).alias("fields"))
+        names = F.array(*[F.lit(f) for f in fields])
+        differing = F.array_compact(F.zip_with(
+            names, F.zip_with("landed.fields", "fields", lambda new, old: new.eqNullSafe(old)),
+            lambda name, same: F.when(~same, name)))
+        changes.append(landed.join(held, list(RECORD_KEY), "left").select(
+            *RECORD_KEY, F.when(F.col("held").isNull(), "new").otherwise("changed").alias("change"),
+            F.when(F.col("held"), differing).alias("changed_fields")))
+    return changes[0].unionByName(changes[1]).where(
+        (F.col("change") == "new") | (F.size("changed_fields") > 0))

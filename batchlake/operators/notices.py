@@ -10,7 +10,7 @@ from pyspark.ml.feature import HashingTF, IndexToString, StringIndexer
 from pyspark.sql import Column, DataFrame, Window
 from pyspark.sql import functions as F
 
-from batchlake.functions.text import trim_space
+from batchlake.functions.text import tidy, trim_space
 
 # Words of the learned categories are hashed to this many features.
 WORD_FEATURES = 1 << 16
@@ -124,3 +124,30 @@ def search(index: DataFrame, notices: DataFrame, search_texts: list[str], best:
         F.col("position") <= best)
     return notices.join(F.broadcast(top), "notice_id").select(
         "search_text", "position", "notice_id", "source_system", "title", "score")
+
+
+def link_to_buyers(notices: DataFrame, buyers: DataFrame) -> DataFrame:
+    """Each notice with the registered buyer that its free-text buyer name stands for.
+
+    Names are compared without regard to case and stray white space. ``match`` is 'full' for a
+    registered name, else 'shortened' if a registered name goes on after it with another word,
+    else 'none'. The buyer is given only if no other one fits (``candidates`` is 1). Every
+    beginning of a registered name is a key of its own, so one join on equal names finds both.
+    """
+    name = F.lower(tidy(F.col("buyer_name")))
+    registered = buyers.where(F.col("buyer_id").isNotNull()).select(
+        "source_system", "buyer_id", name.alias("name")).where("name <> ''").distinct()
+    parts = F.split("name", " ")
+    beginnings = F.transform(F.sequence(F.lit(1), F.size(parts)), lambda n: F.struct(
+        F.array_join(F.slice(parts, 1, n), " ").alias("name"), (n < F.size(parts)).alias("shortened")))
+    keys = registered.select("source_system", "buyer_id", F.explode(beginnings).alias("k")).select(
+        "k.*", F.struct("source_system", "buyer_id").alias("buyer")).distinct()
+    known = keys.groupBy("name", "shortened").agg(F.count("*").alias("n"), F.min("buyer").alias("buyer"))
+    known = known.groupBy("name").agg(F.min(F.struct("shortened", "n", "buyer")).alias("best"))
+    buyer = lambda field: F.when(F.col("best.n") == 1, F.col(f"best.buyer.{field}"))
+    return notices.select("notice_id", "source_system", name.alias("name")).join(known, "name", "left").select(
+        "notice_id", "source_system",
+        F.when(F.col("best").isNull(), "none").when(F.col("best.shortened"), "shortened")
+        .otherwise("full").alias("match"),
+        F.coalesce("best.n", F.lit(0)).cast("bigint").alias("candidates"),
+        buyer("source_system").alias("buyer_source"), buyer("buyer_id").alias("buyer_id"))

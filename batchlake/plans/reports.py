@@ -1026,6 +1026,45 @@ FROM l FULL OUTER JOIN s ON l.batch_id = s.batch_id AND l.source_system = s.sour
   AND l.entity_type = s.entity_type"""
 
 
+def landed_record_changes(spark: SparkSession, tables_dir: str) -> DataFrame:
+    """Landed records that the store lacks or holds with other values, with the fields that differ."""
+    lines = landing.classify_lines(read_input(spark, tables_dir, "landed_json"))
+    return lineage.landed_record_changes(landing.rows_where(lines, F.col("reason").isNull()),
+                                         audit.enabled_feeds(_manifest(spark, tables_dir)), _raw(spark, tables_dir))
+
+
+def _json_value_sql(text: str, field: str) -> str:
+    value = f"json_extract({text}, '$.{field}')"
+    return (f"CASE WHEN json_type({value}) IN ('BIGINT', 'UBIGINT', 'DOUBLE') THEN CAST(CAST({value} AS DOUBLE) AS VARCHAR)"
+            f" WHEN json_type({value}) = 'VARCHAR' THEN '\"' || ({value} ->> '$')"
+            f" WHEN json_type({value}) <> 'NULL' THEN CAST({value} AS VARCHAR) END")
+
+
+def _changed_fields_sql(entity: str) -> str:
+    return "list_filter([" + ", ".join(
+        f"CASE WHEN {_json_value_sql('l.line', f)} IS DISTINCT FROM {_json_value_sql('s.payload', f)} THEN '{f}' END"
+        for f in sorted(schemas.PAYLOADS[entity].fieldNames())) + "], lambda f: f IS NOT NULL)"
+
+
+LANDED_RECORD_CHANGES_SQL = f"""WITH q AS ({LANDED_LINE_QUARANTINE_SQL}),
+g AS (SELECT regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/', 2) AS entity_type,
+    regexp_extract(file_path, '^Files/raw/([^/]+)/([^/]+)/', 1) AS source_system,
+    line ->> 'source_record_id' AS source_record_id, * FROM landed_json ANTI JOIN q USING (file_path, line_number)),
+l AS (SELECT * FROM g SEMI JOIN (SELECT * FROM feed_manifest WHERE enabled_flag = 1) m USING (source_system, entity_type)
+  WHERE entity_type IN ('buyers', 'opportunities')
+  QUALIFY row_number() OVER (PARTITION BY entity_type, source_system, source_record_id
+    ORDER BY landed_at DESC, file_path DESC, line_number DESC) = 1),
+s AS (SELECT entity_type, source_system, source_record_id, true AS held,
+    CASE WHEN json_valid(raw_payload_json) THEN raw_payload_json END AS payload FROM raw_records
+  QUALIFY row_number() OVER (PARTITION BY entity_type, source_system, source_record_id
+    ORDER BY _ingested_at_utc DESC, _ingestion_batch_id DESC, raw_payload_json DESC) = 1),
+c AS (SELECT l.entity_type, l.source_system, l.source_record_id, CASE WHEN held THEN 'changed' ELSE 'new' END AS change,
+    CASE WHEN held THEN CASE l.entity_type WHEN 'buyers' THEN {_changed_fields_sql('buyers')}
+      ELSE {_changed_fields_sql('opportunities')} END END AS changed_fields
+  FROM l LEFT JOIN s USING (entity_type, source_system, source_record_id))
+SELECT * FROM c WHERE change = 'new' OR len(changed_fields) > 0"""
+
+
 def quarantine_summary(spark: SparkSession, tables_dir: str) -> DataFrame:
     """Quarantined landed lines per source, entity, batch and reason, with first and last landing."""
     classified = landing.classify_lines(read_input(spark, tables_dir, "landed_json"))

@@ -9,7 +9,7 @@ from collections import Counter
 import duckdb
 
 TABLES = ["portal_sources", "feed_manifest", "buyer_feed", "opportunity_feed", "raw_records",
-          "ingestion_runs", "landed_json"]
+          "ingestion_runs", "landed_json", "portal_notices"]
 
 
 def norm(v):
@@ -25,6 +25,8 @@ def norm(v):
         return v.astimezone(dt.timezone.utc).isoformat()
     if isinstance(v, dt.date):
         return v.isoformat()
+    if isinstance(v, (list, tuple)):
+        return tuple(norm(item) for item in v)
     if hasattr(v, "as_tuple"):
         return float(f"{float(v):.9g}")
     return v

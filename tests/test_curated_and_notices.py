@@ -145,7 +145,8 @@ def test_search_scores_equal_the_formula(spark):
                    ("straße", 1): (1, pytest.approx(score(["straße"], 1)))}
 
 
-@pytest.mark.parametrize("name", ["procurement_value_report", "reporting_star"])
+@pytest.mark.parametrize("name", ["procurement_value_report", "reporting_star",
+                                  "open_opportunities_calendar", "notice_buyers"])
 def test_job_matches_sql(spark, data_root, name):
     tables = os.path.join(data_root, "sf0.01")
     got = getattr(reporting, name)(spark, tables).collect()

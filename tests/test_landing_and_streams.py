@@ -14,7 +14,7 @@ from batchlake.operators import audit
 from batchlake.plans import ingest
 from batchlake.sources import landing
 from batchlake.sources.store import Store, append_batches, read_envelopes
-from batchlake.streaming import feeds as sf
+from batchlake.streaming import feeds as sf, quiet_batches
 
 B = "Files/raw/s/buyers/batch_id=b1/part-0.json"
 O = "Files/raw/s/opportunities/batch_id=b1/part-0.json"
@@ -168,3 +168,32 @@ def test_landed_files_read_back_into_the_same_envelopes(spark, workdir):
     want = sorted((r.source_record_id, r.raw_payload_json)
                   for r in wrap_envelope(feed, "buyers").collect())
     assert [(k, json.loads(v)) for k, v in got] == [(k, json.loads(v)) for k, v in want]
+
+
+def test_a_quiet_batch_is_audited_once(spark, workdir):
+    """Made-up arrivals, in minutes; the stream stops and starts again between the parts."""
+    manifest = spark.createDataFrame([("s", "buyers", 1), ("s", "opportunities", 1), ("off", "buyers", 0)],
+                                     "source_system string, entity_type string, enabled_flag int")
+    stored = spark.createDataFrame([("held",)], "_ingestion_batch_id string")
+    parts = [
+        {"buyers": [("s", " a ", 0), ("s", "a", 60), ("off", "a", 90), ("s", "held", 5), ("s", "a/b", 6)],
+         "opportunities": [("s", "a", 120), ("s", "a", 120)]},
+        {"buyers": [("s", None, 300)], "opportunities": [("s", "a", 250), ("s", "b", 251), ("s", None, 300)]},
+        {"buyers": [("s", "b", 311), ("s", None, 900)], "opportunities": [("s", None, 900)]},
+    ]
+    seen = []
+    for number, part in enumerate(parts):
+        for entity, rows in part.items():
+            feed = [(batch, source, T0 + dt.timedelta(minutes=m)) for source, batch, m in rows]
+            spark.createDataFrame(feed, "batch_id string, source_system string, received_at timestamp") \
+                .coalesce(1).write.mode("append").parquet(f"{workdir}/{entity}")
+        feeds = {e: sf.read_table_stream(spark, f"{workdir}/{e}", schemas.FEEDS[e]) for e in part}
+        quiet_batches.write_audit(quiet_batches.deliveries(feeds, manifest), 3, stored, "test", workdir + "/audits",
+                                  workdir + "/late", workdir + "/progress").awaitTermination()
+        seen.append({(r.ingestion_batch_id, (r.started_at_utc - T0).seconds // 60,
+                      (r.completed_at_utc - T0).seconds // 60, r.raw_record_count, r.status)
+                     for r in quiet_batches.read_audits(spark, workdir + "/audits").collect()})
+    held, a = ("held", 5, 5, 1, "SkippedAlreadyLoaded"), ("a", 0, 120, 4, "Succeeded")
+    assert seen == [{held}, {held, a}, {held, a, ("b", 251, 311, 2, "Succeeded")}]
+    late = spark.read.parquet(workdir + "/late").collect()
+    assert [(r.batch_id, r.raw_record_count) for r in late] == [("a", 1)]

@@ -8,6 +8,7 @@ from collections import defaultdict
 
 from batchlake import schemas
 from batchlake.operators import lineage
+from batchlake.sources import landing
 
 T = [dt.datetime(2026, 6, d) for d in range(1, 6)]
 
@@ -116,3 +117,29 @@ def test_numbers_compare_by_value_at_any_depth(spark):
     pair = [("buyers", "s", "r", "1.0", text, f"b{i}", T[0], "e", True) for i, text in enumerate(groups[0])]
     pair = spark.createDataFrame(pair, schemas.nullable(schemas.ENVELOPE))
     assert lineage.batch_diff(pair, "b0", "b1").isEmpty()
+
+
+def test_landed_records_are_compared_field_by_field(spark):
+    """Made-up lines and payloads with stated answers."""
+    folder = "Files/raw/s/buyers/batch_id=b1/part-0.json"
+    day = dt.datetime(2026, 9, 1)
+    lines = spark.createDataFrame([
+        (folder, 1, '{"source_record_id":"same","region":"N","extra":1}', day),
+        (folder, 2, '{"source_record_id":"moved","region":"N"}', day),
+        (folder, 3, '{"source_record_id":"moved","region":"S","buyer_name":"B "}', day),
+        (folder, 4, '{"source_record_id":"unknown"}', day),
+        (folder, 5, '{"source_record_id":"broken","is_synthetic":false}', day),
+        (folder, 6, '{"source_record_id":"cut', day),
+        (folder.replace("/s/", "/off/"), 1, '{"source_record_id":"unknown"}', day),
+    ], schemas.LANDED_LINES)
+    raw = spark.createDataFrame([
+        ("buyers", "s", key, "1.0", payload, "b0", day, "", True) for key, payload in (
+            ("same", '{"region": "N", "website": null, "source_record_id": "same"}'),
+            ("moved", '{"source_record_id":"moved","region":"N","buyer_name":"B"}'),
+            ("broken", "[1]"))], schemas.ENVELOPE)
+    enabled = spark.createDataFrame([("s", "buyers")], "source_system string, entity_type string")
+    good = landing.classify_lines(lines).where("reason is null")
+    got = lineage.landed_record_changes(good, enabled, raw).collect()
+    assert {(r.source_record_id, r.change, r.changed_fields and tuple(r.changed_fields)) for r in got} == {
+        ("moved", "changed", ("buyer_name", "region")), ("unknown", "new", None),
+        ("broken", "changed", ("is_synthetic", "source_record_id"))}
