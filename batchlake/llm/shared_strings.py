@@ -197,11 +197,13 @@ def remove_shared_strings(docs: DataFrame, width: int = 50, crowd: int = 10_000)
     originals = picked.groupBy("mark").agg(F.min("doc_id").alias("original"), F.count("*").alias("alike"))
     copies = stored(picked.select("doc_id", "mark").join(originals.filter("alike > 1"), "mark")
                     .filter("doc_id <> original").select("doc_id", "mark").distinct(), "copies")
-    rows = picked.select("doc_id", "mark", F.explode("picks").alias("pick"))
-    held = F.xxhash64("mark")
-    common = rows.groupBy("pick").agg(F.min(held).alias("a"), F.max(held).alias("b")).filter("a <> b").select("pick")
-    hits = stored(rows.join(common.hint("shuffle_hash"), "pick").groupBy("doc_id", "mark").agg(F.collect_set("pick").alias("picks"))
-                  .join(copies, ["doc_id", "mark"], "left_anti"), "hits")
+    # Equal texts have equal picks, so a hash of the text stands for it while picks are compared.
+    held = F.xxhash64("mark").alias("held")
+    rows = picked.select(held, F.explode("picks").alias("pick"))
+    common = rows.groupBy("pick").agg(F.min("held").alias("a"), F.max("held").alias("b")).filter("a <> b").select("pick")
+    shared = rows.join(common.hint("shuffle_hash"), "pick").groupBy("held").agg(F.collect_set("pick").alias("picks"))
+    hits = stored(originals.select(F.col("original").alias("doc_id"), "mark", held).join(shared, "held")
+                  .select("doc_id", "mark", "picks"), "hits")
 
     discard(picked)
 
