@@ -4,6 +4,7 @@ from __future__ import annotations
 
 import datetime as dt
 import random
+from pathlib import Path
 
 from pyspark.sql import functions as F
 
@@ -88,3 +89,13 @@ def test_growth_is_the_same_batch_by_batch(spark, workdir):
         assert abs(row.records_so_far - len(seen)) <= 0.05 * len(seen)
     one = raw.where(F.col("_ingestion_batch_id").isin([order[0]]))
     assert "PartitionFilters: [isnotnull(_ingestion_batch_id" in one._jdf.queryExecution().toString()
+
+
+def test_figures_of_many_batches_share_files_and_the_newest_count(spark, workdir):
+    batches = [(f"b{k:02d}", 1 + k % 3, list(range(k, k + 20))) for k in range(40)]
+    growth.add_batches(stored(spark, batches), workdir + "/figures")
+    assert len(list(Path(workdir, "figures").rglob("*.parquet"))) < len(batches) / 2
+    # The first batch is loaded anew, with fewer rows and on another day.
+    growth.add_batches(stored(spark, [("b00", 4, [1, 2, 2])]), workdir + "/figures")
+    rows = {r.day.day: r.rows for r in growth.record_growth(spark, workdir + "/figures").collect()}
+    assert rows == {1: 13 * 20, 2: 13 * 20, 3: 13 * 20, 4: 3}
