@@ -199,7 +199,8 @@ def orphan_opportunities(opportunities: DataFrame, buyers: DataFrame) -> DataFra
 
     The buyer side is reduced to distinct keys first, so a buyer sent many times
     never multiplies opportunity rows, and a hot buyer id only skews one join
-    partition, which adaptive execution splits.
+    partition, which adaptive execution splits. Buyers are resent with every batch, so
+    they grow with the feed and are never broadcast.
     """
     b = strip_text(F.col("batch_id")).alias("b")
     known = buyers.select(b, "source_system", "buyer_id").distinct() \
@@ -207,8 +208,8 @@ def orphan_opportunities(opportunities: DataFrame, buyers: DataFrame) -> DataFra
     named = buyers.select(b, "source_system", "buyer_id", "buyer_name").distinct() \
         .withColumn("name_ok", F.lit(True))
     opp = opportunities.select(b, "source_system", "opportunity_id", "buyer_id", "buyer_name")
-    j = (opp.join(known, ["b", "source_system", "buyer_id"], "left")
-         .join(named, ["b", "source_system", "buyer_id", "buyer_name"], "left"))
+    j = (opp.join(known.hint("merge"), ["b", "source_system", "buyer_id"], "left")
+         .join(named.hint("merge"), ["b", "source_system", "buyer_id", "buyer_name"], "left"))
     problem = F.when(F.col("has_buyer").isNull(), "missing_buyer") \
         .when(F.col("name_ok").isNull(), "name_mismatch")
     return j.select(F.col("b").alias("batch_id"), "source_system", "opportunity_id", "buyer_id",

@@ -130,3 +130,10 @@ def test_approximate_figures_stay_within_their_error(spark):
                                          "cast(id % 20000 AS string) AS source_record_id")
     row = audit.approx_distinct_records(raw).first()
     assert row.rows == 40_000 and row.approx_records == pytest.approx(20_000, rel=0.05)
+
+
+def test_buyers_are_not_broadcast(spark):
+    # Even a small buyer feed, which a size-based choice would send whole to every task.
+    feeds = [spark.createDataFrame([], schemas.nullable(schemas.FEEDS[e])) for e in ("opportunities", "buyers")]
+    plan = profile.orphan_opportunities(*feeds)._jdf.queryExecution().sparkPlan().toString()
+    assert "SortMergeJoin" in plan and "BroadcastHashJoin" not in plan
