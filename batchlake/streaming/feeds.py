@@ -183,8 +183,9 @@ def publish_micro_batch(rows: DataFrame, store: Store, may_repeat: bool) -> None
 
     All rows carry the micro-batch's own time, which stays the same when it is repeated. If
     it may be a repetition, rows with that time are taken out of the touched batches first.
+    A batch's rows are brought together, since each task that holds some writes a file of its own.
     """
-    rows = durable(enforce_schema(rows, schemas.ENVELOPE))
+    rows = durable(enforce_schema(rows, schemas.ENVELOPE).hint("rebalance", BATCH_COLUMN))
     writer = rows.write.mode("append")
     if may_repeat:
         times = rows.select(BATCH_COLUMN, "_ingested_at_utc").distinct()

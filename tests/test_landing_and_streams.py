@@ -197,3 +197,15 @@ def test_a_quiet_batch_is_audited_once(spark, workdir):
     assert seen == [{held}, {held, a}, {held, a, ("b", 251, 311, 2, "Succeeded")}]
     late = spark.read.parquet(workdir + "/late").collect()
     assert [(r.batch_id, r.raw_record_count) for r in late] == [("a", 1)]
+
+
+def test_a_micro_batch_adds_one_file_to_each_batch(spark, workdir):
+    rows = spark.range(60).repartition(4).select(
+        *[F.lit("x").alias(c) for c in ("entity_type", "source_system")], F.col("id").cast("string").alias("source_record_id"),
+        F.lit("1.0").alias("schema_version"), F.lit("{}").alias("raw_payload_json"),
+        F.concat(F.lit("b"), F.col("id") % 3).alias("_ingestion_batch_id"), F.lit(T0).alias("_ingested_at_utc"),
+        F.lit("e").alias("_source_environment"), F.lit(True).alias("_is_synthetic"))
+    store = Store(workdir + "/store")
+    sf.publish_micro_batch(rows, store, may_repeat=False)
+    files = [f for _, _, names in os.walk(store.envelopes) for f in names if f.endswith(".parquet")]
+    assert len(files) == 3 and read_envelopes(spark, store).count() == 60
