@@ -10,6 +10,7 @@ DuckDB over views named like the tables; the tests compare both.
 from __future__ import annotations
 
 import datetime as dt
+import logging
 
 from pyspark.sql import Column, DataFrame, SparkSession
 from pyspark.sql import functions as F
@@ -30,6 +31,7 @@ from batchlake.operators import audit, envelope, lineage, matching, overlaps, pr
 from batchlake.sources import landing
 from batchlake.sources.tables import read_feeds, read_input
 
+_LOG = logging.getLogger(__name__)
 SEED = 42
 # Fixed run parameters used where a report needs a run's clock or labels.
 REPORT_TIME = dt.datetime(2027, 1, 10, 0, 0, 0, tzinfo=dt.timezone.utc)
@@ -992,8 +994,13 @@ SELECT * FROM c WHERE reason IS NOT NULL"""
 # --- cross-source duplicates --------------------------------------------------------
 
 def cross_source_duplicate_clusters(spark: SparkSession, tables_dir: str) -> DataFrame:
-    """Opportunity clusters across sources from a matcher trained on the duplicate hints."""
-    clusters, _ = matching.duplicate_clusters(_opps(spark, tables_dir))
+    """Clusters of portal notices from a matcher trained on the duplicate hints.
+
+    How the matcher does on held-out hints is logged.
+    """
+    clusters, matcher = matching.notice_clusters(read_input(spark, tables_dir, "portal_notices"))
+    _LOG.info("Duplicate matcher on held-out hints: accuracy %s, recall %s",
+              matcher.held_out_accuracy, matcher.held_out_recall)
     return clusters
 
 
