@@ -2,6 +2,7 @@
 
 from __future__ import annotations
 
+import os
 from array import array
 
 import numpy as np
@@ -54,17 +55,24 @@ class TextEncoder(dict):
     """Ids of texts as little-endian 32-bit integers, encoding each word only once.
 
     Gives the same ids as encoding the whole text at once. Maps a word, with the white space
-    before it, to its ids.
+    before it, to its ids. About ``limit`` words are kept; those not met for longest go first.
     """
 
-    def __init__(self, vocabulary: str, limit: int = 1_000_000):
+    def __init__(self, vocabulary: str, limit: int = 500_000):
         super().__init__()
         self.vocabulary, self.limit = vocabulary, limit
+        self.older: dict[bytes, bytes] = {}
+        # A task has one core; the library's threads would cost time and memory of its neighbours.
+        os.environ.setdefault("TOKENIZERS_PARALLELISM", "false")
         self.tokenizer = Tokenizer.from_file(vocabulary)
 
     def _encode(self, words: list[bytes]) -> list[bytes]:
-        found = self.tokenizer.encode_batch_fast([w.decode() for w in words], add_special_tokens=False)
-        return [array("I", x.ids).tobytes() for x in found]
+        ids = []
+        for start in range(0, len(words), 5000):  # what the library returns is large
+            found = self.tokenizer.encode_batch_fast(
+                [w.decode() for w in words[start: start + 5000]], add_special_tokens=False)
+            ids += [array("I", x.ids).tobytes() for x in found]
+        return ids
 
     def ids(self, texts: pa.Array | list[str | None]) -> list[bytes]:
         if not isinstance(texts, pa.Array):
@@ -78,10 +86,15 @@ class TextEncoder(dict):
             None, pa.py_buffer(np.append(starts, len(data)).astype(np.int32)), pa.py_buffer(data)])
         words = words.dictionary_encode()
 
-        if len(self) > self.limit:
+        if len(self) > self.limit // 2:
+            self.older = self.copy()
             self.clear()
         different = words.dictionary.to_pylist()
         found = list(map(self.get, different))
+        for k in [k for k, ids in enumerate(found) if ids is None]:
+            ids = self.older.pop(different[k], None)
+            if ids is not None:
+                found[k] = self[different[k]] = ids
         new = [k for k, ids in enumerate(found) if ids is None]
         for k, ids in zip(new, self._encode([different[k] for k in new]), strict=True):
             found[k] = ids

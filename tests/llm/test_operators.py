@@ -154,6 +154,16 @@ def test_word_by_word_ids_equal_whole_text_ids(vocabulary, texts):
         assert np.frombuffer(encoder.ids([text])[0], "<u4").tolist() == ids
 
 
+def test_encoder_keeps_few_words_and_those_met_last():
+    encoder, encoded = TextEncoder(VOCABULARY, limit=100), []
+    encode = encoder._encode
+    encoder._encode = lambda words: (encoded.extend(words), encode(words))[1]
+    for k in range(50):
+        encoder.ids(["a common " + " ".join(f"w{k}x{i}" for i in range(20))])
+        assert len(encoder) + len(encoder.older) <= 150
+    assert encoded.count(b" common") == 1 and len(encoded) == 2 + 50 * 20
+
+
 def test_encoder_works_and_is_kept_where_the_package_is_missing(tmp_path):
     job = tmp_path / "job"
     job.write_bytes(cloudpickle.dumps(text_encoder))
