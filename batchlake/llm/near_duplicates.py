@@ -9,7 +9,10 @@ The Jaccard distance is a metric, and a link is a distance of at most a radius r
    window), and linked documents meet in a region. Rare pivots come first in the
    order, so that a passage shared by many documents opens no region.
 2. Regions that share documents are joined to cells. Unrelated documents lie in no
-   cell, so only the texts of near duplicates are read again.
+   cell, so only the texts of near duplicates are read again. Chains of documents that
+   share a phrase or two can still join a good part of a large corpus to one cell. Cells
+   too large for one task are therefore joined anew, only from pairs whose histograms
+   don't already tell that they are too far apart.
 3. In a cell, documents become pivots in turn. Distances to a pivot give links, and
    by the triangle inequality they also rule out pairs whose distances to the pivot
    differ by more than r. A cell too large for one task is first split round its
@@ -89,6 +92,77 @@ def _regions(shown: DataFrame, percent: int) -> DataFrame:
             .select("p.pivot", "doc_id", "shared"))
 
 
+def _histogram(shingle_set: np.ndarray) -> bytes:
+    """How many of the set's shingles fall in each of 128 bins, 255 at most.
+
+    Differences of two sets' bins add up to no more than the shingles that only one of them has.
+    """
+    return np.bincount(shingle_set & np.uint64(127), minlength=128).clip(max=255).astype(np.uint8).tobytes()
+
+
+def near_in_region(size: np.ndarray, bins: np.ndarray, percent: int) -> tuple[np.ndarray, np.ndarray]:
+    """Pairs (child, parent) that join all sets whose sizes and histograms allow a link."""
+    order = np.argsort(size, kind="stable")
+    size, bins = size[order], bins[order].astype(np.int16)
+    low = np.searchsorted(100 * size, percent * size)
+    high = np.searchsorted(percent * size, 100 * size, side="right")
+    unseen = np.ones(len(size), bool)
+    children, parents = [], []
+    for seed in range(len(size)):
+        waiting = [seed] if unseen[seed] else []
+        unseen[seed] = False
+        while waiting:
+            at = waiting.pop()
+            near = low[at] + np.flatnonzero(unseen[low[at]: high[at]])
+            apart = np.abs(bins[near] - bins[at]).sum(axis=1, dtype=np.int64)
+            near = near[(100 + percent) * apart <= (100 - percent) * (size[near] + size[at])]
+            unseen[near] = False
+            waiting.extend(near.tolist())
+            children.append(near)
+            parents.append(np.full(len(near), at))
+    return order[np.concatenate(children)], order[np.concatenate(parents)]
+
+
+def _narrowed(members: DataFrame, regions: DataFrame, width: int, percent: int) -> DataFrame:
+    """The members in smaller cells, joined from pairs that meet in a region and may be linked.
+
+    Members that can't be linked to any other are left out.
+    """
+    def draw(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        hasher = WordHasher()
+        for batch in batches:
+            bins = [_histogram(shingles(t.as_py(), width, hasher)) for t in batch.column(2)]
+            yield pa.RecordBatch.from_arrays(
+                [*batch.columns[:2], pa.array(bins, pa.binary())], ["doc_id", "n", "bins"])
+
+    def meet(batches: Iterator[pa.RecordBatch]) -> Iterator[pa.RecordBatch]:
+        region, rows = None, []
+
+        def pairs() -> pa.RecordBatch:
+            ids, size, bins = zip(*rows, strict=True)
+            names = np.array(ids)
+            child, parent = near_in_region(
+                np.array(size), np.frombuffer(b"".join(bins), np.uint8).reshape(-1, 128), percent)
+            return pa.RecordBatch.from_arrays([pa.array(names[child]), pa.array(names[parent])], ["a", "b"])
+
+        for batch in batches:
+            for pivot, *row in zip(*(c.to_pylist() for c in batch.columns), strict=True):
+                if pivot != region:
+                    if len(rows) > 1:
+                        yield pairs()
+                    region, rows = pivot, []
+                rows.append(row)
+        if len(rows) > 1:
+            yield pairs()
+
+    drawn = stored(members.select("doc_id", "n", "text").mapInArrow(
+        draw, "doc_id long, n long, bins binary"), "histograms")
+    met = (regions.select("pivot", "doc_id").join(drawn.hint("merge"), "doc_id")
+           .select("pivot", "doc_id", "n", "bins").repartition("pivot").sortWithinPartitions("pivot")
+           .mapInArrow(meet, "a long, b long"))
+    return _in_cells(connected(met)).join(members.drop("cell"), "doc_id").select(*members.columns)
+
+
 def link_sets(sets: list[np.ndarray], core: np.ndarray, crossing: bool, percent: int) -> np.ndarray:
     """Label of each set: equal for sets joined by links.
 
@@ -236,6 +310,13 @@ def _all_pairs_of_blocks(members: DataFrame, limit: int) -> DataFrame:
                     "doc_id", F.lit(False).alias("core"), F.lit(False).alias("crossing"), "text"))
 
 
+def _in_cells(joined: DataFrame) -> DataFrame:
+    """(doc_id, cell) for every document of the components in ``joined`` (node, root)."""
+    cell = F.col("root").cast("string").alias("cell")
+    return joined.select(F.col("node").alias("doc_id"), cell).unionByName(
+        joined.select(F.col("root").alias("doc_id"), cell).distinct())
+
+
 def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
                     cell_shingles: int = 1_000_000, rounds: int = 6) -> DataFrame:
     """Components of documents linked by a Jaccard similarity of at least ``percent`` / 100.
@@ -246,17 +327,14 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     by links. The join is exact; no document or link is left out. Null and blank texts
     have no shingles and no links, a row without doc_id has no links, and rows that
     repeat a doc_id count as one document. Other columns are not read. ``percent`` must
-    be over 50. Cells of more than ``cell_shingles`` are split, for ``rounds`` rounds by
-    pivot and then by blocks.
+    be over 50. Cells of more than ``cell_shingles`` are joined anew from nearer pairs; those
+    still as large are split, for ``rounds`` rounds by pivot and then by blocks.
     """
     shown = stored(_shown(docs, width, percent), "shown")
     regions = stored(_regions(shown.filter("doc_id is not null"), percent), "regions")
     heads = regions.groupBy("pivot").agg(F.min("doc_id").alias("b"))
     meets = regions.join(heads, "pivot").select(F.col("doc_id").alias("a"), "b")
-    joined = connected(meets)
-    cells = joined.select(F.col("node").alias("doc_id"), F.col("root").cast("string").alias("cell"))
-    cells = cells.unionByName(joined.select(
-        F.col("root").alias("doc_id"), F.col("root").cast("string").alias("cell")).distinct())
+    cells = _in_cells(connected(meets))
 
     members = cells.join(regions.select("doc_id", "shared").distinct(), "doc_id").join(
         shown.select("doc_id", "n", "digest").distinct(), "doc_id")
@@ -270,7 +348,7 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
     # The members grow with the corpus, so they are never broadcast.
     left = stored(texts.join(single.hint("merge"), "doc_id").select("cell", "doc_id", "n", "shared", "text"), "cells")
 
-    for turn in range(rounds + 1):
+    for turn in range(-1, rounds + 1):
         weights = left.groupBy("cell").agg(F.sum("n").alias("weight"), F.count("*").alias("rows"))
         weights = stored(weights.filter("rows > 1"), "weights")
         whole = left.join(weights.filter(F.col("weight") <= cell_shingles), "cell", "left_semi")
@@ -280,6 +358,9 @@ def near_duplicates(docs: DataFrame, width: int = 5, percent: int = 80,
         if large.isEmpty():
             break
         left = left.join(large, "cell", "left_semi")
+        if turn < 0:
+            left = stored(_narrowed(left, regions, width, percent), "narrowed")
+            continue
         if turn == rounds:
             edges = edges.unionByName(_linked(
                 _all_pairs_of_blocks(left, cell_shingles), width, percent))

@@ -118,6 +118,34 @@ def test_near_duplicates(docs, texts, width, percent, limit, rounds):
     assert {r.doc_id: r.n_shingles for r in got} == {k: len(s) for k, s in sets.items()}
 
 
+def test_a_chain_of_shared_phrases_is_no_large_cell(spark, monkeypatch):
+    # Made-up words; each text shares its second half with the first half of the next one.
+    rows = [(k, " ".join(f"w{i}" for i in range(25 * k, 25 * k + 52))) for k in range(40)]
+    rows += [(100, rows[7][1] + " end")]
+    monkeypatch.setattr(near_duplicates, "_split", lambda *_: pytest.fail("compares unlike texts"))
+    docs = spark.createDataFrame(rows, "doc_id long, text string")
+    got = near_duplicates.near_duplicates(docs, 3, 80, cell_shingles=200).collect()
+    assert {r.doc_id: r.component_id for r in got} == {**{k: k for k in range(40)}, 100: 7}
+
+
+@pytest.mark.parametrize("percent", [60, 85])
+def test_histograms_keep_every_link(percent):
+    rng = np.random.default_rng(3)
+    base = rng.integers(0, 1 << 63, 300, np.uint64)
+    other = lambda: rng.integers(0, 1 << 63, rng.integers(0, 40), np.uint64)
+    sets = [np.unique(np.concatenate([base[: rng.integers(20, 300)], other()])) for _ in range(80)]
+    bins = np.frombuffer(b"".join(map(near_duplicates._histogram, sets)), np.uint8).reshape(-1, 128)
+    children, parents = near_duplicates.near_in_region(np.array([len(s) for s in sets]), bins, percent)
+    root = list(range(80))
+    for child, parent in zip(children, parents, strict=True):
+        root = [root[parent] if r == root[child] else r for r in root]
+    for a in range(80):
+        for b in range(a):
+            common = len(np.intersect1d(sets[a], sets[b]))
+            if 100 * common >= percent * (len(sets[a]) + len(sets[b]) - common):
+                assert root[a] == root[b]
+
+
 def test_components_of_a_long_chain(spark):
     edges = spark.createDataFrame([(k, k + 1) for k in range(200)] + [(500, 400)], "a long, b long")
     roots = {r.node: r.root for r in connected(edges).collect()}
