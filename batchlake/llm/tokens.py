@@ -89,7 +89,7 @@ class TextEncoder(dict):
         if len(self) > self.limit // 2:
             self.older = self.copy()
             self.clear()
-        different = words.dictionary.to_pylist()
+        different = words.dictionary.to_numpy(zero_copy_only=False).tolist()  # much faster than to_pylist
         found = list(map(self.get, different))
         for k in [k for k, ids in enumerate(found) if ids is None]:
             ids = self.older.pop(different[k], None)
